@@ -16,7 +16,7 @@ from botsift.operators import bots, reports
 from botsift.operators import text as text_ops
 from botsift.operators.common import cohort
 from botsift.operators.sentiment import analyze_sentiment as _analyze
-from botsift.sources.posts import flatten_posts
+from botsift.sources.posts import PROFILE_FIELDS, flatten_posts
 from botsift.sources.tables import read_posts
 
 
@@ -294,3 +294,304 @@ def language_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("lang", "cohort"))
     return counts.select("lang", "cohort", "sentiment", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the stored tables
+# registered as views under their own names.  Tests compare each job with its SQL.
+
+_TEXT_SQL = "coalesce(text, '')"
+_UPPER_SQL = (
+    r"[\p{Lu}\x{2160}-\x{216F}\x{24B6}-\x{24CF}\x{1F130}-\x{1F149}"
+    r"\x{1F150}-\x{1F169}\x{1F170}-\x{1F189}]"
+)
+
+# The 23 features, tweet_id, bot_confidence and is_bot of every post.
+POST_FEATURES_SQL = f"""
+SELECT row_id, id, author_id, created_at, lang, text, tweet_id, {", ".join(ft.FEATURE_NAMES)},
+  least((((((((0.0::DOUBLE
+    + CASE WHEN followers_count < 10 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN default_profile_image = 1 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN default_profile = 1 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN followers_friends_ratio < 0.1 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN caps_ratio > 0.3 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN url_count > 2 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN has_description = 0 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END), 1.0::DOUBLE) AS bot_confidence,
+  least((((((((0.0::DOUBLE
+    + CASE WHEN followers_count < 10 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN default_profile_image = 1 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN default_profile = 1 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN followers_friends_ratio < 0.1 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN caps_ratio > 0.3 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN url_count > 2 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN has_description = 0 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END), 1.0::DOUBLE) > 0.5 AS is_bot
+FROM (
+  SELECT row_id, id, author_id, created_at, lang, text, coalesce(id, 'unknown') AS tweet_id,
+    CAST(length({_TEXT_SQL}) AS INTEGER) AS text_length,
+    CAST(len(regexp_extract_all({_TEXT_SQL}, 'http')) AS INTEGER) AS url_count,
+    CAST(len(regexp_extract_all({_TEXT_SQL}, '@')) AS INTEGER) AS mention_count,
+    CAST(len(regexp_extract_all({_TEXT_SQL}, '#')) AS INTEGER) AS hashtag_count,
+    len(regexp_extract_all({_TEXT_SQL}, '{_UPPER_SQL}')) / greatest(length({_TEXT_SQL}), 1) AS caps_ratio,
+    CAST(len(regexp_extract_all({_TEXT_SQL}, '!')) AS INTEGER) AS exclamation_count,
+    CAST(len(regexp_extract_all({_TEXT_SQL}, '[?]')) AS INTEGER) AS question_count,
+    coalesce("user".followers_count, 0) AS followers_count,
+    coalesce("user".friends_count, 0) AS friends_count,
+    coalesce("user".statuses_count, 0) AS statuses_count,
+    coalesce("user".favourites_count, 0) AS favourites_count,
+    coalesce("user".listed_count, 0) AS listed_count,
+    CAST(coalesce("user".verified, false) AS INTEGER) AS verified,
+    CAST(coalesce("user".default_profile, true) AS INTEGER) AS default_profile,
+    CAST(coalesce("user".default_profile_image, true) AS INTEGER) AS default_profile_image,
+    CAST(coalesce("user".description, '') <> '' AS INTEGER) AS has_description,
+    CAST(length(coalesce("user".name, '')) AS INTEGER) AS name_length,
+    CAST(length(coalesce("user".screen_name, '')) AS INTEGER) AS screen_name_length,
+    greatest(coalesce("user".followers_count, 0), 1)::DOUBLE
+      / greatest(coalesce("user".friends_count, 0), 1)::DOUBLE AS followers_friends_ratio,
+    greatest(coalesce("user".friends_count, 0), 1)::DOUBLE
+      / greatest(coalesce("user".followers_count, 0), 1)::DOUBLE AS friends_followers_ratio,
+    coalesce("user".statuses_count, 0)::DOUBLE
+      / greatest(coalesce("user".statuses_count, 0) // 10, 1)::DOUBLE AS statuses_per_day,
+    12 AS hour_of_day, 1 AS day_of_week
+  FROM social_posts
+)
+"""
+
+# Stand-in sentiment of every post: normalized text, softmax probabilities, label.
+POST_SENTIMENT_SQL = r"""
+SELECT row_id, text, processed_text,
+  exp(neg - m) / (exp(neg - m) + exp(0.5 - m) + exp(pos - m)) AS p_negative,
+  exp(0.5 - m) / (exp(neg - m) + exp(0.5 - m) + exp(pos - m)) AS p_neutral,
+  exp(pos - m) / (exp(neg - m) + exp(0.5 - m) + exp(pos - m)) AS p_positive,
+  CASE WHEN neg >= 0.5 AND neg >= pos THEN 'negative' WHEN 0.5 >= pos THEN 'neutral' ELSE 'positive' END
+    AS predicted_sentiment
+FROM (
+  SELECT *, greatest(neg, 0.5, pos) AS m FROM (
+    SELECT row_id, text, processed_text,
+      len(regexp_extract_all(processed_text, 'terrible|awful'))::DOUBLE AS neg,
+      len(regexp_extract_all(processed_text, 'love|great'))::DOUBLE AS pos
+    FROM (
+      SELECT row_id, text,
+        trim(regexp_replace(
+          regexp_replace(
+            regexp_replace(coalesce(text, ''), 'https?://[!$-_a-z]+', 'http://url.removed', 'g'),
+            '@[\p{L}\p{N}_]+', '@user', 'g'),
+          '[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS processed_text
+      FROM social_posts)))
+"""
+
+MASK_URLS_SQL = r"""
+SELECT row_id, regexp_replace(coalesce(text, ''), 'https?://[!$-_a-z]+', 'http://url.removed', 'g') AS masked_text
+FROM social_posts
+"""
+
+MASK_MENTIONS_SQL = r"""
+SELECT row_id, regexp_replace(coalesce(text, ''), '@[\p{L}\p{N}_]+', '@user', 'g') AS masked_text
+FROM social_posts
+"""
+
+COLLAPSE_WHITESPACE_SQL = r"""
+SELECT row_id, trim(regexp_replace(coalesce(text, ''), '[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS collapsed_text
+FROM social_posts
+"""
+
+TEXT_FEATURES_SQL = f"""
+SELECT row_id, text_length, url_count, mention_count, hashtag_count, caps_ratio, exclamation_count, question_count
+FROM ({POST_FEATURES_SQL})
+"""
+
+PROFILE_FEATURES_SQL = f"""
+SELECT row_id, followers_count, friends_count, statuses_count, favourites_count, listed_count, verified,
+  default_profile, default_profile_image, has_description, name_length, screen_name_length
+FROM ({POST_FEATURES_SQL})
+"""
+
+FOLLOW_RATIOS_SQL = f"""
+SELECT row_id, followers_friends_ratio, friends_followers_ratio FROM ({POST_FEATURES_SQL})
+"""
+
+ACCOUNT_ACTIVITY_SQL = """
+SELECT row_id, greatest(coalesce("user".statuses_count, 0) // 10, 1) AS account_age_days,
+  coalesce("user".statuses_count, 0)::DOUBLE / greatest(coalesce("user".statuses_count, 0) // 10, 1)::DOUBLE
+    AS statuses_per_day
+FROM social_posts
+"""
+
+TEMPORAL_FEATURES_SQL = "SELECT row_id, 12 AS hour_of_day, 1 AS day_of_week FROM social_posts"
+
+FEATURE_TABLE_SQL = f"SELECT row_id, {', '.join(ft.FEATURE_NAMES)} FROM ({POST_FEATURES_SQL})"
+
+DETECT_BOTS_SQL = f"""
+SELECT row_id, tweet_id, is_bot, bot_confidence, {', '.join(ft.FEATURE_NAMES)}, 'rule_based' AS detection_method
+FROM ({POST_FEATURES_SQL})
+"""
+
+ACCOUNT_AGE_FEATURES_SQL = """
+SELECT row_id, CAST(hour(created_at) AS INTEGER) AS hour, CAST(isodow(created_at) - 1 AS INTEGER) AS weekday,
+  CAST(greatest(date_diff('day', CAST("user".created_at AS DATE), CAST(created_at AS DATE)), 1) AS INTEGER)
+    AS account_age_days,
+  coalesce("user".statuses_count, 0)::DOUBLE
+    / greatest(date_diff('day', CAST("user".created_at AS DATE), CAST(created_at AS DATE)), 1)::DOUBLE
+    AS statuses_per_day
+FROM social_posts
+"""
+
+BOT_SCORE_SQL = f"""
+SELECT row_id, least((((((((0.0::DOUBLE
+    + CASE WHEN coalesce("user".followers_count, 0) < 10 THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN coalesce(CAST("user".default_profile_image AS INTEGER), 0) = 1 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN coalesce(CAST("user".default_profile AS INTEGER), 0) = 1 THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN coalesce(CASE WHEN "user".followers_count IS NOT NULL AND "user".friends_count IS NOT NULL
+         THEN greatest("user".followers_count, 1)::DOUBLE / greatest("user".friends_count, 1)::DOUBLE END, 1.0) < 0.1
+         THEN 0.2::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN len(regexp_extract_all({_TEXT_SQL}, '{_UPPER_SQL}')) / greatest(length({_TEXT_SQL}), 1) > 0.3
+         THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN len(regexp_extract_all({_TEXT_SQL}, 'http')) > 2 THEN 0.15::DOUBLE ELSE 0.0::DOUBLE END)
+    + CASE WHEN coalesce(CASE WHEN "user".description IS NOT NULL THEN CAST("user".description <> '' AS INTEGER) END, 0) = 0
+         THEN 0.1::DOUBLE ELSE 0.0::DOUBLE END), 1.0::DOUBLE) AS bot_score
+FROM social_posts
+"""
+
+BOT_COUNTS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE is_bot) AS BIGINT) AS bot_count,
+  CAST(count(*) - count(*) FILTER (WHERE is_bot) AS BIGINT) AS real_count,
+  CAST(count(*) AS BIGINT) AS total_count
+FROM ({POST_FEATURES_SQL})
+"""
+
+BOT_SHARE_SQL = f"""
+SELECT cohort, n, 100.0::DOUBLE * n / total AS pct FROM (
+  SELECT 'real' AS cohort, count(*) FILTER (WHERE NOT is_bot) AS n, count(*) AS total FROM ({POST_FEATURES_SQL})
+  UNION ALL
+  SELECT 'bot', count(*) FILTER (WHERE is_bot), count(*) FROM ({POST_FEATURES_SQL})
+) WHERE total > 0
+"""
+
+# Flat post columns (profile as user_ columns) of a post aliased p.
+FLAT_POST_SQL = (
+    "p.row_id, p.id, p.author_id, p.created_at, p.ingested_at, p.lang, p.text, "
+    + ", ".join(f'p."user".{f} AS user_{f}' for f in PROFILE_FIELDS)
+)
+
+FILTER_BOTS_SQL = f"""
+SELECT {FLAT_POST_SQL}
+FROM social_posts p JOIN ({POST_FEATURES_SQL}) f USING (row_id)
+WHERE NOT f.is_bot OR f.bot_confidence < 0.5
+"""
+
+NORMALIZE_POSTS_SQL = f"""
+SELECT {FLAT_POST_SQL}, s.processed_text
+FROM social_posts p JOIN ({POST_SENTIMENT_SQL}) s USING (row_id)
+"""
+
+ANALYZE_SENTIMENT_SQL = f"""
+SELECT row_id, text, processed_text,
+  MAP {{'negative': p_negative, 'neutral': p_neutral, 'positive': p_positive}} AS sentiment_scores,
+  predicted_sentiment, greatest(p_negative, p_neutral, p_positive) AS confidence
+FROM ({POST_SENTIMENT_SQL})
+"""
+
+# Every post with is_bot and the stand-in label.
+SCORED_POSTS_SQL = f"""
+SELECT f.*, s.predicted_sentiment, CASE WHEN f.is_bot THEN 'bot' ELSE 'real' END AS cohort
+FROM ({POST_FEATURES_SQL}) f JOIN ({POST_SENTIMENT_SQL}) s USING (row_id)
+"""
+
+RULE_FIRE_RATES_SQL = f"""
+SELECT rule, weight, fired, CASE WHEN total > 0 THEN 100.0::DOUBLE * fired / total ELSE 0.0 END AS pct FROM (
+  SELECT 'R1' AS rule, 0.2::DOUBLE AS weight, count(*) FILTER (WHERE followers_count < 10) AS fired, count(*) AS total FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R2', 0.15, count(*) FILTER (WHERE default_profile_image = 1), count(*) FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R3', 0.1, count(*) FILTER (WHERE default_profile = 1), count(*) FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R4', 0.2, count(*) FILTER (WHERE followers_friends_ratio < 0.1), count(*) FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R5', 0.1, count(*) FILTER (WHERE caps_ratio > 0.3), count(*) FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R6', 0.15, count(*) FILTER (WHERE url_count > 2), count(*) FROM ({POST_FEATURES_SQL})
+  UNION ALL SELECT 'R7', 0.1, count(*) FILTER (WHERE has_description = 0), count(*) FROM ({POST_FEATURES_SQL}))
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+SELECT bot_confidence, bot_confidence > 0.5 AS is_bot, count(*) AS posts,
+  100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM ({POST_FEATURES_SQL}) GROUP BY bot_confidence
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+SELECT k / 20 AS threshold,
+  count(*) FILTER (WHERE NOT is_bot OR bot_confidence < k / 20) AS kept,
+  count(*) - count(*) FILTER (WHERE NOT is_bot OR bot_confidence < k / 20) AS removed
+FROM range(21) t(k) LEFT JOIN ({POST_FEATURES_SQL}) f ON true
+GROUP BY k
+"""
+
+AUTHOR_BOT_ROLLUP_SQL = f"""
+SELECT author_id, count(*) AS posts, count(*) FILTER (WHERE is_bot) AS bot_posts,
+  100.0::DOUBLE * count(*) FILTER (WHERE is_bot) / count(*) AS bot_pct,
+  avg(bot_confidence) AS mean_confidence, max(bot_confidence) AS max_confidence
+FROM ({POST_FEATURES_SQL}) WHERE author_id IS NOT NULL GROUP BY author_id
+"""
+
+TOP_BOT_AUTHORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bot_posts DESC, author_id) AS INTEGER) AS rank, author_id, bot_posts, posts
+FROM ({AUTHOR_BOT_ROLLUP_SQL}) WHERE bot_posts > 0 ORDER BY bot_posts DESC, author_id LIMIT 20
+"""
+
+HOURLY_BOT_SHARE_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts, count(*) FILTER (WHERE is_bot) AS bot_posts,
+  100.0::DOUBLE * count(*) FILTER (WHERE is_bot) / count(*) AS bot_pct
+FROM ({POST_FEATURES_SQL}) WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+COHORT_TEXT_STATS_SQL = f"""
+SELECT c.cohort, count(f.row_id) AS posts, avg(f.text_length) AS mean_text_length, avg(f.caps_ratio) AS mean_caps_ratio,
+  avg(f.url_count) AS mean_url_count, avg(f.hashtag_count) AS mean_hashtag_count,
+  avg(f.exclamation_count) AS mean_exclamation_count
+FROM (VALUES ('bot'), ('real')) c(cohort)
+LEFT JOIN ({POST_FEATURES_SQL}) f ON (CASE WHEN f.is_bot THEN 'bot' ELSE 'real' END) = c.cohort
+GROUP BY c.cohort
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT sentiment, count(*) AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM (SELECT coalesce(predicted_sentiment, 'neutral') AS sentiment FROM ({SCORED_POSTS_SQL}))
+GROUP BY sentiment ORDER BY n DESC, sentiment
+"""
+
+BOT_SENTIMENT_SQL = f"""
+SELECT sentiment, count(*) AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM (SELECT coalesce(predicted_sentiment, 'neutral') AS sentiment FROM ({SCORED_POSTS_SQL}) WHERE is_bot)
+GROUP BY sentiment ORDER BY n DESC, sentiment
+"""
+
+REAL_SENTIMENT_SQL = f"""
+SELECT sentiment, count(*) AS n, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
+FROM (SELECT coalesce(predicted_sentiment, 'neutral') AS sentiment FROM ({SCORED_POSTS_SQL}) WHERE NOT is_bot)
+GROUP BY sentiment ORDER BY n DESC, sentiment
+"""
+
+SENTIMENT_COMPARISON_SQL = f"""
+SELECT g.cohort, g.sentiment, coalesce(c.n, 0) AS n,
+  CASE WHEN coalesce(sum(c.n) OVER (PARTITION BY g.cohort), 0) > 0
+       THEN 100.0::DOUBLE * coalesce(c.n, 0) / sum(c.n) OVER (PARTITION BY g.cohort) ELSE 0.0 END AS pct
+FROM (SELECT * FROM (VALUES ('real'), ('bot')) a(cohort), (VALUES ('positive'), ('negative'), ('neutral')) b(sentiment)) g
+LEFT JOIN (SELECT cohort, coalesce(predicted_sentiment, 'neutral') AS sentiment, count(*) AS n
+           FROM ({SCORED_POSTS_SQL}) GROUP BY 1, 2) c USING (cohort, sentiment)
+"""
+
+ANALYSIS_SUMMARY_SQL = f"""
+SELECT count(*) AS total_count, count(*) FILTER (WHERE is_bot) AS bot_count,
+  count(*) - count(*) FILTER (WHERE is_bot) AS real_count,
+  count(*) FILTER (WHERE predicted_sentiment = 'positive') AS positive_count,
+  count(*) FILTER (WHERE predicted_sentiment = 'negative') AS negative_count,
+  count(*) FILTER (WHERE predicted_sentiment = 'neutral') AS neutral_count
+FROM ({SCORED_POSTS_SQL})
+"""
+
+HOURLY_SENTIMENT_BY_COHORT_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, cohort, predicted_sentiment AS sentiment, count(*) AS n,
+  100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('hour', created_at), cohort) AS pct
+FROM ({SCORED_POSTS_SQL}) WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+LANGUAGE_SENTIMENT_SQL = f"""
+SELECT lang, cohort, predicted_sentiment AS sentiment, count(*) AS n,
+  100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY lang, cohort) AS pct
+FROM ({SCORED_POSTS_SQL}) GROUP BY 1, 2, 3
+"""
