@@ -186,9 +186,11 @@ def lower_median(df: DataFrame, key: str, value: str, out: str = "median") -> Da
     state = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).select(
         key, F.floor((F.col("_k") - 1) / 2).cast("bigint").alias("_r"), F.lit(0).cast("bigint").alias("_prefix"))
     for shift in (48, 32, 16, 0):
+        candidates = vals.join(state, key)
+        if shift + 16 < 64:
+            candidates = candidates.filter(F.shiftrightunsigned(F.col("_v"), shift + 16) == F.col("_prefix"))
         digits = (
-            vals.join(state, key)
-            .filter(F.shiftrightunsigned(F.col("_v"), shift + 16) == F.col("_prefix"))
+            candidates
             .groupBy(key, F.shiftrightunsigned(F.col("_v"), shift).bitwiseAND(0xFFFF).alias("_d"))
             .agg(F.count(F.lit(1)).alias("_n"))
         )
