@@ -10,3 +10,19 @@ Layers:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_library_by_value() -> None:
+    """Ship this library's functions to Python workers by value.
+
+    Pandas UDFs and stateful streaming functions defined here then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_library_by_value()

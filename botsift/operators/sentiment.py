@@ -54,7 +54,21 @@ class OnnxBackend:
     name: str = field(default="onnx")
 
 
-_WORKER_MODELS: dict[tuple, TextScorer] = {}
+def _worker_models() -> dict:
+    """Loaded models of this Python worker process, kept across tasks.
+
+    Library code is shipped to workers by value, so module globals are fresh
+    for every task; the cache therefore lives in a process-wide holder module.
+    """
+    import sys
+    import types
+
+    holder = sys.modules.get("botsift_worker_models")
+    if holder is None:
+        holder = types.ModuleType("botsift_worker_models")
+        holder.models = {}
+        sys.modules["botsift_worker_models"] = holder
+    return holder.models
 
 
 def _load_onnx(backend: OnnxBackend, max_tokens: int) -> TextScorer:
@@ -81,8 +95,9 @@ def _load_onnx(backend: OnnxBackend, max_tokens: int) -> TextScorer:
 
 
 def _worker_scorer(backend, max_tokens: int) -> TextScorer:
+    models = _worker_models()
     key = (backend, max_tokens)
-    scorer = _WORKER_MODELS.get(key)
+    scorer = models.get(key)
     if scorer is None:
         if isinstance(backend, OnnxBackend):
             scorer = _load_onnx(backend, max_tokens)
@@ -90,7 +105,7 @@ def _worker_scorer(backend, max_tokens: int) -> TextScorer:
             scorer = backend.factory()
         else:
             raise TypeError(f"unknown sentiment backend {backend!r}")
-        _WORKER_MODELS[key] = scorer
+        models[key] = scorer
     return scorer
 
 

@@ -30,3 +30,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post deliveries, conformed to the post schema."""
     return conform_posts(read_table(spark, data_dir, "social_posts"))
+
+
+class VersionedTable:
+    """A keyed table kept as immutable Parquet versions under one folder.
+
+    Each upsert writes ``version=N+1`` next to the previous versions and never
+    rewrites files in place, so a failed or repeated write leaves the last
+    complete version readable.  Readers take the newest complete version (one
+    with a ``_SUCCESS`` marker).
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+
+    def versions(self) -> list[int]:
+        fs, root = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def read(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.path}/version={v[-1]}") if v else None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        v = self.versions()
+        target = f"{self.path}/version={(v[-1] + 1) if v else 1}"
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
