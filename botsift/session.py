@@ -45,17 +45,26 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Read from the session (``spark.checkpoint.dir`` or a directory set with
+    ``setCheckpointDir``).  Only a single-machine ``local`` session without one
+    gets a fresh folder of its own; on a cluster an unset folder is an error,
+    because a machine-local folder would not survive the loss of that machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+        if not configured and sc.master.startswith("local"):
+            import tempfile
+
+            configured = tempfile.mkdtemp(prefix="botsift-checkpoints-")
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
