@@ -10,16 +10,36 @@ driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contextlib import contextmanager
+
 from botsift.functions import text as tx
 from botsift.session import cut_lineage
 
 DAMPING = 0.85
 
 
+@contextmanager
+def fixed_partitioning(spark):
+    """Run iteration plans with adaptive execution off.
+
+    The loops below keep the edge table hash-partitioned by its join key and
+    produce each new vertex table with the same partitioning, so every
+    iteration shuffles only the small aggregated side.  Adaptive execution
+    would re-plan those shuffles with different partition counts and make the
+    edge table move again on every iteration.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def mention_graph(posts: DataFrame) -> DataFrame:
     """Weighted edges (src, dst, w): lower-cased screen name -> mentioned handle, summed occurrences."""
     rows = posts.filter(F.col("user.screen_name").isNotNull()).select(
@@ -32,44 +52,56 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tol: float = 1e-10,
-    max_iter: int = 300,
-    checkpoint_every: int = 5,
+    max_iter: int = 400,
+    block: int = 10,
 ) -> DataFrame:
     """PageRank over weighted edges; dangling rank is spread evenly; ranks sum to 1.
 
     rank(v) = (1 - d) / N + d * (sum_u rank(u) w(u, v) / out(u) + dangling / N).
-    Iterates until the L1 change is below ``tol``.
+
+    Solved through the equivalent linear system x = (1 - d) / N + d * P^T x in
+    which dangling nodes simply leak their mass: its solution, divided by its
+    sum, is the PageRank vector.  No iteration then needs a global scalar, so
+    ``block`` iterations are chained into one plan and run as one job; the
+    vector is checkpointed after each block and the L1 change over the block is
+    compared with ``tol``.  Vertices without in-edges always hold (1 - d) / N
+    and are left out of the iterated vector.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-    norm = norm.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left") \
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = cut_lineage(nodes.repartition(parts, "node"))
+    with fixed_partitioning(spark):
+        norm = cut_lineage(norm.repartition(parts, "src"))
+    nodes = cut_lineage(
+        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("handle"), F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    for i in range(max_iter):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        delta = new.join(ranks.select("node", F.col("rank").alias("old")), "node") \
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
-        ranks = new
-        if delta is None or delta < tol:
-            break
-    norm.unpersist()
-    return ranks.select(F.col("node").alias("handle"), "rank")
+
+    def step(x: DataFrame) -> DataFrame:
+        src_x = x.select(F.col("node").alias("src"), F.col("x").alias("src_x"))
+        c = norm.join(src_x, "src", "left").groupBy("dst").agg(
+            F.sum(F.col("share") * F.coalesce("src_x", F.lit(base))).alias("c"))
+        return c.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
+
+    x = spark.createDataFrame([], "node string, x double")
+    done = 0
+    with fixed_partitioning(spark):
+        while done < max_iter:
+            prev = x
+            for _ in range(min(block, max_iter - done)):
+                x = step(x)
+            done += block
+            x = cut_lineage(x)
+            delta = x.join(prev.withColumnRenamed("x", "old"), "node", "full").agg(
+                F.sum(F.abs(F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))).first()[0]
+            if delta is None or delta < tol:
+                break
+    ranks = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x"))
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select(F.col("node").alias("handle"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def shared_text_links(texts: DataFrame) -> DataFrame:
@@ -89,22 +121,25 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
 
     Min-label propagation over the bipartite author-text graph: texts take the
     smallest label of their authors, authors the smallest label of their texts.
-    The graph is never expanded into author pairs.  Returns author_id and
-    component (the smallest author_id in it).
+    The graph is never expanded into author pairs.  The links are kept twice,
+    partitioned by author and by text, so in every iteration only the small
+    aggregated label tables move.  Returns author_id and component (the
+    smallest author_id in it).
     """
-    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.repartition(parts, "author_id").persist(StorageLevel.MEMORY_AND_DISK)
-    labels = cut_lineage(links.select("author_id").distinct().withColumn("label", F.col("author_id")))
-    for _ in range(max_iter):
-        text_label = links.join(labels, "author_id").groupBy("text_key").agg(F.min("label").alias("tl"))
-        proposed = links.join(text_label, "text_key").groupBy("author_id").agg(F.min("tl").alias("pl"))
-        new = labels.join(proposed, "author_id", "left").select(
-            "author_id", F.least("label", F.coalesce("pl", F.col("label"))).alias("label"),
-            (F.coalesce("pl", F.col("label")) < F.col("label")).alias("_changed"))
-        new = cut_lineage(new)
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    links.unpersist()
+    spark = links.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with fixed_partitioning(spark):
+        by_author = cut_lineage(links.repartition(parts, "author_id"))
+        by_text = cut_lineage(links.repartition(parts, "text_key"))
+        labels = cut_lineage(by_author.groupBy("author_id").agg(F.col("author_id").alias("label")))
+        for _ in range(max_iter):
+            text_label = by_author.join(labels, "author_id").groupBy("text_key").agg(F.min("label").alias("tl"))
+            proposed = by_text.join(text_label, "text_key").groupBy("author_id").agg(F.min("tl").alias("pl"))
+            new = cut_lineage(labels.join(proposed, "author_id", "left").select(
+                "author_id", F.least("label", F.coalesce("pl", F.col("label"))).alias("label"),
+                (F.coalesce("pl", F.col("label")) < F.col("label")).alias("_changed")))
+            changed = new.filter("_changed").limit(1).count()
+            labels = new.drop("_changed")
+            if changed == 0:
+                break
     return labels.select("author_id", F.col("label").alias("component"))
