@@ -31,10 +31,17 @@ THRESHOLD = 0.7
 
 
 def trigram_set(processed_text: Column) -> Column:
-    """Distinct word trigrams of the lower-cased text, as strings."""
+    """Distinct word trigrams of the lower-cased text, as strings.
+
+    Built from the word array zipped with itself shifted by one and two
+    words, so no lambda reads the outer array (which would re-evaluate it for
+    every element).
+    """
     words = F.split(F.lower(processed_text), " ")
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    trigrams = F.transform(starts, lambda i: F.concat_ws(" ", words[i], words[i + 1], words[i + 2]))
+    zipped = F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b"),
+                          F.slice(words, 3, 1 << 30).alias("c"))
+    complete = F.filter(zipped, lambda z: z["c"].isNotNull())
+    trigrams = F.transform(complete, lambda z: F.concat_ws(" ", z["a"], z["b"], z["c"]))
     return F.array_sort(F.array_distinct(trigrams))
 
 
@@ -48,10 +55,13 @@ def post_sets(posts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "set_key", F.sha2(F.array_join("shingles", "\n"), 256))
 
 
+def _seeded_hash(seed: int):
+    return lambda x: F.xxhash64(x, F.lit(seed))
+
+
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(set_key, band, bucket): one row per band of each set's MinHash signature."""
-    sig = [F.array_min(F.transform("shingles", lambda x, i=i: F.xxhash64(x, F.lit(i))))
-           for i in range(bands * rows)]
+    sig = [F.array_min(F.transform("shingles", _seeded_hash(i))) for i in range(bands * rows)]
     band_keys = [F.struct(F.lit(b).alias("band"), F.xxhash64(*sig[b * rows:(b + 1) * rows]).alias("bucket"))
                  for b in range(bands)]
     return sets.select("set_key", F.inline(F.array(*band_keys)))
