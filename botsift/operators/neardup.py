@@ -14,7 +14,8 @@
    with similarity 1.
 
 Candidates come only from posts that share a whole band, so the work follows
-the number of similar pairs, which is the size of the answer.
+the number of similar pairs, which is the size of the answer.  The post sets
+and the distinct sets are each used several times and are checkpointed once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsift.functions.text import normalize_text
+from botsift.session import cut_lineage
 
 MIN_WORDS = 8
 BANDS = 20
@@ -74,8 +76,8 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def near_duplicate_pairs(posts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs (id_a < id_b) of different posts with trigram Jaccard similarity >= ``threshold``."""
-    members = post_sets(posts)
-    distinct_sets = members.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    members = cut_lineage(post_sets(posts))
+    distinct_sets = cut_lineage(members.groupBy("set_key").agg(F.first("shingles").alias("shingles")))
     buckets = minhash_bands(distinct_sets)
     candidates = (
         buckets.alias("a").join(buckets.alias("b"), ["band", "bucket"])

@@ -132,6 +132,26 @@ def analysis_summary(scored: DataFrame, label: str = "predicted_sentiment") -> D
     )
 
 
+def exclusion_effect(counts: DataFrame) -> DataFrame:
+    """What bot exclusion changes: each label's share over all posts and over real posts only.
+
+    From (cohort, sentiment, n) rows: all_n and all_pct over every post,
+    real_n and real_pct over real posts, and shift_pct = real_pct - all_pct.
+    """
+    per_label = counts.groupBy("sentiment").agg(
+        F.sum("n").cast("bigint").alias("all_n"),
+        F.coalesce(F.sum(F.when(F.col("cohort") == "real", F.col("n"))), F.lit(0)).cast("bigint").alias("real_n"),
+    )
+    everything = Window.partitionBy()
+    all_total = F.sum("all_n").over(everything)
+    real_total = F.sum("real_n").over(everything)
+    real_pct = F.when(real_total > 0, F.lit(100.0) * F.col("real_n") / real_total).otherwise(F.lit(0.0))
+    return per_label.select(
+        "sentiment", "all_n", (F.lit(100.0) * F.col("all_n") / all_total).alias("all_pct"),
+        "real_n", real_pct.alias("real_pct"),
+    ).withColumn("shift_pct", F.col("real_pct") - F.col("all_pct"))
+
+
 def report_tables(counts: DataFrame) -> dict[str, DataFrame]:
     """The four chart reports, all derived from one (cohort, sentiment, n) table."""
     per_cohort = counts.groupBy("cohort").agg(F.sum("n").alias("n"))

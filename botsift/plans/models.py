@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from botsift.operators import annotations as ann
 from botsift.operators import logits as lg
 from botsift.operators.bots import detect_bots
-from botsift.operators.common import pick_per_key
+from botsift.operators.common import broadcast_if_small, pick_per_key
 from botsift.plans.posts import POST_FEATURES_SQL
 from botsift.operators.sentiment import label_stored_logits
 from botsift.sources.tables import read_posts, read_table
@@ -89,9 +89,11 @@ def sentiment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = ann.sentiment_votes(read_table(spark, data_dir, "sentiment_annotations"))
     gold = ann.sentiment_consensus(votes).filter(F.col("consensus").isNotNull()).select("post_id", "consensus")
     rows = read_table(spark, data_dir, "social_posts").select(F.col("id").alias("post_id"), "row_id")
-    gold_rows = gold.join(rows, "post_id").select("post_id", "consensus", F.col("row_id").alias("post_row_id"))
+    gold_rows = rows.join(broadcast_if_small(gold), "post_id").select(
+        "post_id", "consensus", F.col("row_id").alias("post_row_id"))
     models = _models(spark, data_dir)
-    scored = lg.valid_logits(_logits(spark, data_dir), models).join(gold_rows, "post_row_id")
+    scored = lg.valid_logits(_logits(spark, data_dir), models).join(
+        broadcast_if_small(gold_rows), "post_row_id")
     latest = pick_per_key(scored, ["post_id", "model_id"], lg.SCORE_ORDER, latest=True,
                           columns=["post_id", "model_id", "score_id", "scored_at", "logits", "consensus"])
     labelled = label_stored_logits(latest, models)

@@ -271,6 +271,11 @@ def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.analysis_summary(scored_posts(spark, data_dir))
 
 
+def exclusion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label's share over all posts and over real posts only, and the shift exclusion causes."""
+    return reports.exclusion_effect(reports.cohort_label_counts(scored_posts(spark, data_dir)))
+
+
 def hourly_sentiment_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per (hour, cohort, label) and the label's share within the hour and cohort."""
     from pyspark.sql import Window
@@ -595,3 +600,13 @@ SELECT lang, cohort, predicted_sentiment AS sentiment, count(*) AS n,
   100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY lang, cohort) AS pct
 FROM ({SCORED_POSTS_SQL}) GROUP BY 1, 2, 3
 """
+
+EXCLUSION_EFFECT_SQL = f"""
+SELECT sentiment, all_n, 100.0::DOUBLE * all_n / sum(all_n) OVER () AS all_pct, real_n,
+  CASE WHEN sum(real_n) OVER () > 0 THEN 100.0::DOUBLE * real_n / sum(real_n) OVER () ELSE 0.0 END AS real_pct,
+  (CASE WHEN sum(real_n) OVER () > 0 THEN 100.0::DOUBLE * real_n / sum(real_n) OVER () ELSE 0.0 END)
+    - 100.0::DOUBLE * all_n / sum(all_n) OVER () AS shift_pct
+FROM (SELECT coalesce(predicted_sentiment, 'neutral') AS sentiment, count(*) AS all_n,
+        count(*) FILTER (WHERE NOT is_bot) AS real_n
+      FROM ({SCORED_POSTS_SQL}) GROUP BY 1)
+"""

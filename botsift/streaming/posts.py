@@ -82,22 +82,19 @@ FLAT_POST_TYPE = T.StructType(
 )
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first delivery of a post id once; remember that it was emitted."""
-    rows = pd.concat(list(batches), ignore_index=True) if not state.exists else None
-    if rows is None or rows.empty:
-        return
-    first = rows.loc[[rows["row_id"].idxmin()]]
-    state.update((int(first["row_id"].iloc[0]),))
-    yield first
-
-
 def dedupe_stream(posts: DataFrame) -> DataFrame:
-    """Pass each post on once: the first delivery of every id; rows without an id all pass."""
+    """Pass each post on once: the first delivery of every id; rows without an id all pass.
+
+    Streaming deduplication keeps seen ids in the checkpointed state store and
+    passes the first row it meets for a new id.  Each micro-batch is read as
+    one ordered partition, so within a batch rows meet the deduplication in
+    arrival (row_id) order and the row kept is the earliest delivery, whatever
+    the split into micro-batches.  The state lookups themselves run in
+    parallel across the shuffle partitions.
+    """
     flat = flatten_posts(posts)
-    keyed = flat.filter(F.col("id").isNotNull()).groupBy("id").applyInPandasWithState(
-        _first_delivery, FLAT_POST_TYPE, "first_row_id long", "append", GroupStateTimeout.NoTimeout)
-    return keyed.unionByName(flat.filter(F.col("id").isNull()))
+    first = flat.filter(F.col("id").isNotNull()).coalesce(1).dropDuplicates(["id"])
+    return first.unionByName(flat.filter(F.col("id").isNull()))
 
 
 def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ CASES = [
     (P.real_sentiment, P.REAL_SENTIMENT_SQL),
     (P.sentiment_comparison, P.SENTIMENT_COMPARISON_SQL),
     (P.analysis_summary, P.ANALYSIS_SUMMARY_SQL),
+    (P.exclusion_effect, P.EXCLUSION_EFFECT_SQL),
     (P.hourly_sentiment_by_cohort, P.HOURLY_SENTIMENT_BY_COHORT_SQL),
     (P.language_sentiment, P.LANGUAGE_SENTIMENT_SQL),
 ]
