@@ -37,18 +37,29 @@ def _user(field: str, user: str = "user") -> Column:
     return F.col(user).getField(field)
 
 
+def _occurrences(t: Column, n: Column, literal: str) -> Column:
+    """Non-overlapping occurrences of a literal, from the length the text loses without it."""
+    removed = n - F.length(F.replace(t, F.lit(literal), F.lit("")))
+    return (removed / len(literal)).cast("int") if len(literal) > 1 else removed
+
+
 def text_features(text: str = "text") -> dict[str, Column]:
-    """Features 1-7 from the raw text (NULL as empty)."""
+    """Features 1-7 from the raw text (NULL as empty).
+
+    Counts come from how much shorter the text gets without the searched
+    characters, so no per-match arrays are built.
+    """
     t = text_or_empty(text)
     n = F.length(t)
+    uppers = n - F.length(F.regexp_replace(t, UPPER_PATTERN, ""))
     return {
         "text_length": n,
-        "url_count": F.regexp_count(t, F.lit("http")),
-        "mention_count": F.regexp_count(t, F.lit("@")),
-        "hashtag_count": F.regexp_count(t, F.lit("#")),
-        "caps_ratio": F.regexp_count(t, F.lit(UPPER_PATTERN)) / F.greatest(n, F.lit(1)),
-        "exclamation_count": F.regexp_count(t, F.lit("!")),
-        "question_count": F.regexp_count(t, F.lit("[?]")),
+        "url_count": _occurrences(t, n, "http"),
+        "mention_count": _occurrences(t, n, "@"),
+        "hashtag_count": _occurrences(t, n, "#"),
+        "caps_ratio": uppers / F.greatest(n, F.lit(1)),
+        "exclamation_count": _occurrences(t, n, "!"),
+        "question_count": _occurrences(t, n, "?"),
     }
 
 

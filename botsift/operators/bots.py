@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from botsift.functions import features as ft
 from botsift.functions import scoring as sc
-from botsift.functions.text import text_or_empty, UPPER_PATTERN
 
 # Value of detection_method for the hand-set rules.
 RULE_METHOD = "rule_based"
@@ -59,7 +58,7 @@ def raw_feature_record(text: str = "text", user: str = "user") -> dict[str, Colu
 
     Used to score records the way the scorer sees missing keys.
     """
-    t = text_or_empty(text)
+    text_cols = ft.text_features(text)
     u = F.col(user)
     followers = u.getField("followers_count")
     friends = u.getField("friends_count")
@@ -72,8 +71,8 @@ def raw_feature_record(text: str = "text", user: str = "user") -> dict[str, Colu
             followers.isNotNull() & friends.isNotNull(),
             F.greatest(followers, F.lit(1)).cast("double") / F.greatest(friends, F.lit(1)).cast("double"),
         ),
-        "caps_ratio": F.regexp_count(t, F.lit(UPPER_PATTERN)) / F.greatest(F.length(t), F.lit(1)),
-        "url_count": F.regexp_count(t, F.lit("http")),
+        "caps_ratio": text_cols["caps_ratio"],
+        "url_count": text_cols["url_count"],
         "has_description": F.when(desc.isNotNull(), (desc != F.lit("")).cast("int")),
     }
 
