@@ -180,13 +180,28 @@ def lower_median(df: DataFrame, key: str, value: str, out: str = "median") -> Da
     map-side -- and picks the digit holding the target rank from a cumulative
     count over at most 65,536 rows per key.  A hot key therefore never puts its
     values into one task's memory.
+
+    The per-key state (target rank and digits chosen so far) has one row per
+    key; when the key count is within the broadcast bound it is broadcast, so
+    the values are never shuffled by key for the join.  The values are
+    persisted once and the small state is checkpointed after each round.
     """
+    from pyspark import StorageLevel
+
+    from botsift.operators.common import BROADCAST_ROW_LIMIT
+    from botsift.session import cut_lineage
+
     vals = df.select(F.col(key), F.col(value).cast("bigint").alias("_v")).filter(
-        F.col(key).isNotNull() & F.col("_v").isNotNull())
-    state = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).select(
-        key, F.floor((F.col("_k") - 1) / 2).cast("bigint").alias("_r"), F.lit(0).cast("bigint").alias("_prefix"))
+        F.col(key).isNotNull() & F.col("_v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    state = cut_lineage(vals.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).select(
+        key, F.floor((F.col("_k") - 1) / 2).cast("bigint").alias("_r"), F.lit(0).cast("bigint").alias("_prefix")))
+    small = state.count() <= BROADCAST_ROW_LIMIT
+
+    def side(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
     for shift in (48, 32, 16, 0):
-        candidates = vals.join(state, key)
+        candidates = vals.join(side(state), key)
         if shift + 16 < 64:
             candidates = candidates.filter(F.shiftrightunsigned(F.col("_v"), shift + 16) == F.col("_prefix"))
         digits = (
@@ -197,7 +212,7 @@ def lower_median(df: DataFrame, key: str, value: str, out: str = "median") -> Da
         w = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
         chosen = (
             digits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-            .join(state, key)
+            .join(side(state), key)
             .filter((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_n")))
             .select(
                 key,
@@ -205,5 +220,6 @@ def lower_median(df: DataFrame, key: str, value: str, out: str = "median") -> Da
                 (F.shiftleft(F.col("_prefix"), 16) + F.col("_d")).alias("_prefix"),
             )
         )
-        state = chosen
+        state = cut_lineage(chosen)
+    vals.unpersist()
     return state.select(key, F.col("_prefix").alias(out))

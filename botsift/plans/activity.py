@@ -11,9 +11,12 @@ from botsift.sources.posts import PROFILE_FIELDS, flatten_posts
 from botsift.sources.tables import read_posts, read_table
 
 
-def deduped_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post deliveries with repeated deliveries removed (nested profile kept)."""
-    return activity.dedupe_posts(read_posts(spark, data_dir))
+def deduped_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Post deliveries with repeated deliveries removed (nested profile kept).
+
+    ``columns`` limits the columns carried through the deduplication.
+    """
+    return activity.dedupe_posts(read_posts(spark, data_dir), columns)
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +31,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: gaps between consecutive posts (min, lower median, max)."""
-    return activity.posting_intervals(deduped_posts(spark, data_dir))
+    return activity.posting_intervals(deduped_posts(spark, data_dir, ["author_id", "created_at"]))
 
 
 def burst_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that post at least 20 times within one minute."""
-    return activity.burst_authors(deduped_posts(spark, data_dir))
+    return activity.burst_authors(deduped_posts(spark, data_dir, ["author_id", "created_at"]))
 
 
 def follower_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
