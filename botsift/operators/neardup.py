@@ -3,11 +3,11 @@
 1. Each post becomes the set of its word trigrams (lower-cased normalized
    text split on spaces).  Posts with identical sets are grouped under one
    set key, and only distinct sets take part in the search.
-2. Each distinct set gets a MinHash signature of ``bands * rows`` values,
-   computed with JVM hash functions over the set's array.
+2. Each distinct set gets a MinHash signature of ``bands * rows`` values:
+   minima of seeded 64-bit hashes over its shingles.
 3. Sets sharing all ``rows`` values of some band become candidate pairs;
-   with 20 bands of 5 rows a pair of similarity 0.9 is a candidate with
-   probability above 0.99999999 and a pair of 0.7 with about 0.975.
+   with 10 bands of 4 rows a pair of similarity 0.9 is a candidate with
+   probability 0.99998 and a pair of 0.7 with about 0.94.
 4. Every candidate's Jaccard similarity is computed exactly from the two
    sets, and pairs below the threshold are dropped.
 5. Set pairs are expanded to post-id pairs; posts with identical sets pair
@@ -27,8 +27,8 @@ from botsift.functions.text import normalize_text
 from botsift.session import cut_lineage
 
 MIN_WORDS = 8
-BANDS = 20
-ROWS = 5
+BANDS = 10
+ROWS = 4
 THRESHOLD = 0.7
 
 
@@ -57,16 +57,24 @@ def post_sets(posts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "set_key", F.sha2(F.array_join("shingles", "\n"), 256))
 
 
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
-
-
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(set_key, band, bucket): one row per band of each set's MinHash signature."""
-    sig = [F.array_min(F.transform("shingles", _seeded_hash(i))) for i in range(bands * rows)]
-    band_keys = [F.struct(F.lit(b).alias("band"), F.xxhash64(*sig[b * rows:(b + 1) * rows]).alias("bucket"))
-                 for b in range(bands)]
-    return sets.select("set_key", F.inline(F.array(*band_keys)))
+    """(set_key, band, bucket): one row per band of each set's MinHash signature.
+
+    Shingles are exploded and hashed once; the ``bands * rows`` seeded hashes
+    and their minima are plain aggregate expressions, so the signature is
+    computed in generated code with map-side partial aggregation (a set's
+    shingles sit in one partition, so each set leaves a task as one row).
+    """
+    hashed = sets.select("set_key", F.explode("shingles").alias("_s")).select(
+        "set_key", F.xxhash64("_s").alias("_h"))
+    sig = hashed.groupBy("set_key").agg(
+        *[F.min(F.xxhash64(F.col("_h"), F.lit(i))).alias(f"_m{i}") for i in range(bands * rows)])
+    band_keys = [
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*[F.col(f"_m{i}") for i in range(b * rows, (b + 1) * rows)]).alias("bucket"))
+        for b in range(bands)
+    ]
+    return sig.select("set_key", F.inline(F.array(*band_keys)))
 
 
 def jaccard(a: Column, b: Column) -> Column:
