@@ -82,25 +82,37 @@ FLAT_POST_TYPE = T.StructType(
 )
 
 
-def dedupe_stream(posts: DataFrame) -> DataFrame:
-    """Pass each post on once: the first delivery of every id; rows without an id all pass.
-
-    Streaming deduplication keeps seen ids in the checkpointed state store and
-    passes the first row it meets for a new id.  Each micro-batch is read as
-    one ordered partition, so within a batch rows meet the deduplication in
-    arrival (row_id) order and the row kept is the earliest delivery, whatever
-    the split into micro-batches.  The state lookups themselves run in
-    parallel across the shuffle partitions.
-    """
-    flat = flatten_posts(posts)
-    first = flat.filter(F.col("id").isNotNull()).coalesce(1).dropDuplicates(["id"])
-    return first.unionByName(flat.filter(F.col("id").isNull()))
+def _dedupe_batch(out: str) -> Callable[[DataFrame, int], None]:
+    """Write the rows of one micro-batch that pass deduplication under its batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = batch.filter(F.col("id").isNotNull())
+        first = pick_per_key(keyed, ["id"], ["row_id"], latest=False)
+        earlier = read_batches(spark, out)
+        if earlier is not None:
+            seen = earlier.filter(F.col("batch_id") < batch_id).filter(F.col("id").isNotNull()).select("id")
+            first = first.join(seen, "id", "left_anti")
+        rows = flatten_posts(first).unionByName(flatten_posts(batch.filter(F.col("id").isNull())))
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return write
 
 
 def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
-    """Run the dedupe stream over everything landed so far; return all rows passed on."""
-    run_to_completion(dedupe_stream(read_post_stream(spark, landing, glob)),
-                      f"{out_dir}/posts", f"{out_dir}/checkpoint", "append")
+    """Pass each post on once: its first delivery; rows without an id all pass.
+
+    Within a micro-batch the delivery with the smallest row_id is chosen
+    exactly, whatever order the rows arrive in; ids passed on by earlier
+    batches are then removed with an anti-join against the ids already
+    written.  Each batch writes under its batch id and reads only earlier
+    batches, so a replayed batch overwrites its own output with the same rows.
+    """
+    q = (read_post_stream(spark, landing, glob).writeStream.outputMode("append")
+         .foreachBatch(_dedupe_batch(f"{out_dir}/posts"))
+         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
     rows = read_batches(spark, f"{out_dir}/posts")
     return rows.drop("batch_id") if rows is not None else spark.createDataFrame([], FLAT_POST_TYPE)
 
