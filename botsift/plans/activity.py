@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsift.operators import activity, profiles
 from botsift.operators.bots import detect_bots
+from botsift.plans.posts import POST_FEATURES_SQL
 from botsift.sources.posts import PROFILE_FIELDS, flatten_posts
 from botsift.sources.tables import read_posts, read_table
 
@@ -185,3 +186,34 @@ SELECT row_id, snapshot_id, observed_at, followers_count, friends_count, statuse
     ON s.author_id = p.author_id AND s.observed_at <= p.created_at)
 WHERE rn = 1
 """
+
+# Posts whose profile is replaced by the as-of snapshot when one matches (NULL fields stay NULL).
+_ASOF_POSTS_SQL = """
+SELECT row_id, id, author_id, created_at, ingested_at, lang, text,
+  CASE WHEN snapshot_id IS NOT NULL THEN {
+    'screen_name': s_screen_name, 'name': s_name, 'followers_count': s_followers_count,
+    'friends_count': s_friends_count, 'statuses_count': s_statuses_count,
+    'favourites_count': s_favourites_count, 'listed_count': s_listed_count, 'verified': s_verified,
+    'default_profile': s_default_profile, 'default_profile_image': s_default_profile_image,
+    'description': s_description, 'created_at': s_account_created_at}
+  ELSE "user" END AS "user"
+FROM (
+  SELECT p.*, s.snapshot_id, s.screen_name AS s_screen_name, s.name AS s_name,
+    s.followers_count AS s_followers_count, s.friends_count AS s_friends_count,
+    s.statuses_count AS s_statuses_count, s.favourites_count AS s_favourites_count,
+    s.listed_count AS s_listed_count, s.verified AS s_verified, s.default_profile AS s_default_profile,
+    s.default_profile_image AS s_default_profile_image, s.description AS s_description,
+    s.account_created_at AS s_account_created_at,
+    row_number() OVER (PARTITION BY p.row_id ORDER BY s.observed_at DESC NULLS LAST, s.snapshot_id DESC) AS rn
+  FROM social_posts p LEFT JOIN author_snapshots s
+    ON s.author_id = p.author_id AND s.observed_at <= p.created_at)
+WHERE rn = 1
+"""
+
+RESCORE_WITH_ASOF_PROFILE_SQL = f"""
+WITH embedded AS ({POST_FEATURES_SQL}),
+rescored AS ({POST_FEATURES_SQL.replace("FROM social_posts", "FROM (" + _ASOF_POSTS_SQL + ")")})
+SELECT e.row_id, e.bot_confidence AS embedded_confidence, a.bot_confidence AS asof_confidence,
+  a.is_bot AS asof_is_bot, a.is_bot <> e.is_bot AS changed
+FROM embedded e JOIN rescored a USING (row_id)
+"""

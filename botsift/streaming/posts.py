@@ -9,19 +9,17 @@ read back by taking, per key, the row of the latest batch.
 
 Late-data rules are applied per row (``ingested_at`` against the window end
 plus the allowance), so results do not depend on how input is split into
-micro-batches.  State is bounded by an event-time watermark on
-``ingested_at``: a window's counters are dropped once no row can count for it.
+micro-batches.  Window state is bounded by an event-time watermark: counters
+are dropped once no row can count for them any more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from botsift.functions import text as tx
 from botsift.operators import bots, reports
@@ -29,7 +27,6 @@ from botsift.operators.common import pick_per_key
 from botsift.operators.sentiment import analyze_sentiment
 from botsift.sources.posts import POST_SCHEMA, flatten_posts
 
-MICROS = 1_000_000
 
 
 def read_post_stream(spark: SparkSession, landing: str, glob: str | None = None,
@@ -120,109 +117,89 @@ def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str, glob: s
 # ------------------------------------------------------- windowed counters
 
 
-def _window_counter(key_names: Sequence[str], count_cols: Sequence[str]):
-    """State function: add a window's counts across batches; drop them once the window closes."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        totals = list(state.get[:-1]) if state.exists else [0] * len(count_cols)
-        close_ms = state.get[-1] if state.exists else None
-        for pdf in batches:
-            for i, c in enumerate(count_cols):
-                totals[i] += int(pdf[c].sum())
-            close_ms = int(pdf["_close_ms"].iloc[0])
-        state.update((*totals, close_ms))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([[*key, *totals]], columns=[*key_names, *count_cols])
-
-    return update
-
-
 def windowed_counts(
     rows: DataFrame,
     key_cols: Sequence[str],
+    window_start: str,
     window_end: str,
+    window_minutes: int,
     lateness_seconds: int,
-    count_cols: Sequence[str],
-    output_type: T.StructType,
-    watermark_delay: str = "1 hour",
+    sums: dict[str, Column],
 ) -> DataFrame:
-    """Running counts per key of a time window, closing once rows can no longer count.
+    """Running sums per key of a posting-time window, with exact lateness and bounded state.
 
     A row counts when ``ingested_at`` is at most ``window_end`` plus the
-    lateness allowance; later rows are dropped before any state is touched.
-    The watermark follows ``ingested_at``; a key's state is removed when the
-    watermark passes its window end plus the allowance.
+    allowance; that rule is applied per row, so results do not depend on the
+    micro-batch split.  Counting is a native streaming aggregation.  Its state
+    is bounded by a watermark on ``least(created_at, ingested_at)``: the
+    aggregation is also keyed by a window over that time (``_bucket``), which
+    only splits a window's counts into parts summed when reading.  Because rows
+    arrive in ingestion order, no row that passes the lateness rule is older
+    than the watermark (delay = allowance + window + 10 minutes), while the
+    state of a part is dropped once the watermark passes it.
     """
     allowed = F.col("ingested_at") <= F.col(window_end) + F.make_dt_interval(secs=F.lit(lateness_seconds))
-    close_ms = (F.unix_micros(F.col(window_end).cast("timestamp")) / 1000).cast("bigint") + lateness_seconds * 1000
-    prepared = (
+    delay_minutes = lateness_seconds // 60 + window_minutes + 10
+    return (
         rows.filter(allowed)
-        .withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("ingested_at", watermark_delay)
-        .withColumn("_close_ms", close_ms)
-        .select(*key_cols, *count_cols, "_close_ms", "ingested_at")
+        .withColumn("_wm", F.least(F.col("created_at"), F.col("ingested_at")).cast("timestamp"))
+        .withWatermark("_wm", f"{delay_minutes} minutes")
+        .groupBy(F.window("_wm", f"{window_minutes} minutes").start.alias("_bucket"),
+                 window_start, window_end, *key_cols)
+        .agg(*[c.alias(n) for n, c in sums.items()])
     )
-    state_type = ", ".join([f"{c} long" for c in count_cols] + ["close_ms long"])
-    return prepared.groupBy(*key_cols).applyInPandasWithState(
-        _window_counter(key_cols, count_cols), output_type, state_type, "update",
-        GroupStateTimeout.EventTimeTimeout)
+
+
+def _final_sums(spark: SparkSession, out: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame | None:
+    """Latest written value of every (bucket, key) part, summed over the parts of each key."""
+    rows = read_batches(spark, out)
+    if rows is None:
+        return None
+    latest = latest_per_key(rows, ["_bucket", *keys])
+    return latest.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 
 
 def bot_share_window_stream(posts: DataFrame, minutes: int = 10, lateness_seconds: int = 3600) -> DataFrame:
     """Posts and bot posts per window of posting time, dropping posts that arrive too late."""
     scored = bots.detect_bots(posts).filter(F.col("created_at").isNotNull())
-    start = F.window("created_at", f"{minutes} minutes")
+    w = F.window("created_at", f"{minutes} minutes")
     rows = scored.select(
-        start.start.cast("timestamp_ntz").alias("window_start"),
-        start.end.cast("timestamp_ntz").alias("window_end"),
-        "ingested_at",
-        F.lit(1).alias("posts"),
-        F.col("is_bot").cast("int").alias("bot_posts"),
-    )
-    out_type = T.StructType([
-        T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("posts", T.LongType()), T.StructField("bot_posts", T.LongType()),
-    ])
-    return windowed_counts(rows, ["window_start", "window_end"], "window_end", lateness_seconds,
-                           ["posts", "bot_posts"], out_type)
+        "created_at", "ingested_at", "is_bot",
+        w.start.cast("timestamp_ntz").alias("window_start"), w.end.cast("timestamp_ntz").alias("window_end"))
+    return windowed_counts(rows, [], "window_start", "window_end", minutes, lateness_seconds, {
+        "posts": F.count(F.lit(1)), "bot_posts": F.count_if("is_bot")})
 
 
 def stream_bot_share_windows(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
     """Run the windowed bot-share stream; return the final count of every window."""
     run_to_completion(bot_share_window_stream(read_post_stream(spark, landing, glob)),
                       f"{out_dir}/windows", f"{out_dir}/checkpoint", "update")
-    rows = read_batches(spark, f"{out_dir}/windows")
-    if rows is None:
+    final = _final_sums(spark, f"{out_dir}/windows", ["window_start", "window_end"], ["posts", "bot_posts"])
+    if final is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "posts bigint, bot_posts bigint")
-    return latest_per_key(rows, ["window_start"]).select("window_start", "window_end", "posts", "bot_posts")
+    return final.select("window_start", "window_end", "posts", "bot_posts")
 
 
 def hashtag_window_stream(posts: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
     """Posts per hashtag per hour of posting time (a tag counts once per post)."""
     rows = posts.filter(F.col("created_at").isNotNull()).select(
+        "created_at", "ingested_at",
         F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"),
-        "ingested_at", F.explode(tx.hashtags("text")).alias("tag"),
-    ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")) \
-     .withColumn("posts", F.lit(1))
-    out_type = T.StructType([
-        T.StructField("window_start", T.TimestampNTZType()), T.StructField("tag", T.StringType()),
-        T.StructField("posts", T.LongType()),
-    ])
-    return windowed_counts(rows, ["window_start", "tag"], "window_end", lateness_seconds, ["posts"], out_type)
+        F.explode(tx.hashtags("text")).alias("tag"),
+    ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+    return windowed_counts(rows, ["tag"], "window_start", "window_end", 60, lateness_seconds,
+                           {"posts": F.count(F.lit(1))})
 
 
 def stream_hashtag_windows(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
     """Run the trending-hashtag stream; return the final count of every (hour, tag)."""
     run_to_completion(hashtag_window_stream(read_post_stream(spark, landing, glob)),
                       f"{out_dir}/hashtags", f"{out_dir}/checkpoint", "update")
-    rows = read_batches(spark, f"{out_dir}/hashtags")
-    if rows is None:
+    final = _final_sums(spark, f"{out_dir}/hashtags", ["window_start", "tag"], ["posts"])
+    if final is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, tag string, posts bigint")
-    return latest_per_key(rows, ["window_start", "tag"]).select("window_start", "tag", "posts")
+    return final.select("window_start", "tag", "posts")
 
 
 # ------------------------------------------------------ running sentiment grid

@@ -17,6 +17,7 @@ CASES = [
     (A.merge_author_profiles, A.MERGE_AUTHOR_PROFILES_SQL),
     (A.author_profile_history, A.AUTHOR_PROFILE_HISTORY_SQL),
     (A.asof_author_profile, A.ASOF_AUTHOR_PROFILE_SQL),
+    (A.rescore_with_asof_profile, A.RESCORE_WITH_ASOF_PROFILE_SQL),
 ]
 
 
