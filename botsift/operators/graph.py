@@ -21,8 +21,19 @@ from botsift.session import cut_lineage
 DAMPING = 0.85
 
 
+# Edges per partition of the iterated edge table.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def loop_partitions(spark, rows: int, per_partition: int | None = None) -> int:
+    """Partitions for an iteration loop: enough for ``rows``, at most the configured shuffle width."""
+    per_partition = per_partition or EDGES_PER_PARTITION
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, -(-rows // per_partition)))
+
+
 @contextmanager
-def fixed_partitioning(spark):
+def fixed_partitioning(spark, partitions: int | None = None):
     """Run iteration plans with adaptive execution off.
 
     The loops below keep the edge table hash-partitioned by its join key and
@@ -31,13 +42,17 @@ def fixed_partitioning(spark):
     would re-plan those shuffles with different partition counts and make the
     edge table move again on every iteration.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    keys = {"spark.sql.adaptive.enabled": "false"}
+    if partitions is not None:
+        keys["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def mention_graph(posts: DataFrame) -> DataFrame:
@@ -68,10 +83,11 @@ def pagerank(
     and are left out of the iterated vector.
     """
     spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = cut_lineage(edges)
+    parts = loop_partitions(spark, edges.count())
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-    with fixed_partitioning(spark):
+    with fixed_partitioning(spark, parts):
         norm = cut_lineage(norm.repartition(parts, "src"))
     nodes = cut_lineage(
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct())
@@ -88,7 +104,7 @@ def pagerank(
 
     x = spark.createDataFrame([], "node string, x double")
     done = 0
-    with fixed_partitioning(spark):
+    with fixed_partitioning(spark, parts):
         while done < max_iter:
             prev = x
             for _ in range(min(block, max_iter - done)):
@@ -127,8 +143,9 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
     smallest author_id in it).
     """
     spark = links.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with fixed_partitioning(spark):
+    links = cut_lineage(links)
+    parts = loop_partitions(spark, links.count())
+    with fixed_partitioning(spark, parts):
         by_author = cut_lineage(links.repartition(parts, "author_id"))
         by_text = cut_lineage(links.repartition(parts, "text_key"))
         labels = cut_lineage(by_author.groupBy("author_id").agg(F.col("author_id").alias("label")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,14 @@ def train_and_save(spark: SparkSession, data_dir: str, model_dir: str) -> dict:
     Writes ``model`` (the fitted pipeline, which records the feature order),
     ``test_predictions`` and a one-row ``metrics`` table under ``model_dir``.
     """
-    labelled = labelled_scored_posts(spark, data_dir)
+    labelled = labelled_scored_posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     test_mask = clf.is_test_account(F.col("author_id"))
     model = clf.train(labelled.filter(~test_mask))
     model.write().overwrite().save(f"{model_dir}/model")
     test = clf.bot_probability(PipelineModel.load(f"{model_dir}/model"), labelled.filter(test_mask))
     test.select("row_id", "author_id", "actual", "probability", "bot_confidence") \
         .write.parquet(f"{model_dir}/test_predictions")
+    labelled.unpersist()
     written = spark.read.parquet(f"{model_dir}/test_predictions")
     metrics = {
         "model_auc": clf.roc_auc(written, "probability"),
