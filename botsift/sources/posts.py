@@ -73,3 +73,15 @@ def flatten_posts(df: DataFrame, *extra: str) -> DataFrame:
     """Post columns with the profile struct replaced by twelve user_ columns, then ``extra``."""
     base = [F.col(c) for c in POST_COLUMNS if c != "user"]
     return df.select(*base, *profile_columns(), *extra)
+
+
+def read_post_records(spark, path: str, fmt: str = "json") -> DataFrame:
+    """Nested post records (JSON lines by default) read with the declared post schema.
+
+    Absent keys and absent profile fields become typed NULLs; unknown keys are
+    ignored.  Timestamps are read as UTC wall-clock ``timestamp_ntz``.
+    """
+    reader = spark.read.schema(POST_SCHEMA)
+    if fmt == "json":
+        reader = reader.option("mode", "PERMISSIVE")
+    return conform_posts(reader.format(fmt).load(path))
