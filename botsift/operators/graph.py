@@ -78,9 +78,12 @@ def pagerank(
     which dangling nodes simply leak their mass: its solution, divided by its
     sum, is the PageRank vector.  No iteration then needs a global scalar, so
     ``block`` iterations are chained into one plan and run as one job; the
-    vector is checkpointed after each block and the L1 change over the block is
-    compared with ``tol``.  Vertices without in-edges always hold (1 - d) / N
-    and are left out of the iterated vector.
+    vector is checkpointed after each block and the L1 change of its last
+    iteration is compared with ``tol``.  Between blocks the geometric tail of
+    the error is extrapolated from the observed rate of decrease; the
+    iteration is a contraction from any start, so this only shortens the path
+    to the same fixed point.  Vertices without in-edges always hold
+    (1 - d) / N and are left out of the iterated vector.
     """
     spark = edges.sparkSession
     edges = cut_lineage(edges)
@@ -102,19 +105,33 @@ def pagerank(
             F.sum(F.col("share") * F.coalesce("src_x", F.lit(base))).alias("c"))
         return c.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
 
+    def l1_change(a: DataFrame, b: DataFrame) -> float:
+        return a.join(b.withColumnRenamed("x", "old"), "node", "full").agg(
+            F.sum(F.abs(F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))).first()[0] or 0.0
+
     x = spark.createDataFrame([], "node string, x double")
-    done = 0
+    done, last_change = 0, None
     with fixed_partitioning(spark, parts):
         while done < max_iter:
-            prev = x
-            for _ in range(min(block, max_iter - done)):
+            for _ in range(max(1, min(block, max_iter - done) - 1)):
                 x = step(x)
+            before = cut_lineage(x)
+            x = cut_lineage(step(before))
             done += block
-            x = cut_lineage(x)
-            delta = x.join(prev.withColumnRenamed("x", "old"), "node", "full").agg(
-                F.sum(F.abs(F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))).first()[0]
-            if delta is None or delta < tol:
+            change = l1_change(x, before)
+            if change < tol:
                 break
+            if last_change:
+                # The error shrinks by a steady factor per iteration; jump ahead along
+                # the last step by the sum of that geometric tail.
+                rate = (change / last_change) ** (1.0 / block)
+                if 0.0 < rate < 1.0:
+                    gain = rate / (1.0 - rate)
+                    x = cut_lineage(x.join(before.withColumnRenamed("x", "old"), "node", "full").select(
+                        "node", (F.coalesce("x", F.lit(base))
+                                 + F.lit(gain) * (F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))
+                        .alias("x")))
+            last_change = change
     ranks = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x"))
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select(F.col("node").alias("handle"), (F.col("x") / F.lit(total)).alias("rank"))
