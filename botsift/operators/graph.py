@@ -1,11 +1,11 @@
 """Iterative graph jobs as DataFrame loops: PageRank and connected components.
 
 Each iteration is a join of the edge table with the current vertex values
-followed by an aggregation; the edge table is partitioned once by its source
-and cached, and vertex values are checkpointed into the shared checkpoint
-folder so lineage (and recovery after a lost executor) stays short.  Only
-scalars -- the dangling mass, the change between iterations -- reach the
-driver.
+followed by an aggregation; the edge table is partitioned once by its join key
+and checkpointed, and vertex values are checkpointed into the shared
+checkpoint folder after every block of iterations, so lineage (and recovery
+after a lost executor) stays short.  Only scalars -- counts and the change
+between iterations -- reach the driver.
 """
 
 from __future__ import annotations
