@@ -152,6 +152,20 @@ DEFAULT_EXTRACTORS: Mapping[str, Extractor] = {
 }
 
 
+def posting_time_features(created_at: str = "created_at") -> dict[str, Column]:
+    """Features 22-23 from a real posting time: hour (0-23) and weekday (Monday 0)."""
+    ts = F.col(created_at)
+    return {"hour_of_day": F.hour(ts), "day_of_week": F.weekday(ts)}
+
+
+# A registry whose temporal features read the real posting time instead of the placeholders.
+REAL_TIME_EXTRACTORS: Mapping[str, Extractor] = {
+    "text_features": text_features,
+    "user_features": user_features,
+    "temporal_features": posting_time_features,
+}
+
+
 def feature_columns(extractors: Mapping[str, Extractor] | None = None) -> dict[str, Column]:
     """Merge the output of every extractor; a later extractor wins a name clash."""
     merged: dict[str, Column] = {}

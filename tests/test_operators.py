@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from botsift.functions import features as ft
 from botsift.functions import scoring as sc
 from botsift.operators import bots, reports
 from botsift.operators import text as text_ops
@@ -344,3 +345,17 @@ def test_wrong_logit_count_is_an_error(spark):
     df = spark.createDataFrame([(1, "x")], "row_id long, text string")
     with pytest.raises(Exception, match="expected"):
         sentiment_logits(df, CallableBackend(two_logits)).collect()
+
+
+def test_real_time_extractors_replace_placeholders(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(1, "x", dt.datetime(2026, 3, 4, 17, 5))],
+                               "row_id long, text string, created_at timestamp_ntz")
+    df = conform_posts(df)
+    default = bots.detect_bots(df).select("features.hour_of_day", "features.day_of_week").first()
+    real = bots.detect_bots(df, ft.REAL_TIME_EXTRACTORS).select(
+        "features.hour_of_day", "features.day_of_week", "bot_confidence").first()
+    assert tuple(default) == (12, 1)
+    assert (real["hour_of_day"], real["day_of_week"]) == (17, 2)
+    assert real["bot_confidence"] == bots.detect_bots(df).first()["bot_confidence"]
