@@ -22,8 +22,12 @@ SNAPSHOT_PROFILE_FIELDS = (
 
 
 def current_profiles(snapshots: DataFrame) -> DataFrame:
-    """One row per account: its newest snapshot (latest observed_at, then larger snapshot_id)."""
-    return pick_per_key(snapshots, ["author_id"], SNAPSHOT_ORDER, latest=True)
+    """One row per account: its newest snapshot (latest observed_at, then larger snapshot_id).
+
+    Columns: author_id first, then the snapshot's other columns as stored.
+    """
+    cols = ["author_id"] + [c for c in snapshots.columns if c != "author_id"]
+    return pick_per_key(snapshots, ["author_id"], SNAPSHOT_ORDER, latest=True, columns=cols)
 
 
 def merge_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:

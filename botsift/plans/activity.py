@@ -155,7 +155,9 @@ WHERE prev IS NOT NULL AND prev <> screen_name
 """
 
 MERGE_AUTHOR_PROFILES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT author_id, snapshot_id, observed_at, screen_name, name, description, followers_count, friends_count,
+  statuses_count, favourites_count, listed_count, verified, default_profile, default_profile_image,
+  account_created_at FROM (
   SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY observed_at DESC, snapshot_id DESC) AS rn
   FROM author_snapshots) WHERE rn = 1
 """
