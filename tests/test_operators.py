@@ -359,3 +359,16 @@ def test_real_time_extractors_replace_placeholders(spark):
     assert tuple(default) == (12, 1)
     assert (real["hour_of_day"], real["day_of_week"]) == (17, 2)
     assert real["bot_confidence"] == bots.detect_bots(df).first()["bot_confidence"]
+
+
+def test_later_extractor_wins_a_name_clash(spark, samples):
+    def loud_text():
+        return {"caps_ratio": F.lit(0.9), "shout": F.lit(1)}
+
+    registry = {**ft.DEFAULT_EXTRACTORS, "override": loud_text}
+    cols = ft.feature_columns(registry)
+    assert list(cols)[:7] == list(ft.FEATURE_NAMES[:7]) and "shout" in cols
+    got = {r["row_id"]: r for r in bots.detect_bots(samples, registry).select(
+        "row_id", "features.caps_ratio", "bot_confidence").collect()}
+    assert all(r["caps_ratio"] == 0.9 for r in got.values())
+    assert got[1]["bot_confidence"] == 0.1
