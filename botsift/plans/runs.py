@@ -2,8 +2,8 @@
 
 Every run takes ``out_dir``; when it is omitted a fresh folder is made under
 the session's ``spark.checkpoint.dir``.  Runs write each result once and
-derive later results from the written tables, so model inference and feature
-extraction are never repeated per report.
+derive reports from the written tables, so model inference is never repeated
+per report.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ def bot_exclusion_run(spark: SparkSession, data_dir: str, out_dir: str | None =
                       threshold: float = 0.5) -> DataFrame:
     """Score every post, write the predictions, write the posts that pass the filter, write counts.
 
-    Returns the kept posts read back from their table.
+    The kept posts are written from a second pass over the scan: rule scoring
+    is a projection, and recomputing it is cheaper than joining the written
+    predictions back to the full posts.  Returns the kept posts read back.
     """
     out_dir = out_dir or new_work_dir(spark, "bot-exclusion")
     scored = bots.detect_bots(read_posts(spark, data_dir))
