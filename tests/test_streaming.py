@@ -71,3 +71,8 @@ def test_feed_stream_ignores_relanded_chunks(spark, sf_dir):
     _land(table, landing, 4, 0, 2, "again")  # the first chunks land a second time
     got = feed_streams.stream_ingest_post_lines(spark, landing, out)
     assert_same_rows(got, FP.ingest_post_lines(spark, sf_dir).collect())
+    batch_out = tempfile.mkdtemp(prefix="feed-batch-", dir="/tmp")
+    FP.load_feed(spark, FP._lines(spark, sf_dir), f"{batch_out}/posts", f"{batch_out}/quarantine")
+    expected_quarantine = spark.read.parquet(f"{batch_out}/quarantine").select("line_id", "reason").collect()
+    streamed_quarantine = spark.read.option("basePath", f"{out}/quarantine").parquet(f"{out}/quarantine/batch_id=*")
+    assert_same_rows(streamed_quarantine.select("line_id", "reason"), expected_quarantine)
