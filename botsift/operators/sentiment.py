@@ -52,6 +52,24 @@ class OnnxBackend:
     tokenizer_path: str
     threads: int = 1
     name: str = field(default="onnx")
+    shipped: bool = False
+
+    @classmethod
+    def shipped_with(cls, spark, model_path: str, tokenizer_path: str, threads: int = 1) -> "OnnxBackend":
+        """Distribute both files to every executor with ``addFile``; workers load their local copies."""
+        import os
+
+        spark.sparkContext.addFile(model_path)
+        spark.sparkContext.addFile(tokenizer_path)
+        return cls(os.path.basename(model_path), os.path.basename(tokenizer_path), threads, shipped=True)
+
+    def local_paths(self) -> tuple[str, str]:
+        """Paths of the model and tokenizer as seen by the current process."""
+        if not self.shipped:
+            return self.model_path, self.tokenizer_path
+        from pyspark import SparkFiles
+
+        return SparkFiles.get(self.model_path), SparkFiles.get(self.tokenizer_path)
 
 
 def _worker_models() -> dict:
@@ -75,13 +93,14 @@ def _load_onnx(backend: OnnxBackend, max_tokens: int) -> TextScorer:
     import onnxruntime as ort
     from tokenizers import Tokenizer
 
-    tok = Tokenizer.from_file(backend.tokenizer_path)
+    model_path, tokenizer_path = backend.local_paths()
+    tok = Tokenizer.from_file(tokenizer_path)
     tok.enable_truncation(max_length=max_tokens)
     tok.enable_padding()
     opts = ort.SessionOptions()
     opts.intra_op_num_threads = backend.threads
     opts.inter_op_num_threads = 1
-    session = ort.InferenceSession(backend.model_path, sess_options=opts)
+    session = ort.InferenceSession(model_path, sess_options=opts)
     names = {i.name for i in session.get_inputs()}
 
     def score(texts: list[str]) -> np.ndarray:

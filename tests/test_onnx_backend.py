@@ -86,3 +86,11 @@ def test_onnx_backend_in_the_sentiment_pipeline(spark, onnx_files):
     out = {r["row_id"]: r for r in analyze_sentiment(df, onnx_files).collect()}
     assert out[1]["predicted_sentiment"] == "negative" and out[2]["predicted_sentiment"] == "negative"
     assert sum(out[1]["sentiment_scores"].values()) == pytest.approx(1.0)
+
+
+def test_model_files_shipped_to_executors(spark, onnx_files):
+    shipped = OnnxBackend.shipped_with(spark, onnx_files.model_path, onnx_files.tokenizer_path)
+    assert shipped.shipped and "/" not in shipped.model_path
+    df = spark.createDataFrame([(1, "a b")], "row_id long, text string")
+    got = sentiment_logits(df, shipped).first()["logits"]
+    assert got == pytest.approx([5 * w for w in WEIGHTS], rel=1e-6)
