@@ -33,3 +33,15 @@ def test_json_records_with_missing_fields(spark):
     assert got[2]["bot_confidence"] == 0.5499999999999999
     assert got[3]["tweet_id"] == "unknown" and got[3]["bot_confidence"] == 0.5499999999999999
     assert got[4]["followers_count"] == 3
+
+
+def test_run_job_by_name(spark, small_dir):
+    import pytest
+
+    from botsift.__main__ import find_job, run_job
+
+    out = tempfile.mkdtemp(prefix="job-", dir="/tmp") + "/result"
+    result = run_job(spark, "bot_counts", small_dir, out)
+    assert spark.read.parquet(out).collect() == result.collect()
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
