@@ -5,8 +5,8 @@ cuts them into buckets by value and sends each bucket one packed array; a
 bucket sees the arrays of all parts and replies with one bit per hash, in the
 order sent.  A hash that a third of all documents hold is sent once per part, so
 no task gathers more than one entry for each hash and part.  The part then
-computes its hashes anew and reads the replies by position.  Both counts of
-tasks follow ``spark.sql.shuffle.partitions``.
+computes its hashes anew and reads the replies by position.  The numbers of parts
+and buckets follow ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from botsift.llm.hashing import RollingHash, Words, text_slices
 
 QUESTION = "part int, bucket int, first binary, second binary, owner binary"
-REPLY = "part int, round int, bucket int, bits binary"
+REPLY = "part int, bucket int, bits binary"
 # Hash bits sent for a first look; what they let through by chance is checked afterwards.
 SHORT_BITS = 30
 
 
-def part_count(docs: DataFrame) -> int:
-    """Parts (and buckets) to deal a corpus into: two per shuffle partition."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def counts(docs: DataFrame) -> tuple[int, int]:
+    """Parts to deal a corpus into, two per shuffle partition, and buckets, one per shuffle partition."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * partitions, partitions
 
 
 def deal(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
@@ -112,21 +113,38 @@ def question_rows(part: int, sent: Distinct, first: np.ndarray, second: np.ndarr
                      "first": packed(first), "second": packed(second), "owner": packed(owner)})
 
 
-def read_replies(replies: pa.Table, round_no: int, sent: Distinct) -> np.ndarray:
+def note_to_self(part: int, flags: np.ndarray) -> pa.Table:
+    """A row that comes back unchanged with the replies, so that a part need not work out ``flags`` again."""
+    return pa.table({"part": pa.array([part], pa.int32()), "bucket": pa.array([-1 - part], pa.int32()),
+                     "first": pa.array([np.packbits(flags).tobytes()], pa.binary()),
+                     "second": pa.array([None], pa.binary()), "owner": pa.array([None], pa.binary())})
+
+
+def read_note(replies: pa.Table, size: int) -> np.ndarray:
+    for row in replies.to_pylist():
+        if row["bucket"] < 0:
+            return unpack(row["bits"], size)
+    return np.zeros(size, bool)
+
+
+def unpack(bits: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=size).astype(bool)
+
+
+def read_replies(replies: pa.Table, sent: Distinct) -> np.ndarray:
     """One flag per distinct hash, from the replies of all buckets."""
     flags = np.zeros(len(sent.buckets), bool)
     for row in replies.to_pylist():
-        if row["round"] == round_no:
+        if row["bucket"] >= 0:
             lo, hi = np.searchsorted(sent.buckets, [row["bucket"], row["bucket"] + 1])
-            flags[lo:hi] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=hi - lo).astype(bool)
+            flags[lo:hi] = unpack(row["bits"], hi - lo)
     return flags
 
 
-def _reply(table: pa.Table, round_no: int, flags: np.ndarray, lengths: list[int]) -> pa.Table:
+def _reply(table: pa.Table, flags: np.ndarray, lengths: list[int]) -> pa.Table:
     ends = np.cumsum(lengths)
     return pa.table({
         "part": table["part"].cast(pa.int32()),
-        "round": pa.array(np.full(len(table), round_no), pa.int32()),
         "bucket": table["bucket"].cast(pa.int32()),
         "bits": pa.array([np.packbits(flags[b - n:b]).tobytes() for b, n in zip(ends, lengths)], pa.binary())})
 
@@ -147,7 +165,7 @@ def shared_hashes(questions: DataFrame) -> DataFrame:
         held = np.diff(np.append(start, len(sent)))
         flags = np.zeros(len(sent), bool)
         flags[order] = (((marks & 2) > 0) & (((marks & 1) > 0) | (held > 1)))[run]
-        return _reply(table, 1, flags, [len(a) for a in arrays])
+        return _reply(table, flags, [len(a) for a in arrays])
 
     return questions.groupBy("bucket").applyInArrow(answer, REPLY)
 
@@ -156,6 +174,8 @@ def earlier_owner(questions: DataFrame) -> DataFrame:
     """Reply which long hashes (``first`` and ``second``) some part holds in a document of a smaller id (``owner``)."""
 
     def answer(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return table.select(["part", "bucket", "first"]).rename_columns(["part", "bucket", "bits"])
         arrays = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["first"]]
         first = np.concatenate(arrays)
         second = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["second"]])
@@ -167,6 +187,6 @@ def earlier_owner(questions: DataFrame) -> DataFrame:
         least = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1]
         flags = np.zeros(len(order), bool)
         flags[order] = least < owner[order]
-        return _reply(table, 2, flags, [len(x) for x in arrays])
+        return _reply(table, flags, [len(x) for x in arrays])
 
     return questions.groupBy("bucket").applyInArrow(answer, REPLY)

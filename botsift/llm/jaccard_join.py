@@ -115,23 +115,23 @@ def _read_sets(table: pa.Table, words: int) -> tuple[ex.Part, list[np.ndarray]]:
     return part, sets
 
 
-def _part_keys(part: ex.Part, sets: list[np.ndarray], percent: int, parts: int):
+def _part_keys(part: ex.Part, sets: list[np.ndarray], percent: int, buckets: int):
     bands = Bands(percent, max(map(len, sets), default=1))
     keys = [segment_keys(s, bands) if len(s) else np.zeros(0, np.uint64) for s in sets]
     every = np.concatenate(keys or [np.zeros(0, np.uint64)])
     row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    sent, value = ex.distinct(every, parts, short=True)
+    sent, value = ex.distinct(every, buckets, short=True)
     return every, row, sent, value
 
 
 def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """One row per document; keys, set and sketch are given only where another document shares a key."""
-    parts = ex.part_count(docs)
+    parts, buckets = ex.counts(docs)
     dealt = ex.deal(docs, id_col, text_col, parts)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         part, sets = _read_sets(table, words)
-        every, row, sent, value = _part_keys(part, sets, percent, parts)
+        every, row, sent, value = _part_keys(part, sets, percent, buckets)
         if not len(every):
             return ex.question_rows(key[0].as_py(), sent, np.zeros(0, np.uint32))
         last = np.append(sent.start[1:], len(every)) - 1
@@ -140,8 +140,8 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
 
     def answer(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         part, sets = _read_sets(table, words)
-        every, row, sent, _ = _part_keys(part, sets, percent, parts)
-        shared = sent.spread(ex.read_replies(replies, 1, sent))
+        every, row, sent, _ = _part_keys(part, sets, percent, buckets)
+        shared = sent.spread(ex.read_replies(replies, sent))
         nodes, seen, keys, shingles, sketches = [], set(), [], [], []
         cut = np.searchsorted(row, np.arange(len(sets) + 1))
         for i, s in enumerate(sets):
@@ -199,7 +199,7 @@ def similar_groups(docs: DataFrame, words: int = NGRAM_WORDS, percent: int = SHA
     members = sets.select("node", F.explode("keys").alias("key"))
 
     links = spark.createDataFrame([], "a binary, b binary")
-    labels = spark.createDataFrame([], "node binary, component binary")
+    labels = links.toDF("node", "component")
     for pick in (F.min, F.max):
         centre = members.groupBy("key").agg(pick("node").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         pairs = members.join(centre, "key").select(F.col("node").alias("a"), "b").filter("a != b").distinct()

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import exchange as ex
+from botsift.llm.exchange import Part
 from botsift.llm.hashing import Words, mix
 
 WINDOW_WORDS = 50
 OUTPUT = "id long, n_words long, n_removed long, kept_text string"
 
 
-def _anchors(part: ex.Part, block: int, buckets: int) -> tuple[np.ndarray, ex.Distinct, np.ndarray]:
+def _anchors(part: Part, block: int, buckets: int) -> tuple[np.ndarray, ex.Distinct, np.ndarray]:
     """Rolling blocks of a part: first words, distinct hashes, and what to send for each of these."""
     at, hashes = part.roll.windows(_all_words(part), block)
     sent, value = ex.distinct(hashes, buckets, short=True)
@@ -36,26 +37,27 @@ def _anchors(part: ex.Part, block: int, buckets: int) -> tuple[np.ndarray, ex.Di
     return at, sent, (value * np.uint64(4) + marks.astype(np.uint64)).astype(np.uint32)
 
 
-def _all_words(part: ex.Part) -> Words:
+def _all_words(part: Part) -> Words:
     none = np.zeros(0, np.int64)
     return Words(part.hashes, part.first, none, none, none)
 
 
-def _windows(part: ex.Part, replies: pa.Table, window: int, buckets: int):
-    """Full windows that hold a shared anchor: first words, both hashes, and the distinct ones to send."""
+def _near_anchors(part: Part, replies: pa.Table, window: int, buckets: int) -> np.ndarray:
+    """First words of the full windows that hold a shared anchor."""
     block = (window + 1) // 2
     at, sent, _ = _anchors(part, block, buckets)
     hit = np.zeros(len(part.hashes) + 1, np.int64)
-    hit[at[sent.spread(ex.read_replies(replies, 1, sent))] + 1] = 1
+    hit[at[sent.spread(ex.read_replies(replies, sent))] + 1] = 1
     hits = np.cumsum(hit)
-    n = np.diff(part.first)
-    start = np.flatnonzero(np.arange(len(part.hashes)) + window <= np.repeat(part.first[1:], n))
-    start = start[hits[start + window - block + 1] > hits[start]]
-    values = part.hashes
-    first = part.roll.ranges(values, start, start + window)
-    second = part.roll.ranges(mix(values ^ np.uint64(window)), start, start + window) >> np.uint64(32)
-    long, value = ex.distinct(first, buckets, short=False)
-    return start, second, long, value
+    start = np.flatnonzero(np.arange(len(part.hashes)) + window <= np.repeat(part.first[1:], np.diff(part.first)))
+    return start[hits[start + window - block + 1] > hits[start]]
+
+
+def _windows(part: Part, start: np.ndarray, window: int, buckets: int):
+    """Both hashes of the windows at ``start``: the distinct first ones to send, and all second ones."""
+    sent, value = ex.distinct(part.roll.ranges(part.hashes, start, start + window), buckets, short=False)
+    second = part.roll.ranges(mix(part.hashes ^ np.uint64(window)), start, start + window) >> np.uint64(32)
+    return sent, value, second.astype(np.uint32)
 
 
 def _kept_text(words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,26 +86,30 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
     has no words and gives an empty text.  Ids are integers: rows of equal id never
     cut each other, and a NULL id counts as larger than all others.
     """
-    parts = ex.part_count(docs)
+    parts, buckets = ex.counts(docs)
     dealt = ex.deal(docs, id_col, text_col, parts)
-    block = (window + 1) // 2
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        _, sent, packed = _anchors(ex.read_part(table), block, parts)
+        _, sent, packed = _anchors(ex.read_part(table), (window + 1) // 2, buckets)
         return ex.question_rows(key[0].as_py(), sent, packed)
 
     def ask_windows(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         part = ex.read_part(table)
-        start, second, sent, value = _windows(part, replies, window, parts)
+        start = _near_anchors(part, replies, window, buckets)
+        sent, value, second = _windows(part, start, window, buckets)
         picked = sent.order[sent.start]  # the sort is stable, so this is the smallest id
-        return ex.question_rows(key[0].as_py(), sent, value, second[picked].astype(np.uint32),
-                                part.ids[part.doc_of(start[picked])])
+        near = np.zeros(len(part.hashes), bool)
+        near[start] = True
+        return pa.concat_tables([
+            ex.question_rows(key[0].as_py(), sent, value, second[picked], part.ids[part.doc_of(start[picked])]),
+            ex.note_to_self(key[0].as_py(), near)])
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         part = ex.read_part(table)
-        start, _, sent, _ = _windows(part, replies, window, parts)
+        start = np.flatnonzero(ex.read_note(replies, len(part.hashes)))
+        sent, _, _ = _windows(part, start, window, buckets)
         owner = part.ids[part.doc_of(start)]
-        repeated = sent.spread(ex.read_replies(replies, 2, sent))
+        repeated = sent.spread(ex.read_replies(replies, sent))
         if len(start):
             least = np.zeros(len(start), np.int64)
             least[sent.order] = owner[sent.order[sent.start]][sent.run]
@@ -130,7 +136,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
     anchors = ex.shared_hashes(dealt.groupBy("part").applyInArrow(ask_anchors, ex.QUESTION))
     windows = ex.earlier_owner(
         dealt.groupBy("part").cogroup(anchors.groupBy("part")).applyInArrow(ask_windows, ex.QUESTION))
-    return (dealt.groupBy("part").cogroup(anchors.union(windows).groupBy("part")).applyInArrow(cut, OUTPUT)
+    return (dealt.groupBy("part").cogroup(windows.groupBy("part")).applyInArrow(cut, OUTPUT)
             .withColumnRenamed("id", id_col))
 
 
