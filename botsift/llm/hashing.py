@@ -18,6 +18,10 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
+# Bytes that end a word: space and the control characters from tab to carriage return.
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# The same and all ASCII punctuation, for words without their commas and quotes.
+SPACES_AND_MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # Bytes of text handled at once; bounds the working arrays of a task.
 SLICE_BYTES = 1 << 20
 
@@ -79,8 +83,12 @@ class RollingHash:
         np.cumsum(values * self._power[:len(values)], out=total[1:])
         return mix((total[end] - total[start]) * self._inverse[start])
 
-    def words(self, texts: pa.Array, lower: bool = False) -> Words:
-        """Split texts (a large_string array without NULLs) into words; ``lower`` folds A-Z only."""
+    def words(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = SPACES,
+              part_stops: bool = False) -> Words:
+        """Split texts (a large_string array without NULLs) into words; ``lower`` folds A-Z only.
+
+        ``part_stops`` makes a full stop or comma that ends a word after a letter (A to Z) a word of its own.
+        """
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
@@ -88,9 +96,13 @@ class RollingHash:
         if lower:
             data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
         solid = np.zeros(len(data) + 2, bool)
-        solid[1:-1] = ~((data == 32) | ((data >= 9) & (data <= 13)))
+        solid[1:-1] = ~separators[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
+        if part_stops:
+            letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+            stop = np.flatnonzero((data[1:] == 46) | (data[1:] == 44)) + 1
+            cut[stop[letter[stop - 1] & (~solid[stop + 2] | cut[stop + 1])]] = True
         start = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
         end = np.flatnonzero(solid[:-1] & (~solid[1:] | cut))
         first = np.searchsorted(start, offsets)
