@@ -34,6 +34,8 @@ RANDOM = "random"
 SAMPLE_DOCS = 10_000
 # Natural log of how many times likelier the random model must make a string, for each character.
 LEAST_RATIO = 0.7
+# Weight of single characters against counted pairs.
+FALLBACK = 10.0
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 
@@ -58,8 +60,9 @@ class RandomnessModel:
 
     def __init__(self, counts: np.ndarray) -> None:
         """``counts[secret, first, second]``: how often each pair stands in ordinary (0) and secret (1) samples."""
-        # One more everywhere, so that pairs in neither sample speak for neither side.
-        chance = np.log((counts + 1) / (counts + 1).sum(axis=2, keepdims=True))
+        # Pairs seen too seldom fall back on how common the second character is.
+        single = (counts.sum(axis=1, keepdims=True) + 1) / (counts + 1 / 128).sum(axis=(1, 2), keepdims=True)
+        chance = np.log((counts + FALLBACK * single) / (counts.sum(axis=2, keepdims=True) + FALLBACK))
         self.ratio = chance[1] - chance[0]
 
     def score(self, text: str) -> float:

@@ -26,6 +26,7 @@ from botsift.session import new_work_dir
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 SHARD_TOKENS = 4_000_000
+WORDS_AT_ONCE = 500
 # Every so many ones, the position of one is stored.
 SAMPLE_ONES = 256
 SHARD = ("first_id long, n_docs long, n_tokens long, id_bytes int, doc_ids binary, token_ids binary, "
@@ -84,13 +85,26 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # A special token between words keeps them apart, so that many words take one call.
+        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.separator_id, self.separator = min(special, default=(-1, ""))
         self.roll = RollingHash()
         self.known: dict[int, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.end = np.zeros(1, np.int64)
 
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word."""
+        joined = self.separator.join(words)
+        if not self.separator or joined.count(self.separator) >= len(words):  # a word holds the separator itself
+            return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(ids == self.separator_id)
+        return [ids[a:b].tolist() for a, b in zip(np.append(0, cuts + 1), np.append(cuts, len(ids)))]
+
     def _learn(self, words: Words, at: np.ndarray) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([words.text(i) for i in at], add_special_tokens=False)]
+        ids = [i for lo in range(0, len(at), WORDS_AT_ONCE)
+               for i in self._ids([words.text(k) for k in at[lo:lo + WORDS_AT_ONCE]])]
         self.known.update(zip(words.hashes[at].tolist(), range(len(self.known), len(self.known) + len(at))))
         self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.array([i for own in ids for i in own], np.uint32)])
