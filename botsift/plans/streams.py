@@ -10,37 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsift.plans.posts import POST_FEATURES_SQL
 from botsift.session import new_work_dir
+from botsift.sources.tables import table_path
 from botsift.streaming import feed as feed_streams
 from botsift.streaming import posts as post_streams
 
-POSTS_FILE = "social_posts.parquet"
-FEED_FILE = "raw_post_lines.parquet"
+POSTS = "social_posts"
+FEED = "raw_post_lines"
 
 
 def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post passed on once, first delivery first."""
-    return post_streams.stream_dedupe_posts(spark, data_dir, new_work_dir(spark, "stream-dedupe"), POSTS_FILE)
+    return post_streams.stream_dedupe_posts(
+        spark, table_path(data_dir, POSTS), new_work_dir(spark, "stream-dedupe"))
 
 
 def stream_bot_share_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and bot posts per ten-minute window of posting time."""
-    return post_streams.stream_bot_share_windows(spark, data_dir, new_work_dir(spark, "stream-windows"), POSTS_FILE)
+    return post_streams.stream_bot_share_windows(
+        spark, table_path(data_dir, POSTS), new_work_dir(spark, "stream-windows"))
 
 
 def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per hashtag per hour of posting time."""
-    return post_streams.stream_hashtag_windows(spark, data_dir, new_work_dir(spark, "stream-hashtags"), POSTS_FILE)
+    return post_streams.stream_hashtag_windows(
+        spark, table_path(data_dir, POSTS), new_work_dir(spark, "stream-hashtags"))
 
 
 def stream_sentiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot-versus-real sentiment grid kept current as posts stream in."""
     return post_streams.stream_sentiment_comparison(
-        spark, data_dir, new_work_dir(spark, "stream-sentiment"), POSTS_FILE)
+        spark, table_path(data_dir, POSTS), new_work_dir(spark, "stream-sentiment"))
 
 
 def stream_ingest_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed load run continuously over landed feed files."""
-    return feed_streams.stream_ingest_post_lines(spark, data_dir, new_work_dir(spark, "stream-feed"), FEED_FILE)
+    return feed_streams.stream_ingest_post_lines(
+        spark, table_path(data_dir, FEED), new_work_dir(spark, "stream-feed"))
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

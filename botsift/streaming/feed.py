@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.sources import feed
-from botsift.streaming.posts import read_batches
+from botsift.streaming.posts import read_batches, read_landing
 
 
-def read_feed_stream(spark: SparkSession, landing: str, glob: str | None = None,
-                     files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Landed feed lines (Parquet files of line_id, source_file, payload) read as a stream."""
-    reader = spark.readStream.schema(feed.FEED_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(landing)
+    return read_landing(spark, landing, feed.FEED_LINE_SCHEMA)
 
 
 def _load_batch(posts_dir: str, quarantine_dir: str):
@@ -26,7 +22,7 @@ def _load_batch(posts_dir: str, quarantine_dir: str):
     return load
 
 
-def stream_ingest_post_lines(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
+def stream_ingest_post_lines(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Load newly landed feed lines continuously; return the posts table loaded so far.
 
     Lines seen before (same line_id, in this or any earlier batch) are dropped
@@ -34,12 +30,12 @@ def stream_ingest_post_lines(spark: SparkSession, landing: str, out_dir: str, gl
     each batch's rows are written under its batch id, so a replayed batch
     overwrites rather than repeats its output.
     """
-    lines = read_feed_stream(spark, landing, glob).dropDuplicates(["line_id"])
+    lines = read_feed_stream(spark, landing).dropDuplicates(["line_id"])
     q = (lines.writeStream.outputMode("append")
          .foreachBatch(_load_batch(f"{out_dir}/posts", f"{out_dir}/quarantine"))
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     rows = read_batches(spark, f"{out_dir}/posts")
     if rows is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in feed.FEED_COLUMNS)).limit(0)
+        return feed.valid_posts(feed.parse_feed_lines(spark.createDataFrame([], feed.FEED_LINE_SCHEMA)))
     return rows.select(*feed.FEED_COLUMNS)

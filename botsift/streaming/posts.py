@@ -29,13 +29,21 @@ from botsift.sources.posts import POST_SCHEMA, flatten_posts
 
 
 
-def read_post_stream(spark: SparkSession, landing: str, glob: str | None = None,
-                     files_per_trigger: int = 1) -> DataFrame:
-    """Posts landed as Parquet files under ``landing``, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(landing)
+def read_landing(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
+    """Stream the Parquet files at ``landing``, a folder or a single file; an error if there are none."""
+    files = spark.read.schema(schema).parquet(landing).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no Parquet files to stream at {landing}")
+    folder, _, name = landing.rstrip("/").rpartition("/")
+    stream = spark.readStream.schema(schema)
+    if len(files) == 1 and files[0].endswith(f"/{name}"):  # a stream starts from a folder, not from a file
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(landing)
+
+
+def read_post_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed posts, read as a stream with the declared schema."""
+    return read_landing(spark, landing, POST_SCHEMA)
 
 
 def _batch_writer(out: str) -> Callable[[DataFrame, int], None]:
@@ -97,7 +105,7 @@ def _dedupe_batch(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Pass each post on once: its first delivery; rows without an id all pass.
 
     Within a micro-batch the delivery with the smallest row_id is chosen
@@ -106,7 +114,7 @@ def stream_dedupe_posts(spark: SparkSession, landing: str, out_dir: str, glob: s
     written.  Each batch writes under its batch id and reads only earlier
     batches, so a replayed batch overwrites its own output with the same rows.
     """
-    q = (read_post_stream(spark, landing, glob).writeStream.outputMode("append")
+    q = (read_post_stream(spark, landing).writeStream.outputMode("append")
          .foreachBatch(_dedupe_batch(f"{out_dir}/posts"))
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -170,9 +178,9 @@ def bot_share_window_stream(posts: DataFrame, minutes: int = 10, lateness_second
         "posts": F.count(F.lit(1)), "bot_posts": F.count_if("is_bot")})
 
 
-def stream_bot_share_windows(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
+def stream_bot_share_windows(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Run the windowed bot-share stream; return the final count of every window."""
-    run_to_completion(bot_share_window_stream(read_post_stream(spark, landing, glob)),
+    run_to_completion(bot_share_window_stream(read_post_stream(spark, landing)),
                       f"{out_dir}/windows", f"{out_dir}/checkpoint", "update")
     final = _final_sums(spark, f"{out_dir}/windows", ["window_start", "window_end"], ["posts", "bot_posts"])
     if final is None:
@@ -192,9 +200,9 @@ def hashtag_window_stream(posts: DataFrame, lateness_seconds: int = 7200) -> Dat
                            {"posts": F.count(F.lit(1))})
 
 
-def stream_hashtag_windows(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None) -> DataFrame:
+def stream_hashtag_windows(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Run the trending-hashtag stream; return the final count of every (hour, tag)."""
-    run_to_completion(hashtag_window_stream(read_post_stream(spark, landing, glob)),
+    run_to_completion(hashtag_window_stream(read_post_stream(spark, landing)),
                       f"{out_dir}/hashtags", f"{out_dir}/checkpoint", "update")
     final = _final_sums(spark, f"{out_dir}/hashtags", ["window_start", "tag"], ["posts"])
     if final is None:
@@ -211,10 +219,9 @@ def cohort_label_count_stream(posts: DataFrame) -> DataFrame:
     return reports.cohort_label_counts(scored)
 
 
-def stream_sentiment_comparison(spark: SparkSession, landing: str, out_dir: str,
-                                glob: str | None = None) -> DataFrame:
+def stream_sentiment_comparison(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Keep the bot-versus-real grid current; return the grid after everything landed so far."""
-    run_to_completion(cohort_label_count_stream(read_post_stream(spark, landing, glob)),
+    run_to_completion(cohort_label_count_stream(read_post_stream(spark, landing)),
                       f"{out_dir}/counts", f"{out_dir}/checkpoint", "update")
     rows = read_batches(spark, f"{out_dir}/counts")
     if rows is None:
