@@ -126,7 +126,8 @@ def real_time_features(
     """
     ts = F.col(created_at)
     signed_up = signup if signup is not None else _user("created_at", user)
-    age = F.greatest(F.datediff(F.to_date(ts), F.to_date(signed_up)), F.lit(1))
+    days = F.datediff(F.to_date(ts), F.to_date(signed_up))
+    age = F.when(days.isNotNull(), F.greatest(days, F.lit(1)))  # greatest() alone would skip a NULL
     s = F.coalesce(_user("statuses_count", user), F.lit(0).cast("bigint"))
     return {
         "hour": F.hour(ts),

@@ -432,12 +432,10 @@ FROM ({POST_FEATURES_SQL})
 
 ACCOUNT_AGE_FEATURES_SQL = """
 SELECT row_id, CAST(hour(created_at) AS INTEGER) AS hour, CAST(isodow(created_at) - 1 AS INTEGER) AS weekday,
-  CAST(greatest(date_diff('day', CAST("user".created_at AS DATE), CAST(created_at AS DATE)), 1) AS INTEGER)
-    AS account_age_days,
-  coalesce("user".statuses_count, 0)::DOUBLE
-    / greatest(date_diff('day', CAST("user".created_at AS DATE), CAST(created_at AS DATE)), 1)::DOUBLE
-    AS statuses_per_day
-FROM social_posts
+  CAST(age AS INTEGER) AS account_age_days, coalesce("user".statuses_count, 0)::DOUBLE / age::DOUBLE AS statuses_per_day
+FROM (SELECT *, CASE WHEN created_at IS NOT NULL AND "user".created_at IS NOT NULL THEN
+        greatest(date_diff('day', CAST("user".created_at AS DATE), CAST(created_at AS DATE)), 1) END AS age
+      FROM social_posts)
 """
 
 BOT_SCORE_SQL = f"""
