@@ -58,7 +58,7 @@ _SPARK_TYPES = {"string": "string", "integer": "bigint", "boolean": "boolean"}
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Timestamp text: weekday, month name, day, time, UTC offset, year.
-TIME_PATTERN = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})$"
+TIME_PATTERN = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) (\d{2}) (\d{2}):(\d{2}):([0-5]\d) \+0000 (\d{4})\z"
 # English month abbreviations, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -85,6 +85,17 @@ def parse_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
+def parse_single_value(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value; NULL otherwise.
+
+    The parser stops after the first value and ignores what follows.  Any such rest
+    breaks the text when it stands inside a list or inside an object.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+
 def _type_name(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
@@ -105,7 +116,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     apply the strict rules.
     """
     distinct = lines.dropDuplicates(["line_id"])
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_single_value(F.col("payload"))
     df = distinct.withColumn("_v", v).withColumn("_top", F.schema_of_variant(F.col("_v")))
     is_object = F.coalesce(F.col("_top").startswith("OBJECT"), F.lit(False))
     user_type = _type_name(F.col("_v"), "$.user")

@@ -50,23 +50,27 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> dict[int, bool]:
+        """Every version folder, and whether its write was completed."""
         fs, root = self._fs()
         if not fs.exists(root):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+            if name.startswith("version="):
+                out[int(name.split("=", 1)[1])] = fs.exists(st.getPath().suffix("/_SUCCESS"))
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(v for v, complete in self._folders().items() if complete)
 
     def read(self) -> DataFrame | None:
         v = self.versions()
         return self.spark.read.parquet(f"{self.path}/version={v[-1]}") if v else None
 
     def write(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
-        target = f"{self.path}/version={(v[-1] + 1) if v else 1}"
+        # A failed write may have left a folder behind; its number is not used again.
+        target = f"{self.path}/version={max(self._folders(), default=0) + 1}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
