@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsift.session import cut_lineage
+from botsift.session import materialize
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -21,11 +21,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     ``a`` and ``b`` are the end columns, of any one orderable type; edges with a
     NULL end or equal ends are ignored.  Returns (node, component).
     """
-    stars = cut_lineage(_oriented(edges, a, b))
+    stars = materialize(_oriented(edges, a, b))
     before = None
     while (state := _fingerprint(stars)) != before:
         before = state
-        stars = cut_lineage(_link_smaller(_link_larger(stars)))
+        stars = materialize(_link_smaller(_link_larger(stars)))
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
         stars.select("lo", "lo").distinct())
 

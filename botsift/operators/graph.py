@@ -10,13 +10,15 @@ between iterations -- reach the driver.
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contextlib import contextmanager
-
 from botsift.functions import text as tx
-from botsift.session import cut_lineage
+from botsift.operators.components import connected_components
+from botsift.session import cut_lineage, materialize
 
 DAMPING = 0.85
 
@@ -67,7 +69,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tol: float = 1e-10,
-    max_iter: int = 400,
     block: int = 10,
 ) -> DataFrame:
     """PageRank over weighted edges; dangling rank is spread evenly; ranks sum to 1.
@@ -79,11 +80,10 @@ def pagerank(
     sum, is the PageRank vector.  No iteration then needs a global scalar, so
     ``block`` iterations are chained into one plan and run as one job; the
     vector is checkpointed after each block and the L1 change of its last
-    iteration is compared with ``tol``.  Between blocks the geometric tail of
-    the error is extrapolated from the observed rate of decrease; the
-    iteration is a contraction from any start, so this only shortens the path
-    to the same fixed point.  Vertices without in-edges always hold
-    (1 - d) / N and are left out of the iterated vector.
+    iteration is compared with ``tol``.  Each iteration shrinks the error by
+    ``damping`` at least, which bounds their number; should rounding keep the
+    change above ``tol`` beyond that, an error is raised.  Vertices without
+    in-edges always hold (1 - d) / N and are left out of the iterated vector.
     """
     spark = edges.sparkSession
     edges = cut_lineage(edges)
@@ -110,28 +110,17 @@ def pagerank(
             F.sum(F.abs(F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))).first()[0] or 0.0
 
     x = spark.createDataFrame([], "node string, x double")
-    done, last_change = 0, None
+    enough = math.ceil(math.log(tol / 2) / math.log(damping)) + 2 * block if damping else block
     with fixed_partitioning(spark, parts):
-        while done < max_iter:
-            for _ in range(max(1, min(block, max_iter - done) - 1)):
+        for _ in range(0, enough, block):
+            for _ in range(block - 1):
                 x = step(x)
-            before = cut_lineage(x)
-            x = cut_lineage(step(before))
-            done += block
-            change = l1_change(x, before)
-            if change < tol:
+            before = materialize(x)
+            x = materialize(step(before))
+            if l1_change(x, before) < tol:
                 break
-            if last_change:
-                # The error shrinks by a steady factor per iteration; jump ahead along
-                # the last step by the sum of that geometric tail.
-                rate = (change / last_change) ** (1.0 / block)
-                if 0.0 < rate < 1.0:
-                    gain = rate / (1.0 - rate)
-                    x = cut_lineage(x.join(before.withColumnRenamed("x", "old"), "node", "full").select(
-                        "node", (F.coalesce("x", F.lit(base))
-                                 + F.lit(gain) * (F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))
-                        .alias("x")))
-            last_change = change
+        else:
+            raise RuntimeError(f"PageRank did not settle to {tol} in {enough} iterations")
     ranks = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(base)).alias("x"))
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select(F.col("node").alias("handle"), (F.col("x") / F.lit(total)).alias("rank"))
@@ -149,31 +138,13 @@ def shared_text_links(texts: DataFrame) -> DataFrame:
     return links.join(shared.select("text_key"), "text_key")
 
 
-def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def linked_accounts(links: DataFrame) -> DataFrame:
     """Components of the author graph in which two authors are linked by a shared text key.
 
-    Min-label propagation over the bipartite author-text graph: texts take the
-    smallest label of their authors, authors the smallest label of their texts.
-    The graph is never expanded into author pairs.  The links are kept twice,
-    partitioned by author and by text, so in every iteration only the small
-    aggregated label tables move.  Returns author_id and component (the
+    Every author of a text is linked with its smallest author only, so a text shared by
+    many accounts never becomes pairs of accounts.  Returns author_id and component (the
     smallest author_id in it).
     """
-    spark = links.sparkSession
-    links = cut_lineage(links)
-    parts = loop_partitions(spark, links.count())
-    with fixed_partitioning(spark, parts):
-        by_author = cut_lineage(links.repartition(parts, "author_id"))
-        by_text = cut_lineage(links.repartition(parts, "text_key"))
-        labels = cut_lineage(by_author.groupBy("author_id").agg(F.col("author_id").alias("label")))
-        for _ in range(max_iter):
-            text_label = by_author.join(labels, "author_id").groupBy("text_key").agg(F.min("label").alias("tl"))
-            proposed = by_text.join(text_label, "text_key").groupBy("author_id").agg(F.min("tl").alias("pl"))
-            new = cut_lineage(labels.join(proposed, "author_id", "left").select(
-                "author_id", F.least("label", F.coalesce("pl", F.col("label"))).alias("label"),
-                (F.coalesce("pl", F.col("label")) < F.col("label")).alias("_changed")))
-            changed = new.filter("_changed").limit(1).count()
-            labels = new.drop("_changed")
-            if changed == 0:
-                break
-    return labels.select("author_id", F.col("label").alias("component"))
+    first = links.groupBy("text_key").agg(F.min("author_id").alias("first"))
+    found = connected_components(links.join(first, "text_key"), "author_id", "first")
+    return found.select(F.col("node").alias("author_id"), "component")

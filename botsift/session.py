@@ -77,3 +77,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a frame reliably in the checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame to the checkpoint folder and read it back.
+
+    Cuts lineage like a checkpoint; the planner then also knows the real size, where a
+    checkpoint keeps an estimate that loops of joins multiply without bound.
+    """
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
