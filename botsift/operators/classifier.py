@@ -33,8 +33,8 @@ LOG_FEATURES = (
     "followers_count", "friends_count", "statuses_count", "favourites_count", "listed_count",
     "followers_friends_ratio", "friends_followers_ratio", "statuses_per_day", "text_length",
 )
-# Features used as they are.
-PLAIN_FEATURES = ("caps_ratio", "url_count", "has_description", "default_profile", "default_profile_image", "verified")
+# All other features enter as they are.
+PLAIN_FEATURES = tuple(n for n in FEATURE_NAMES if n not in LOG_FEATURES)
 
 
 def model_inputs() -> list[str]:
@@ -93,7 +93,9 @@ def roc_auc(df: DataFrame, score: str, label: str = "actual") -> float | None:
     classes = data.agg(F.countDistinct("y")).first()[0]
     if classes < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC").evaluate(data)
+    # numBins=0 keeps every point of the curve.
+    return BinaryClassificationEvaluator(
+        rawPredictionCol="s", labelCol="y", metricName="areaUnderROC", numBins=0).evaluate(data)
 
 
 def as_predictions(probabilities: DataFrame) -> DataFrame:

@@ -219,11 +219,10 @@ def label_stored_logits(logits: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def standin_scorer_factory() -> TextScorer:
+def standin_scorer_factory(max_words: int | None = None) -> TextScorer:
     """A Python twin of the stand-in scorer, for running it through the inference UDF.
 
-    It counts the same case-sensitive words and reads at most 512 whitespace
-    tokens, so results match the JVM stand-in on texts of up to 512 words.
+    It counts the same case-sensitive words, in the whole text or its first ``max_words``.
     """
     import re
 
@@ -233,7 +232,7 @@ def standin_scorer_factory() -> TextScorer:
     def score(texts: list[str]) -> np.ndarray:
         rows = []
         for t in texts:
-            t = " ".join(t.split(" ")[:512])
+            t = t if max_words is None else " ".join(t.split(" ")[:max_words])
             rows.append([len(neg.findall(t)), st.STANDIN_NEUTRAL_LOGIT, len(pos.findall(t))])
         return np.array(rows, dtype=np.float64).reshape(len(texts), 3)
 

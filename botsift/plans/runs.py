@@ -8,6 +8,8 @@ per report.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,24 +85,30 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reports.write_reports(scored, out_dir)
 
 
-def sentiment_logits(spark: SparkSession, data_dir: str, backend=None, max_tokens: int = 512) -> DataFrame:
-    """Three logits per post from the named classifier, on normalized text truncated to ``max_tokens``.
-
-    Defaults to the stand-in scorer when no backend is given.
-    """
+def sentiment_logits(spark: SparkSession, data_dir: str, backend, max_tokens: int = 512) -> DataFrame:
+    """Three logits per post from the named classifier, on normalized text truncated to ``max_tokens``."""
     posts = _spread(read_posts(spark, data_dir).select("row_id", "text"),
                     spark.sparkContext.defaultParallelism)
-    return add_logits(posts, backend or standin_backend(), max_tokens=max_tokens).select(
+    return add_logits(posts, backend, max_tokens=max_tokens).select(
         "row_id", "processed_text", "logits")
 
 
-def sentiment_inference_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            backend=None) -> DataFrame:
+def word_count_logits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logits of the word-count stand-in, where no model is deployed: they say nothing about a model's accuracy."""
+    return sentiment_logits(spark, data_dir, CallableBackend(partial(standin_scorer_factory, 512)))
+
+
+def word_count_inference_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inference run with the word-count stand-in in place of a model."""
+    return sentiment_inference_run(spark, data_dir, standin_backend())
+
+
+def sentiment_inference_run(spark: SparkSession, data_dir: str, backend, out_dir: str | None = None) -> DataFrame:
     """Normalize and label every post by distributed batch inference; write one prediction per post."""
     out_dir = out_dir or new_work_dir(spark, "sentiment-inference")
     posts = _spread(read_posts(spark, data_dir).select("row_id", "text"),
                     spark.sparkContext.defaultParallelism)
-    predicted = analyze_sentiment(posts, backend or standin_backend())
+    predicted = analyze_sentiment(posts, backend)
     predicted.select("row_id", *SENTIMENT_COLUMNS).write.parquet(f"{out_dir}/sentiment_predictions")
     return spark.read.parquet(f"{out_dir}/sentiment_predictions")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 import numpy as np
 import pytest
@@ -28,14 +29,18 @@ def _post(i, text, screen_name=None, followers=None, friends=None, statuses=None
     return (i, str(i), i, None, None, "en", text, user)
 
 
-# Five made-up demo posts: three human-looking, two spam-looking.
+# Five posts made up for the test: three like a person's, two like spam.
 SAMPLES = [
-    _post(1, "I love this product! Amazing quality!", "real_user1", 150, 200, 1000, False,
-          "Real person who loves tech", False),
-    _post(2, "BUY NOW!!! AMAZING CRYPTO OPPORTUNITY!!! 🚀🚀🚀", "cryptobot123", 5, 5000, 10000, True, "", False),
-    _post(3, "This weather is terrible today", "weather_person", 300, 250, 800, False, "Weather enthusiast", False),
-    _post(4, "PUMP PUMP PUMP!!! Buy $SCAMCOIN now!!!", "pump_bot_456", 2, 8000, 20000, True, "", False),
-    _post(5, "Having a great day with friends!", "happy_human", 400, 350, 1200, False, "Just living life", False),
+    _post(1, "The library on Mill Road opens late again", "quiet_reader_88", 120, 90, 640, False,
+          "Books, trains and long walks", False),
+    _post(2, "FREE COINS TODAY ONLY!!! CLAIM YOUR SHARE!!", "coin_rain_7731", 3, 4100, 7700, True,
+          "", False),
+    _post(3, "My awful bus was forty minutes late", "platform_nine", 75, 210, 450, False,
+          "Commuter", False),
+    _post(4, "DOUBLE YOUR MONEY NOW!! LINK IN PROFILE!!!", "fast_returns_x9", 6, 9300, 15000, True,
+          "", False),
+    _post(5, "Fresh soup, old friends, good evening!", "ladle_and_spoon", 510, 480, 2300, False,
+          "Cooking for six", False),
 ]
 
 
@@ -48,10 +53,13 @@ def test_sample_posts(samples):
     got = {r["row_id"]: r for r in bots.detect_bots(samples).transform(text_ops.normalize_posts).select(
         "row_id", "text", "processed_text", "features.*", "bot_confidence", "is_bot").collect()}
     expected = {
-        1: (37, 2, 0.0, False), 2: (44, 6, 0.8499999999999999, True), 3: (30, 0, 0.0, False),
-        4: (38, 6, 0.8499999999999999, True), 5: (32, 1, 0.0, False),
+        1: (41, 0, 0.0, False),
+        2: (43, 5, 0.8499999999999999, True),
+        3: (35, 0, 0.0, False),
+        4: (42, 5, 0.8499999999999999, True),
+        5: (38, 1, 0.0, False),
     }
-    uppers = {1: 2, 2: 30, 3: 1, 4: 21, 5: 1}
+    uppers = {1: 3, 2: 32, 3: 1, 4: 31, 5: 1}
     for i, (length, bangs, score, bot) in expected.items():
         r = got[i]
         assert r["text_length"] == length and r["exclamation_count"] == bangs
@@ -318,12 +326,13 @@ def _word_counter():
 def test_inference_truncates_and_ignores_batching(spark):
     long_text = " ".join(["word"] * 2000)
     df = spark.createDataFrame([(1, long_text), (2, "a b"), (3, None)], "row_id long, text string")
-    backend = CallableBackend(standin_scorer_factory)
+    backend = CallableBackend(partial(standin_scorer_factory, 512))
     for batch in (1, 2, 32):
         got = {r["row_id"]: r["logits"] for r in sentiment_logits(df, backend, batch_size=batch).collect()}
         assert got[1] == [0.0, 0.5, 0.0] and got[3] == [0.0, 0.5, 0.0]
     loved = spark.createDataFrame([(1, " ".join(["x"] * 600) + " love")], "row_id long, text string")
     assert sentiment_logits(loved, backend).first()["logits"] == [0.0, 0.5, 0.0]
+    assert sentiment_logits(loved, CallableBackend(standin_scorer_factory)).first()["logits"] == [0.0, 0.5, 1.0]
 
 
 def test_inference_on_empty_partitions(spark):

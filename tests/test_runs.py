@@ -51,7 +51,7 @@ def test_write_reports_round_trip(spark, sf_dir):
 
 
 def test_inference_path_matches_jvm_scorer_on_short_texts(spark, sf_dir):
-    udf_path = R.sentiment_inference_run(spark, sf_dir, _out()).filter(
+    udf_path = R.word_count_inference_run(spark, sf_dir).filter(
         F.size(F.split("processed_text", " ")) <= 512)
     jvm = P.analyze_sentiment(spark, sf_dir).join(udf_path.select("row_id"), "row_id", "left_semi")
     assert_same_rows(udf_path.select(*jvm.columns), jvm.collect())
