@@ -44,7 +44,8 @@ def fixed_partitioning(spark, partitions: int | None = None):
     would re-plan those shuffles with different partition counts and make the
     edge table move again on every iteration.
     """
-    keys = {"spark.sql.adaptive.enabled": "false"}
+    # A chain of broadcasts would wait for one another; merge joins run within the stages.
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     if partitions is not None:
         keys["spark.sql.shuffle.partitions"] = str(partitions)
     before = {k: spark.conf.get(k) for k in keys}
@@ -68,7 +69,7 @@ def mention_graph(posts: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-10,
+    tol: float = 2e-10,
     block: int = 10,
 ) -> DataFrame:
     """PageRank over weighted edges; dangling rank is spread evenly; ranks sum to 1.
@@ -78,11 +79,10 @@ def pagerank(
     Solved through the equivalent linear system x = (1 - d) / N + d * P^T x in
     which dangling nodes simply leak their mass: its solution, divided by its
     sum, is the PageRank vector.  No iteration then needs a global scalar, so
-    ``block`` iterations are chained into one plan and run as one job; the
-    vector is checkpointed after each block and the L1 change of its last
-    iteration is compared with ``tol``.  Each iteration shrinks the error by
-    ``damping`` at least, which bounds their number; should rounding keep the
-    change above ``tol`` beyond that, an error is raised.  Vertices without
+    ``block`` iterations are chained into one plan and run as one job.  Each
+    iteration shrinks the error by ``damping`` at least, so the change over a
+    block bounds what is left of it; the loop ends when that is below ``tol``
+    (L1), and raises an error should rounding prevent it.  Vertices without
     in-edges always hold (1 - d) / N and are left out of the iterated vector.
     """
     spark = edges.sparkSession
@@ -110,14 +110,15 @@ def pagerank(
             F.sum(F.abs(F.coalesce("x", F.lit(base)) - F.coalesce("old", F.lit(base))))).first()[0] or 0.0
 
     x = spark.createDataFrame([], "node string, x double")
-    enough = math.ceil(math.log(tol / 2) / math.log(damping)) + 2 * block if damping else block
+    shrinks = damping ** block
+    enough = math.ceil(math.log(tol / 4) / math.log(damping)) + 2 * block if damping else block
     with fixed_partitioning(spark, parts):
         for _ in range(0, enough, block):
-            for _ in range(block - 1):
+            before = x
+            for _ in range(block):
                 x = step(x)
-            before = materialize(x)
-            x = materialize(step(before))
-            if l1_change(x, before) < tol:
+            x = materialize(x)
+            if l1_change(x, before) * shrinks / (1 - shrinks) < tol:
                 break
         else:
             raise RuntimeError(f"PageRank did not settle to {tol} in {enough} iterations")
