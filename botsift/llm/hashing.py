@@ -45,6 +45,15 @@ class Words(NamedTuple):
     def text(self, word: int) -> str:
         return self.data[self.start[word]:self.end[word]].tobytes().decode("utf-8", "replace")
 
+    def joined(self, at: np.ndarray, mark: bytes) -> str:
+        """The words at ``at``, each followed by ``mark``."""
+        start, size = self.start[at], (self.end - self.start)[at]
+        before = np.cumsum(size) - size
+        letters = np.arange(size.sum())
+        out = np.tile(np.frombuffer(mark, np.uint8), len(at))
+        source = self.data[letters + np.repeat(start - before, size)]
+        return np.insert(out, np.repeat(np.arange(len(at)) * len(mark), size), source).tobytes().decode("utf-8", "replace")
+
 
 def text_slices(texts: pa.ChunkedArray | pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive runs of documents of at most ``max_bytes`` (or one longer document); NULL becomes empty."""

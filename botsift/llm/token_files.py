@@ -27,6 +27,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 SHARD_TOKENS = 4_000_000
 WORDS_AT_ONCE = 500
+SEPARATOR = "\n\x01\n"
 # Every so many ones, the position of one is stored.
 SAMPLE_ONES = 256
 SHARD = ("first_id long, n_docs long, n_tokens long, id_bytes int, doc_ids binary, token_ids binary, "
@@ -85,38 +86,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token between words keeps them apart, so that many words take one call.
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.separator_id, self.separator = min(special, default=(-1, ""))
+        # A control character on its own line keeps words apart, so that many words take one call.
+        kept_apart = self._batch([f"a{SEPARATOR}b", "a", "b"])
+        only = kept_apart[0][len(kept_apart[1]):len(kept_apart[0]) - len(kept_apart[2])]
+        self.separator_id = only[0] if len(only) == 1 and kept_apart[0] == kept_apart[1] + only + kept_apart[2] else -1
         self.roll = RollingHash()
         self.known: dict[int, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.end = np.zeros(1, np.int64)
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word."""
-        joined = self.separator.join(words)
-        if not self.separator or joined.count(self.separator) >= len(words):  # a word holds the separator itself
-            return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at ``at`` end to end, and the number of each."""
+        joined = words.joined(at, SEPARATOR.encode())
+        ids = np.array(self._batch([joined])[0] if self.separator_id >= 0 else [], np.uint32)
         cuts = np.flatnonzero(ids == self.separator_id)
-        return [ids[a:b].tolist() for a, b in zip(np.append(0, cuts + 1), np.append(cuts, len(ids)))]
+        if len(cuts) == len(at):
+            return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
+        own = self._batch([words.text(k) for k in at])  # some word gives the separator's id itself
+        return np.array([i for x in own for i in x], np.uint32), np.array([len(x) for x in own], np.int64)
 
     def _learn(self, words: Words, at: np.ndarray) -> None:
-        ids = [i for lo in range(0, len(at), WORDS_AT_ONCE)
-               for i in self._ids([words.text(k) for k in at[lo:lo + WORDS_AT_ONCE]])]
+        found = [self._ids(words, at[lo:lo + WORDS_AT_ONCE]) for lo in range(0, len(at), WORDS_AT_ONCE)]
         self.known.update(zip(words.hashes[at].tolist(), range(len(self.known), len(self.known) + len(at))))
-        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.array([i for own in ids for i in own], np.uint32)])
+        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum(np.concatenate([n for _, n in found]))])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of each."""
         words = self.roll.words(texts, part_stops=True)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.array([h not in self.known for h in distinct.tolist()], bool)
-        if new.any():
+        entry = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
+        new = np.flatnonzero(entry < 0)
+        if len(new):
+            entry[new] = np.arange(len(self.known), len(self.known) + len(new))
             self._learn(words, first[new])
-        entry = np.array([self.known[h] for h in distinct.tolist()], np.int64)[which]
+        entry = entry[which]
         size = self.end[entry + 1] - self.end[entry]
         stop = np.cumsum(size)
         taken = self.ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(self.end[entry] - stop + size, size)]
