@@ -4,14 +4,20 @@ Encoding works on the distinct words of the corpus, as relations: each word is
 exploded into its substrings of bounded length, an equi-join with the piece table
 keeps those that are pieces, and these edges, grouped by word, form a lattice.  A
 fold over its positions (Viterbi) finds the path of the highest total score.
-Characters that no piece covers are written as bytes.  Documents then look up their
-words, part by part, so no task needs the whole vocabulary.
+Characters that no piece covers are written as bytes.
+
+Documents travel in compressed slices.  A slice asks each bucket of the vocabulary
+for its words with one packed row, and gets one packed row of piece ids back, so no
+task needs the whole vocabulary and few bytes are shuffled beside the texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import exchange as ex
+from botsift.llm.hashing import text_slices
 
 MODEL = "piece_bpe_32k.model"
 # No piece has a space after another character, so words with their leading spaces are encoded on their own.
 WORD = re.compile(r" *[^ \n]+| +|\n")
 # How much worse than the worst piece a character written as bytes scores.
 BYTES_PENALTY = 10.0
+# Text of a slice; bounds the memory of a task.
+SLICE_BYTES = 16 << 20
 
 
 class Pieces:
@@ -49,18 +58,18 @@ class Pieces:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, ids) for distinct, non-empty words."""
+    """(bucket, word, ids) for distinct, non-empty words, given as (bucket, word) and dealt by bucket."""
     chars = F.char_length("word")
-    edges = (words.select("word", F.explode(F.sequence(F.lit(1), chars)).alias("start"))
-             .select("word", "start", F.explode(F.sequence(F.lit(1), F.least(
+    edges = (words.select("bucket", "word", F.explode(F.sequence(F.lit(1), chars)).alias("start"))
+             .select("bucket", "word", "start", F.explode(F.sequence(F.lit(1), F.least(
                  F.lit(pieces.longest), chars - F.col("start") + 1))).alias("length"))
              .withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-             .join(F.broadcast(pieces.table(words.sparkSession)), "piece"))
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct(
+             .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
+             # Single characters stay, so that a word without any piece keeps a row.
+             .filter("piece_id is not null or length = 1"))
+    lattice = edges.groupBy("bucket", "word").agg(F.collect_list(F.when(F.col("piece_id").isNotNull(), F.struct(
         (F.col("start") + F.col("length") - 1).alias("stop"), (F.col("start") - 1).alias("start"), "score",
-        "piece_id")).alias("edges"))
-    # Words without any piece come back with the outer join; both sides are dealt by word already.
-    lattice = words.join(lattice, "word", "left").withColumn("edges", F.coalesce("edges", F.array()))
+        "piece_id"))).alias("edges"))
     worst = min(pieces.scores.values()) - BYTES_PENALTY
 
     def best_edge(best: Column, stop: Column) -> Column:
@@ -94,7 +103,38 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
             lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int"))))
 
     return (lattice.withColumn("path", path).withColumn("steps", steps)
-            .select("word", F.flatten(F.transform("steps", as_ids)).alias("ids")))
+            .select("bucket", "word", F.flatten(F.transform("steps", as_ids)).alias("ids")))
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(body: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(body.as_buffer()).read_all()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack documents into slices, each named by a digest of what it holds."""
+    for batch in batches:
+        for lo, texts in text_slices(batch.column(1), SLICE_BYTES):
+            body = _packed(pa.Table.from_batches([batch.slice(lo, len(texts))]))
+            yield pa.RecordBatch.from_pydict({"slice": [hashlib.md5(body).hexdigest()], "body": [body]})
+
+
+def _words(text: str | None) -> list[str]:
+    return WORD.findall(" " + text) if text else []
+
+
+def _by_bucket(words: set[str], buckets: int) -> dict[int, list[str]]:
+    """The words each bucket is asked for, in the order of asking."""
+    found: dict[int, list[str]] = {}
+    for word in sorted(words):
+        found.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+    return found
 
 
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,36 +143,53 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     A space before the text is part of the encoding, as the vocabulary expects.  A NULL
     text gives NULL, an empty one no pieces.
     """
-    parts, _ = ex.counts(docs)
-    dealt = ex.deal(docs, id_col, text_col, parts)
+    _, buckets = ex.counts(docs)
+    slices = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
+                         ).mapInArrow(_slices, "slice string, body binary")
 
-    def words_of(text: str | None) -> list[str]:
-        return WORD.findall(" " + text) if text else []
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        texts = _unpacked(table["body"][0])["text"]
+        asked = _by_bucket({w for text in texts for w in _words(text.as_py())}, buckets)
+        return pa.table({"slice": pa.array([key[0].as_py()] * len(asked), pa.string()),
+                         "bucket": pa.array(list(asked), pa.int32()),
+                         "words": pa.array([_packed(pa.table({"word": w})) for w in asked.values()], pa.binary())})
 
     def distinct(key: tuple, table: pa.Table) -> pa.Table:
-        found: set[str] = set()
-        for text in table["text"]:
-            found.update(words_of(text.as_py()))
-        return pa.table({"part": pa.array([key[0].as_py()] * len(found), pa.int32()),
-                         "word": pa.array(list(found), pa.string())})
-
-    def look_up(table: pa.Table, known: pa.Table) -> pa.Table:
-        ids = known["ids"].combine_chunks()
-        ends = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))).astype(np.int64)
-        flat = ids.flatten().to_numpy()
-        entry = {w: i for i, w in enumerate(known["word"].to_pylist())}
+        words = pc.unique(pa.concat_tables(map(_unpacked, table["words"]))["word"])
+        return pa.table({"bucket": pa.array([key[0].as_py()] * len(words), pa.int32()), "word": words})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        words, ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
+        return asked.select(["slice", "bucket"]).append_column("ids", pa.array(
+            [_packed(pa.table({"ids": ids.take(pc.index_in(_unpacked(w)["word"], value_set=words).combine_chunks())}))
+             for w in asked["words"]], pa.binary()))
+
+    def look_up(table: pa.Table, replies: pa.Table) -> pa.Table:
+        docs = _unpacked(table["body"][0])
+        words = [_words(text.as_py()) for text in docs["text"]]
+        asked = _by_bucket({w for own in words for w in own}, buckets)
+        entry: dict[str, int] = {}
+        flat, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for bucket, body in zip(replies["bucket"].to_pylist(), replies["ids"]):
+            ids = _unpacked(body)["ids"].combine_chunks()
+            entry.update(zip(asked[bucket], range(len(entry), len(entry) + len(ids))))
+            flat.append(ids.flatten().to_numpy())
+            sizes.append(pc.list_value_length(ids).to_numpy().astype(np.int64))
+        every, ends = np.concatenate(flat), np.append(0, np.cumsum(np.concatenate(sizes)))
         out = []
-        for text in table["text"]:
-            at = np.array([entry[w] for w in words_of(text.as_py())], np.int64)
+        for text, own in zip(docs["text"], words):
+            at = np.array([entry[w] for w in own], np.int64)
             size = ends[at + 1] - ends[at]
             stop = np.cumsum(size)
-            out.append(None if text.as_py() is None else
-                       flat[np.arange(size.sum()) + np.repeat(ends[at] - stop + size, size)])
-        return pa.table({"id": table["id"], "piece_ids": pa.array(out, pa.list_(pa.int32()))})
-
-    used = dealt.groupBy("part").applyInArrow(distinct, "part int, word string")
-    known = used.join(encode_words(used.select("word").distinct(), pieces), "word")
-    return (dealt.groupBy("part").cogroup(known.groupBy("part"))
+            out.append(every[np.arange(size.sum()) + np.repeat(ends[at] - stop + size, size)] if text.is_valid else None)
+        found = pa.table({"id": docs["id"], "piece_ids": pa.array(out, pa.list_(pa.int32()))})
+        return pa.concat_tables([found] * len(table))  # equal slices have one name
+
+    asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
+    words = asked.groupBy("bucket").applyInArrow(distinct, "bucket int, word string").repartition("bucket")
+    replies = (asked.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket"))
+               .applyInArrow(answer, "slice string, bucket int, ids binary"))
+    return (slices.groupBy("slice").cogroup(replies.groupBy("slice"))
             .applyInArrow(look_up, "id long, piece_ids array<int>").withColumnRenamed("id", id_col))
 
 
