@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,30 +58,55 @@ class Pieces:
                                      "piece string, piece_id int, score double")
 
 
+def _group_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per word with all its edges, from rows in which the edges of a word stand together.
+
+    Grouping by hash would sort, and spill, a row for each edge; explode and broadcast join keep the order.
+    """
+    held = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks().to_batches()
+        if not rows:
+            continue
+        rows = rows[0]
+        word = rows["word"]
+        start = np.append(0, np.flatnonzero(pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)) + 1)
+        if batch is not None:  # the last word may go on in the next batch
+            held, rows, start = rows.slice(start[-1]), rows.slice(0, start[-1]), start[:-1]
+        if not len(rows):
+            continue
+        words = rows["word"].take(pa.array(start))
+        single = (rows["stop"].to_numpy() - rows["start"].to_numpy() == 1).astype(np.int64)
+        if (np.add.reduceat(single, start) != pc.utf8_length(words).to_numpy()).any():
+            raise ValueError("the edges of a word do not stand together")
+        names = ["stop", "start", "score", "piece_id"]
+        edges = pa.StructArray.from_arrays([rows[n] for n in names], names)
+        yield pa.RecordBatch.from_pydict({
+            "word": words, "edges": pa.ListArray.from_arrays(pa.array(np.append(start, len(rows)), pa.int32()), edges)})
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(bucket, word, ids) for distinct, non-empty words, given as (bucket, word) and dealt by bucket."""
+    """(word, ids) for distinct, non-empty words."""
     chars = F.char_length("word")
-    edges = (words.select("bucket", "word", F.explode(F.sequence(F.lit(1), chars)).alias("start"))
-             .select("bucket", "word", "start", F.explode(F.sequence(F.lit(1), F.least(
-                 F.lit(pieces.longest), chars - F.col("start") + 1))).alias("length"))
-             .withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-             .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
-             # Single characters stay, so that a word without any piece keeps a row.
-             .filter("piece_id is not null or length = 1"))
-    lattice = edges.groupBy("bucket", "word").agg(F.collect_list(F.when(F.col("piece_id").isNotNull(), F.struct(
-        (F.col("start") + F.col("length") - 1).alias("stop"), (F.col("start") - 1).alias("start"), "score",
-        "piece_id"))).alias("edges"))
     worst = min(pieces.scores.values()) - BYTES_PENALTY
+    edges = (words.select("word", F.explode(F.sequence(F.lit(1), chars)).alias("at"))
+             .select("word", "at", F.explode(F.sequence(F.lit(1), F.least(
+                 F.lit(pieces.longest), chars - F.col("at") + 1))).alias("length"))
+             .withColumn("piece", F.substring("word", F.col("at"), F.col("length")))
+             .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
+             # A single character that is no piece is an edge too: its bytes.
+             .filter("piece_id is not null or length = 1")
+             .select("word", (F.col("at") + F.col("length") - 1).alias("stop"), (F.col("at") - 1).alias("start"),
+                     F.coalesce("score", F.lit(worst)).alias("score"),
+                     F.coalesce("piece_id", F.lit(-1)).alias("piece_id")))
+    lattice = edges.mapInArrow(
+        _group_edges, "word string, edges array<struct<stop:int,start:int,score:double,piece_id:int>>")
 
     def best_edge(best: Column, stop: Column) -> Column:
-        """Highest total score at ``stop``: over the pieces that end there, or one character as bytes."""
-        ending = F.filter("edges", lambda e: e["stop"] == stop)
-        known = F.transform(ending, lambda e: F.struct(
+        """Highest total score at ``stop``, over the edges that end there."""
+        return F.array_max(F.transform(F.filter("edges", lambda e: e["stop"] == stop), lambda e: F.struct(
             (F.get(best, e["start"])["total"] + e["score"]).alias("total"), e["start"].alias("start"),
-            e["piece_id"].alias("piece_id")))
-        return F.array_max(F.concat(known, F.array(F.struct(
-            (F.get(best, stop - 1)["total"] + worst).alias("total"), (stop - 1).alias("start"),
-            F.lit(-1).alias("piece_id")))))
+            e["piece_id"].alias("piece_id"))))
 
     origin = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(-1).alias("piece_id")))
     path = F.aggregate(F.sequence(F.lit(1), chars), origin,
@@ -103,7 +129,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
             lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int"))))
 
     return (lattice.withColumn("path", path).withColumn("steps", steps)
-            .select("bucket", "word", F.flatten(F.transform("steps", as_ids)).alias("ids")))
+            .select("word", F.flatten(F.transform("steps", as_ids)).alias("ids")))
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -154,9 +180,8 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
                          "bucket": pa.array(list(asked), pa.int32()),
                          "words": pa.array([_packed(pa.table({"word": w})) for w in asked.values()], pa.binary())})
 
-    def distinct(key: tuple, table: pa.Table) -> pa.Table:
-        words = pc.unique(pa.concat_tables(map(_unpacked, table["words"]))["word"])
-        return pa.table({"bucket": pa.array([key[0].as_py()] * len(words), pa.int32()), "word": words})
+    def distinct(table: pa.Table) -> pa.Table:
+        return pa.table({"word": pc.unique(pa.concat_tables(map(_unpacked, table["words"]))["word"])})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         words, ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
@@ -186,8 +211,9 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
         return pa.concat_tables([found] * len(table))  # equal slices have one name
 
     asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
-    words = asked.groupBy("bucket").applyInArrow(distinct, "bucket int, word string").repartition("bucket")
-    replies = (asked.groupBy("bucket").cogroup(encode_words(words, pieces).groupBy("bucket"))
+    known = encode_words(asked.groupBy("bucket").applyInArrow(distinct, "word string"), pieces)
+    known = known.select((F.crc32(F.col("word").cast("binary")) % buckets).cast("int").alias("bucket"), "word", "ids")
+    replies = (asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
                .applyInArrow(answer, "slice string, bucket int, ids binary"))
     return (slices.groupBy("slice").cogroup(replies.groupBy("slice"))
             .applyInArrow(look_up, "id long, piece_ids array<int>").withColumnRenamed("id", id_col))
