@@ -65,10 +65,10 @@ def _group_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held = None
     for batch in chain(batches, [None]):
-        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks().to_batches()
-        if not rows:
+        given = [b for b in (held, batch) if b is not None and len(b)]
+        if not given:
             continue
-        rows = rows[0]
+        rows = pa.Table.from_batches(given).combine_chunks().to_batches()[0]
         word = rows["word"]
         start = np.append(0, np.flatnonzero(pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)) + 1)
         if batch is not None:  # the last word may go on in the next batch
