@@ -201,13 +201,14 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
             flat.append(ids.flatten().to_numpy())
             sizes.append(pc.list_value_length(ids).to_numpy().astype(np.int64))
         every, ends = np.concatenate(flat), np.append(0, np.cumsum(np.concatenate(sizes)))
-        out = []
-        for text, own in zip(docs["text"], words):
-            at = np.array([entry[w] for w in own], np.int64)
-            size = ends[at + 1] - ends[at]
-            stop = np.cumsum(size)
-            out.append(every[np.arange(size.sum()) + np.repeat(ends[at] - stop + size, size)] if text.is_valid else None)
-        found = pa.table({"id": docs["id"], "piece_ids": pa.array(out, pa.list_(pa.int32()))})
+        at = np.array([entry[w] for own in words for w in own], np.int64)
+        size = ends[at + 1] - ends[at]
+        before = np.append(0, np.cumsum(size))
+        taken = every[np.arange(before[-1]) + np.repeat(ends[at] - before[:-1], size)]
+        first = before[np.cumsum([0, *map(len, words)])]
+        piece_ids = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(taken, pa.int32()),
+                                             mask=docs["text"].combine_chunks().is_null())
+        found = pa.table({"id": docs["id"], "piece_ids": piece_ids})
         return pa.concat_tables([found] * len(table))  # equal slices have one name
 
     asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
@@ -225,9 +226,10 @@ def decode(piece_ids: Column, pieces: Pieces) -> Column:
     table = [raw.get(i, b"") for i in range(pieces.size)]
 
     def join(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x.as_py() is None else
-                         b"".join(map(table.__getitem__, x.as_py())).decode("utf-8", "replace")[1:]
-                         for x in lists], pa.string())
+        found = list(map(table.__getitem__, lists.flatten().to_numpy(zero_copy_only=False).tolist()))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([b"".join(found[a:b]).decode("utf-8", "replace")[1:] if known else None
+                         for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(join, "string", F.ArrowUDFType.SCALAR)(piece_ids)
 
