@@ -226,10 +226,10 @@ def decode(piece_ids: Column, pieces: Pieces) -> Column:
     table = [raw.get(i, b"") for i in range(pieces.size)]
 
     def join(lists: pa.Array) -> pa.Array:
-        found = list(map(table.__getitem__, lists.flatten().to_numpy(zero_copy_only=False).tolist()))
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array([b"".join(found[a:b]).decode("utf-8", "replace")[1:] if known else None
-                         for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
+        return pa.array([b"".join(map(table.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")[1:]
+                         if known else None for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(join, "string", F.ArrowUDFType.SCALAR)(piece_ids)
 
