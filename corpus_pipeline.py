@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from botsift.llm import decontamination, jaccard_join, language_id, secrets, sentencepieces
 from botsift.session import new_work_dir
 
+# Documents are near duplicates when they share this part of their runs of so many words.
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, or no letters in it."""
@@ -24,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by nearly equal n-gram sets, keep the one with the smallest id."""
-    groups = jaccard_join.similar_groups(docs)
+    groups = jaccard_join.similar_groups(docs, words=NEAR_WORDS, percent=NEAR_PERCENT)
     return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 

@@ -49,21 +49,22 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert not got
 
 
-def test_similar_groups_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_similar_groups_equal_brute_force(docs, texts, words, percent):
     sets, root = {}, {i: i for i, _ in texts}
     for i, text in texts:
         w = WORDS.findall((text or "").lower())
-        sets[i] = {tuple(w[k:k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} - {()}
+        sets[i] = {tuple(w[k:k + words]) for k in range(len(w) - words + 1)} if len(w) >= words else {tuple(w)} - {()}
 
     def find(i):
         return i if root[i] == i else find(root[i])
 
     for a, b in combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= 90 * (len(sets[a]) + len(sets[b]) - common):
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((find(a), find(b)))
             root[high] = low
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, words, percent).collect()}
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
