@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import decontamination, jaccard_join, language_id, secrets, sentencepieces
-from botsift.session import new_work_dir
+from botsift.session import materialize, new_work_dir
 
 # Documents are near duplicates when they share this part of their runs of so many words.
 NEAR_WORDS = 5
@@ -26,10 +27,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.filter(found["lang"] != language_id.UNKNOWN)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``: a number for each stored row, the same each time the table is read.
+
+    It is made of the row's file and its place there.  A table that does not come
+    straight from files is stored first.
+    """
+    try:
+        places = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return numbered(materialize(docs))
+    paths = sorted(r.file for r in places.select("file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "number long, file string")
+    return places.join(F.broadcast(files), "file").withColumn(
+        "row", F.shiftleft("number", 40) + F.col("place")).drop("file", "number", "place")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by nearly equal n-gram sets, keep the one with the smallest id."""
-    groups = jaccard_join.similar_groups(docs, words=NEAR_WORDS, percent=NEAR_PERCENT)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of rows linked by nearly equal n-gram sets, keep the one with the smallest id.
+
+    Rows are told apart by their place in the table: ids may be NULL or repeated.  A row
+    with an id goes before one without.
+    """
+    rows = numbered(docs)
+    groups = jaccard_join.similar_groups(rows, words=NEAR_WORDS, percent=NEAR_PERCENT, id_col="row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").drop("row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,3 +19,15 @@ def test_a_copy_with_a_longer_added_passage_goes(spark, tmp_path):
             (3, " ".join(base[:52] + words(900, 52)), "en")]
     kept = keep_one_of_each_group(spark, stored(spark, tmp_path, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark, tmp_path):
+    a, b, c, d = (" ".join(words(k, 30)) for k in (0, 100, 200, 300))
+    rows = [(None, a, "en"), (None, b, "en"), (None, b, "en"), (1, c, "en"), (1, c, "en"), (1, d, "en"), (None, d, "de"),
+            (2, None, "en"), (None, None, "en")]
+    expected = sorted([(None, a), (None, b), (1, c), (1, d), (2, None), (None, None)], key=str)
+    docs = stored(spark, tmp_path, rows)
+    for table in (docs, spark.createDataFrame(rows, docs.schema)):
+        kept = keep_one_of_each_group(spark, table, "")
+        assert kept.columns == docs.columns
+        assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == expected
