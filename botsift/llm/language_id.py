@@ -204,7 +204,10 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
 
 
 def language(text: Column, network: Network) -> Column:
-    """Struct of the likeliest language and its probability; ``und`` and 0 for a NULL text or one without letters."""
+    """Struct of the likeliest language and its probability; ``und`` and 0 for a NULL text or one without letters.
+
+    A network that learned no language gives NULL and 0 for texts with letters.
+    """
 
     def predict(batches):
         for batch in batches:
@@ -212,9 +215,10 @@ def language(text: Column, network: Network) -> Column:
             for _, texts in text_slices(batch, 1 << 22):
                 found = network.text_probabilities(texts)
                 for t, p in zip(texts, found):
-                    known = LETTER.search(t.as_py()) is not None and len(p) > 0
-                    names.append(network.languages[int(p.argmax())] if known else UNKNOWN)
-                    scores.append(float(p.max()) if known else 0.0)
+                    letters = LETTER.search(t.as_py()) is not None
+                    likeliest = network.languages[int(p.argmax())] if len(p) else None
+                    names.append(likeliest if letters else UNKNOWN)
+                    scores.append(float(p.max()) if letters and len(p) else 0.0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 

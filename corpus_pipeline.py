@@ -22,9 +22,12 @@ NEAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letters in it."""
+    """Drop documents whose language cannot be told: no text, or no letters in it.
+
+    Without any labels to learn from, languages have no names, but texts with letters stay.
+    """
     found = language_id.language(F.col("text"), language_id.fit(docs))
-    return docs.filter(found["lang"] != language_id.UNKNOWN)
+    return docs.filter(~found["lang"].eqNullSafe(language_id.UNKNOWN))
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages that prepare documents for training, on small made-up tables."""
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 
 
 def stored(spark, tmp_path, rows, schema="doc_id long, text string, lang string"):
@@ -31,3 +31,9 @@ def test_rows_without_an_id_stay_and_repeated_rows_go(spark, tmp_path):
         kept = keep_one_of_each_group(spark, table, "")
         assert kept.columns == docs.columns
         assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == expected
+
+
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "", None), (5, "é", None)]
+    kept = keep_known_languages(spark, stored(spark, tmp_path, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
