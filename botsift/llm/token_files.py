@@ -201,6 +201,27 @@ def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_document(spark: SparkSession, out_dir: str, doc_id: int | None) -> DataFrame:
+    """Token ids of one document, by looking up its two offsets; a row for each time the id was written."""
+    wanted = -(1 << 63) if doc_id is None else doc_id
+    shards = spark.read.parquet(out_dir)
+    # Ids ascend over the shards, so of those that start below the id only the last can hold it.
+    last = shards.filter(F.col("first_id") < wanted).agg(F.max("first_id")).first()[0]
+    near = shards.filter(F.col("first_id").isin([wanted] if last is None else [wanted, last]))
+
+    def look_up(batches):
+        for batch in batches:
+            for s in batch.to_pylist():
+                code = EliasFano(s["n_docs"], s["low_bits"], s["low"], s["high"], s["ones"])
+                ids = np.frombuffer(s["token_ids"], f"<u{s['id_bytes']}")
+                docs = np.frombuffer(s["doc_ids"], "<i8")
+                lo, hi = np.searchsorted(docs, wanted), np.searchsorted(docs, wanted, "right")
+                found = [ids[code.select(i - 1) if i else 0:code.select(i)].astype(np.int64) for i in range(lo, hi)]
+                yield pa.RecordBatch.from_pydict({"token_ids": pa.array(found, pa.list_(pa.int64()))})
+
+    return near.mapInArrow(look_up, "token_ids array<long>")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and return what they hold of every document."""
     out = f"{new_work_dir(spark, 'tokens')}/shards"
