@@ -3,11 +3,13 @@
 A passage that stands in a text with at most k edits, cut into k + 1 pieces, has
 at least one piece there unchanged.  One Aho-Corasick automaton finds all pieces
 of all items in a single pass over each text; around each hit Myers' bit-parallel
-algorithm computes the edit distance of the whole item.
+algorithm computes the edit distance of the whole item.  Short items have to stand
+in a text unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDIT_SHARE = 0.05
-# Shorter items are common phrases; finding one says nothing about a leak.
+# Shorter items allow no edits: a changed one is often just another phrase.
 LEAST_CHARS = 40
+# Thai to Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Items searched for in one pass; larger sets take several passes.
 BLOCK_CHARS = 8_000_000
 LEAKS = "array<struct<item_id:bigint,distance:int,start:int,stop:int>>"
@@ -58,13 +62,19 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at ``at`` belong to one word."""
+    pair = text[max(0, at - 1):at + 1]
+    return 0 < at < len(text) and pair[0].isalnum() and pair[1].isalnum() and not UNSPACED.search(pair)
+
+
 class Matcher:
     """Searches texts for a set of items."""
 
     def __init__(self, items: list[tuple[int, str]], share: float) -> None:
         import ahocorasick
 
-        self.items = [(i, text, int(len(text) * share)) for i, text in items]
+        self.items = [(i, text, int(len(text) * share) if len(text) >= LEAST_CHARS else 0) for i, text in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             for offset, piece in pieces(text, edits):
@@ -80,10 +90,14 @@ class Matcher:
         for end, (length, places) in self.automaton.iter(text):
             for n, offset in places:
                 begin = end + 1 - length - offset
+                item, pattern, edits = self.items[n]
+                if len(pattern) < LEAST_CHARS:
+                    if n not in best and not inside_word(text, begin) and not inside_word(text, end + 1):
+                        best[n] = {"item_id": item, "distance": 0, "start": begin, "stop": end + 1}
+                    continue
                 if (n, begin) in tried:
                     continue
                 tried.add((n, begin))
-                item, pattern, edits = self.items[n]
                 lo = max(0, begin - edits)
                 distance, stop = best_match(pattern, text[lo:begin + len(pattern) + edits])
                 if distance <= edits and (n not in best or distance < best[n]["distance"]):
@@ -110,9 +124,9 @@ def leaks(items: DataFrame, text: Column, share: float = EDIT_SHARE) -> Column:
 
     ``items`` has ``item_id`` and ``text``.  They go to every task in blocks of at most
     ``BLOCK_CHARS`` characters, one search for each block.  Items of fewer than
-    ``LEAST_CHARS`` characters, NULL ones included, are not searched for.  Equal items are
-    each reported.  A NULL or empty text gives an empty array.  Texts are compared in lower
-    case with white space collapsed, and offsets refer to that form.
+    ``LEAST_CHARS`` characters are found only unchanged and as whole words, NULL and blank
+    ones nowhere.  Equal items are each reported.  A NULL or empty text gives an empty array.
+    Texts are compared in lower case with white space collapsed, and offsets refer to that form.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -120,7 +134,7 @@ def leaks(items: DataFrame, text: Column, share: float = EDIT_SHARE) -> Column:
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        kept = sorted({(r.item_id, normalized(r.text)) for r in rows if len(normalized(r.text)) >= LEAST_CHARS},
+        kept = sorted({(r.item_id, normalized(r.text)) for r in rows if normalized(r.text)},
                       key=lambda r: (r[0] is None, r))
         found.append(_searcher(items.sparkSession.sparkContext.broadcast(kept), share)(text))
     return F.concat(*found)

@@ -104,7 +104,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_left_alone(spark):
     assert len("of the") < LEAST_CHARS
     found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", leaks(items, F.col("text")).alias("l"))
     assert {r.doc_id: [(x.item_id, x.distance) for x in r.l] for r in found.collect()} == {
-        1: [(7, 0)], 2: [(7, 2)], 3: [], 4: [], 5: []}
+        1: [(7, 0), (9, 0)], 2: [(7, 2), (9, 0)], 3: [(9, 0)], 4: [], 5: []}
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    items = spark.createDataFrame([(1, "Who  wrote it?"), (2, "art"), (3, "你好"), (4, " ")], "item_id long, text string")
+    rows = [(1, "q: who wrote\nit? a: nobody"), (2, "who wrote it"), (3, "a party, then art."), (4, "parts"), (5, "说你好吗")]
+    found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", leaks(items, F.col("text")).alias("l"))
+    assert {r.doc_id: [(x.item_id, x.distance, x.start, x.stop) for x in r.l] for r in found.collect()} == {
+        1: [(1, 0, 3, 16)], 2: [], 3: [(2, 0, 14, 17)], 4: [], 5: [(3, 0, 1, 3)]}
 
 
 def test_neighbours_equal_brute_force_with_ties(spark):
