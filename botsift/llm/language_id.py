@@ -9,6 +9,7 @@ backpropagation through time, on a bounded sample of labelled texts.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm.hashing import text_slices
-from botsift.llm.sampling import bounded_sample, held_out
+from botsift.llm.sampling import held_out, sample_of_each
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -28,6 +29,7 @@ STATE = 8
 # Stretches computed side by side.
 LANES = 1024
 SAMPLE_DOCS = 4_000
+LEAST_OF_EACH = 100
 STEPS = 160
 BATCH = 128
 RATE = 0.03
@@ -170,12 +172,13 @@ def cut(raw: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(raw)), counts)
 
 
-def train(texts: list[str], languages: list[str], steps: int = STEPS) -> Network:
+def train(texts: list[str | bytes], languages: list[str], steps: int = STEPS) -> Network:
     """Learn to give every position the language of its text; each text weighs the same."""
     names = sorted(set(languages))
     rng = np.random.default_rng(7)
     network = Network(names, Reader.fresh(len(names), rng), Reader.fresh(len(names), rng))
-    parts = [(cut([np.frombuffer(t.encode(), np.uint8)])[0], names.index(k)) for t, k in zip(texts, languages) if t]
+    parts = [(cut([np.frombuffer(t.encode() if isinstance(t, str) else t, np.uint8)])[0], names.index(k))
+             for t, k in zip(texts, languages) if t]
     weights = [w for r in network[1:] for w in (r.wx, r.wh, r.out)]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1 if parts and len(names) > 1 else 1):
@@ -193,13 +196,34 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS) -> Network
     return network
 
 
+def drawn_stretches(text: Column, count: int) -> Column:
+    """``count`` stretches from anywhere in each text, end to end; all of them, if a text has fewer."""
+
+    def draw(batches):
+        for texts in batches:
+            found = []
+            for t in texts:
+                raw = np.frombuffer(t.as_buffer(), np.uint8)
+                stretches, _ = cut([raw])
+                rng = np.random.default_rng(zlib.crc32(raw))
+                few = len(stretches) <= count
+                found.append((stretches if few else rng.choice(stretches, count, replace=False)).tobytes())
+            yield pa.array(found, pa.binary())
+
+    return F.arrow_udf(draw, "binary", F.ArrowUDFType.SCALAR_ITER)(text)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         size: int = SAMPLE_DOCS) -> Network:
-    """Train on about ``size`` rows at most with a language and a text; others are left out."""
-    rows = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    # A stretch from the middle stands for a training text; whole texts would only slow the sample's transfer.
-    middle = F.substring(F.col(text_col), F.greatest(F.lit(1), (F.length(text_col) / 2).cast("int") - 500), F.lit(1000))
-    got = sorted(map(tuple, bounded_sample(rows, id_col, size).select(middle, lang_col).collect()))
+    """Train on about ``size`` rows with a language and a text, rare languages included; others are left out.
+
+    Training reads random stretches, so each task draws them from its whole texts and passes on only those.
+    """
+    rows = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(id_col, text_col, lang_col)
+    sample = sample_of_each(rows, lang_col, [id_col, text_col], size, LEAST_OF_EACH)
+    # Twice as many as training reads of a text on average; a few more even out chance.
+    count = 2 * STEPS * BATCH // max(1, min(size, rows.count())) + 16
+    got = sorted(map(tuple, sample.select(drawn_stretches(F.col(text_col), count), lang_col).distinct().collect()))
     return train([t for t, _ in got], [k for _, k in got])
 
 

@@ -17,3 +17,18 @@ def bounded_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     if total <= size:
         return rows
     return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(size / total * (1 << 30)))
+
+
+def sample_of_each(rows: DataFrame, group_col: str, by: list[str], size: int, least: int) -> DataFrame:
+    """About ``size`` rows, and about ``least`` of each group at least (all, if it has fewer).
+
+    Rows are picked by a hash of the columns ``by``, the same ones on every run; the row
+    of a group with the smallest hash is always among them.
+    """
+    hashed = rows.withColumn("pick", F.pmod(F.xxhash64(F.lit("sample"), *by), F.lit(1 << 30)))
+    groups = hashed.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.min("pick").alias("first")).collect()
+    total = sum(g.n for g in groups)
+    limits = [(g[0], max(g["first"], int(min(1, max(size / total, least / g.n)) * (1 << 30)))) for g in groups]
+    kind = rows.schema[group_col].dataType.simpleString()
+    limits = rows.sparkSession.createDataFrame(limits, f"`{group_col}` {kind}, upto long")
+    return hashed.join(F.broadcast(limits), group_col).filter("pick <= upto").drop("pick", "upto")
