@@ -41,22 +41,22 @@ class Allocation(NamedTuple):
 
     segments: int
     deletions: int   # the first so many segments are indexed with their one-deletion neighbourhood
-    may_skip: bool   # a document may leave out its first empty segment
+    may_skip: bool   # a document may leave out empty segments (see ``segment_keys``)
 
 
-def allocate(differences: int) -> Allocation:
+def allocate(differences: int, empty: int = 0) -> Allocation:
     """Cheapest way to catch every pair of sets with at most ``differences`` differences.
 
     A small set has few elements for each segment, so it takes half as many segments
     and lists one-deletion neighbourhoods.  A large set would pay one key for each
     element that way; it takes plain segments instead.  An empty segment would match
-    every document that is empty there, so a document skips its first one, and two
-    more segments make up for what both documents of a pair may skip.
+    every document that is empty there; two more segments, and ``empty`` for as many as
+    are likely to be empty, let documents do without them.
     """
     if differences < MANY_DIFFERENCES:
         segments = differences // 2 + 1
         return Allocation(segments, differences + 1 - segments, False)
-    return Allocation(differences + 3, 0, True)
+    return Allocation(differences + 3 + empty, 0, True)
 
 
 class Bands:
@@ -77,19 +77,29 @@ class Bands:
         total = small + small * 100 // self.percent
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def empty(self, band: int) -> int:
+        """Three times the plain segments that hold nothing of the band's smallest set, on average."""
+        segments = self.differences(band) + 3
+        return int(3 * segments * np.exp(-self.starts[band] / segments))
+
 
 def segment_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Keys of one set: those of its own band, and those under which smaller partners look for it."""
+    """Keys of one set: those of its own band, and those under which smaller partners look for it.
+
+    If more segments hold something than a linked pair has differences, one of these is
+    the same in the partner, who lists it too; the empty ones are then left out.
+    """
     scattered, own, keys = mix(shingles ^ np.uint64(0x5E6)), bands.of(len(shingles)), []
     for band in range(max(0, own - 1), own + 1):
-        plan = allocate(bands.differences(band))
+        differences = bands.differences(band)
+        plan = allocate(differences, bands.empty(band))
         segment = (scattered % np.uint64(plan.segments)).astype(np.int64)
         held = np.bincount(segment, minlength=plan.segments)
         sums = np.zeros(plan.segments, np.uint64)
         np.add.at(sums, segment, scattered)
         used = np.arange(plan.segments)
-        if plan.may_skip and (held == 0).any():
-            used = np.delete(used, np.argmin(held))
+        if plan.may_skip and np.count_nonzero(held) > differences:
+            used = np.flatnonzero(held)
         salt = np.uint64(band << 32)
         keys.append(mix(sums[used] ^ mix(salt + used.astype(np.uint64))))
         near = segment < plan.deletions

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from botsift.llm.decontamination import LEAST_CHARS, best_match, leaks
-from botsift.llm.jaccard_join import Bands, allocate, similar_groups
+from botsift.llm.jaccard_join import Bands, allocate, segment_keys, similar_groups
 from botsift.llm.substring_dedup import remove_repeats
 from botsift.llm.vector_search import top_neighbours
 from pyspark.sql import functions as F
@@ -78,6 +78,18 @@ def test_every_band_spends_enough_to_catch_all_linked_pairs():
         assert bands.of(largest * 100 // 90) <= band + 1
 
 
+def test_unrelated_sets_share_no_keys_and_linked_ones_do():
+    rng = np.random.default_rng(4)
+    bands, draw = Bands(80, 1000), lambda n: rng.integers(1 << 63, size=n, dtype=np.uint64)
+    sets = [draw(n) for n in rng.integers(150, 500, 300)]
+    keys = np.concatenate([segment_keys(s, bands) for s in sets])
+    assert len(keys) - len(np.unique(keys)) < 0.001 * len(keys)
+    for s in sets:
+        cut = len(s) // 9  # eight of nine parts in common, of ten in all: 80 %
+        other = np.concatenate([s[cut:], draw(cut)])
+        assert len(np.intersect1d(segment_keys(s, bands), segment_keys(other, bands)))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert remove_repeats(none).count() == 0
