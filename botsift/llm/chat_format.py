@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from botsift.session import cut_lineage
+from botsift.session import materialize
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 # Control strings of common chat templates; inside a message they must stay ordinary text.
@@ -38,11 +38,19 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[0][1:], text)
 
 
+def _one_line(role: str) -> str:
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def _role(line: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], line))
+
+
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """Text of a conversation, and the spans of the assistant's messages, which a model is trained on."""
     out, spans, at = [], [], 0
     for role, text in turns:
-        head = f"{OPEN}{escape(role).replace('\n', ' ')}\n"
+        head = f"{OPEN}{_one_line(role)}\n"
         body = escape(text)
         if role == ASSISTANT:
             spans.append((at + len(head), at + len(head) + len(body)))
@@ -54,7 +62,7 @@ def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int
 def read_turns(text: str, spans: list[tuple[int, int]]) -> list[tuple[str, str, bool]]:
     """The turns of a formatted conversation, and whether the spans cover each."""
     inside = set(spans)
-    return [(unescape(m[1]), unescape(m[2]), m.span(2) in inside) for m in _TURN.finditer(text)]
+    return [(_role(m[1]), unescape(m[2]), m.span(2) in inside) for m in _TURN.finditer(text)]
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -69,13 +77,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     nodes = messages.select(F.struct("conv_id", "node").alias("at"), F.struct("conv_id", "parent").alias("up"),
                             F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).alias("depth"))
     known = nodes.select(F.col("at").alias("up"), F.lit(True).alias("known"))
-    jumps = [cut_lineage(nodes.join(known, "up", "left").withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"))]
+    jumps = [materialize(nodes.join(known, "up", "left").withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"))]
     count = jumps[0].count()
     while 1 << len(jumps) <= 2 * count and not jumps[-1].filter("up is not null").isEmpty():
         last = jumps[-1]
         above = last.select(F.col("at").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
                             F.col("depth").alias("further"))
-        jumps.append(cut_lineage(last.join(above, "up", "left").select(
+        jumps.append(materialize(last.join(above, "up", "left").select(
             "at", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))))
     parents = jumps[0].filter("up is not null").select(F.col("up").alias("at")).distinct()
@@ -85,6 +93,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             .select(F.col("at").alias("leaf"), "at", (F.col("depth") - 1).alias("position")))
     for level in range(len(jumps) - 2, -1, -1):
         reach = jumps[level].filter("up is not null").select("at", "up")
+        path = materialize(path)  # used twice below: unstored, the plan would double at every level
         path = path.union(path.join(reach, "at").select("leaf", F.col("up").alias("at"), F.col("position") - (1 << level)))
     texts = messages.select(F.struct("conv_id", "node").alias("at"), "role", "text")
     return path.join(texts, "at").select("leaf.conv_id", F.col("leaf.node").alias("leaf"), "position", "role", "text")
@@ -120,7 +129,8 @@ def turns_of(chat: Column) -> Column:
 def conversation_digests(rows: DataFrame) -> DataFrame:
     """Format stored conversations (conv_id, turn, role, text), read them back, and digest what was read.
 
-    Every row replies to the one before it in its conversation, by turn, then role and text.
+    Every row replies to the one before it in its conversation, by turn, then role and text;
+    repeated rows are turns of their own.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     messages = rows.withColumn("node", F.row_number().over(order)).select(
