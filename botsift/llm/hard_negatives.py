@@ -172,14 +172,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     """For each anchor and each of its best matches of the same label, the best rows of other labels in range.
 
     ``vectors`` has ``id``, ``label`` and ``vector`` (array of integers whose products fit
-    into 64 bits).  A row with a NULL in any of them, or an empty vector, takes no part; of
+    into 64 bits).  A row with a NULL in any of them, a component included, or an empty vector takes no part; of
     several rows with one id, the one with the smallest label and vector does.  Vectors of
     different lengths do not meet.  Scores are inner products; a negative lies between
     ``low`` and ``high`` percent of the positive's score.  Higher scores come first, ties by
     the smaller id.  Returns anchor_id, positive_id, rank (from 1), negative_id,
     positive_score and negative_score.
     """
-    whole = materialize(vb.one_row_per_id(vectors.filter(F.size("vector") > 0), ["label", "vector"]))
+    whole = materialize(vb.one_row_per_id(vectors, ["label", "vector"]))
     blocks, _ = vb.pack(whole, vb.BLOCK_ROWS, ["label"])
     coded, anchors = _coded(blocks), whole.filter(is_anchor)
     asked, count = vb.pack(anchors, vb.QUERY_ROWS, ["label"])

@@ -26,8 +26,8 @@ def on_grid(vector: Column, scale: int) -> Column:
 
 
 def one_row_per_id(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with an id and without NULLs in ``columns``; of several with one id, the one with the smallest values."""
-    whole = rows.select("id", *columns).dropna()
+    """Rows without NULLs in id and ``columns``, vectors included; of several with one id, the one with the smallest values."""
+    whole = rows.select("id", *columns).dropna().filter("size(vector) > 0 and not exists(vector, x -> x is null)")
     return whole.groupBy("id").agg(F.min(F.struct(*columns)).alias("row")).select("id", "row.*")
 
 

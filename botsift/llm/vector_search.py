@@ -1,108 +1,125 @@
 """Exact nearest neighbours by inner product, with a vector-approximation file.
 
-Every vector is also kept as one small cell number per dimension.  A query first
-scans the cells: they bound each candidate's score from both sides.  Candidates
-whose upper bound lies below the k-th best lower bound cannot be in the result;
-the others' exact vectors are read in the order of their upper bounds until the
-k-th exact score is at least the next bound.
+The file holds one byte for each component: the cell of a grid that the component lies
+in.  A scan of the cells bounds every candidate's score from both sides.  Candidates
+whose upper bound lies below the k-th best lower bound cannot be in the result.  Of
+the few others, exact vectors are read in the order of their upper bounds: the first k,
+and then those that could still beat the k-th exact score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from botsift.llm import vector_blocks as vb
+from botsift.session import materialize
+
 SCALE = 1024
 NEIGHBOURS = 10
-CELLS = 16
-# Vectors in one block of candidates, and queries that are compared with it at once.
-BLOCK_ROWS = 8192
-QUERY_ROWS = 1024
-BLOCK = "block int, ids binary, vectors binary, width int"
-
-
-def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Pack (id, vector) rows, grouped evenly by a hash of the id, into blocks of about ``rows``."""
-    count = vectors.count() // rows + 1
-
-    def pack(table: pa.Table) -> pa.Table:
-        found = [np.array(v, np.int64) for v in table["vector"].to_pylist()]
-        packed = []
-        for width in sorted({len(v) for v in found}):
-            at = [i for i, v in enumerate(found) if len(v) == width]
-            packed.append({"block": table["block"][0].as_py(), "width": width,
-                           "ids": table["id"].to_numpy()[at].tobytes(),
-                           "vectors": np.concatenate([found[i] for i in at]).tobytes()})
-        return pa.Table.from_pylist(packed, pa.schema([
-            ("block", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int32())]))
-
-    return (vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-            .groupBy("block").applyInArrow(pack, BLOCK))
-
-
-def bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest inner product of each query with any vector between ``low`` and ``high``."""
-    up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
-    return up @ low.T + down @ high.T, up @ high.T + down @ low.T
-
-
-def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """The k best candidates of one block for each query: (query, candidate id, score), ties to the smaller id."""
-    edges = np.linspace(vectors.min(axis=0), vectors.max(axis=0), CELLS + 1)
-    cells = np.stack([np.clip(np.searchsorted(e, v, side="right") - 1, 0, CELLS - 1)
-                      for e, v in zip(edges.T, vectors.T)], axis=1).astype(np.uint8)
-    dimension = np.arange(vectors.shape[1])
-    least, most = bounds(queries, np.floor(edges[cells, dimension]), np.ceil(edges[cells + 1, dimension]))
-    for q, own in enumerate(query_ids):
-        other = ids != own
-        certain = np.sort(least[q][other])[-k:]
-        open_ = np.flatnonzero(other & (most[q] >= (certain[0] if len(certain) == k else -np.inf)))
-        open_ = open_[np.argsort(-most[q][open_], kind="stable")]
-        at, scores = 0, np.zeros(0, np.int64)
-        while at < len(open_) and (at < k or np.partition(scores, -k)[-k] <= most[q][open_[at]]):
-            scores = np.concatenate([scores, vectors[open_[at:at + 4 * k]] @ queries[q]])
-            at += 4 * k
-        read = open_[:at]
-        for i in np.lexsort((ids[read], -scores))[:k]:
-            yield own, ids[read[i]], scores[i]
+CELLS = 256
+# Queries whose bounds are worked out at once; bounds the working arrays of a task.
+QUERIES_AT_ONCE = 256
+FILE = "block int, width int, id binary, cells binary, low binary, step binary"
+BOUNDS = "query_id long, id long, least double, most double"
 
 
-def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` rows of greatest inner product for each query row, itself excepted.
+def to_cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cell of each component, and for each dimension where cell 0 starts and how many whole numbers a cell holds."""
+    low = vectors.min(axis=0)
+    step = (vectors.max(axis=0) - low) // CELLS + 1
+    return ((vectors - low) // step).astype(np.uint8), low, step
+
+
+def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest inner product of each query with any vector in the cells."""
+    asked = queries.astype(float)
+    start = (asked @ low)[:, None] + (asked * step) @ cells.T.astype(float)
+    # Covers the rounding of very large products.
+    slack = 1e-12 * (np.abs(asked) @ (np.abs(low) + step * CELLS))
+    return (start + (np.minimum(asked, 0) @ (step - 1) - slack)[:, None],
+            start + (np.maximum(asked, 0) @ (step - 1) + slack)[:, None])
 
-    ``vectors`` has ``id`` (integer, unique) and ``vector`` (array of integers); rows with a
-    NULL id, vector or element take no part, and vectors of different lengths do not meet.
-    Queries and candidates meet block by block, so no task holds more than one block of
-    each.  Returns query_id, rank (from 1), id and score, ties to the smaller id.
-    """
-    vectors = vectors.filter("id is not null and vector is not null and not exists(vector, x -> x is null)")
-    asked = _blocks(vectors.filter(is_query), QUERY_ROWS).select(
-        F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "width")
-    pairs = _blocks(vectors, BLOCK_ROWS).join(asked, "width").repartition("block", "q_block")
 
-    def search(batches):
+def approximation_file(vectors: DataFrame) -> DataFrame:
+    """Write the cells of all vectors (``id``, ``vector``) in blocks, without the vectors themselves."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for p in batch.to_pylist():
-                width = p["width"]
-                found = list(best_of_block(
-                    np.frombuffer(p["q_ids"], np.int64), np.frombuffer(p["q_vectors"], np.int64).reshape(-1, width),
-                    np.frombuffer(p["ids"], np.int64), np.frombuffer(p["vectors"], np.int64).reshape(-1, width), k))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["query_id", "id", "score"])
+            for row in batch.to_pylist():
+                found = to_cells(vb.integers(row["vector"]).reshape(-1, row["width"]))
+                yield pa.RecordBatch.from_pylist([{
+                    "block": row["block"], "width": row["width"], "id": row["id"],
+                    **{name: values.tobytes() for name, values in zip(("cells", "low", "step"), found)}}],
+                    pa.schema([("block", pa.int32()), ("width", pa.int32()), *(
+                        (name, pa.binary()) for name in ("id", "cells", "low", "step"))]))
+
+    blocks, _ = vb.pack(vectors, vb.BLOCK_ROWS)
+    return materialize(blocks.mapInArrow(build, FILE))
+
+
+def possible_neighbours(file: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, least, most): candidates that may be among the ``k`` best, with bounds of their scores."""
+
+    def search(query: dict, candidate: dict) -> Iterator[dict[str, np.ndarray]]:
+        width, ids = query["width"], vb.integers(candidate["id"])
+        cells = np.frombuffer(candidate["cells"], np.uint8).reshape(-1, width)
+        asked = vb.integers(query["vector"]).reshape(-1, width)
+        for at in range(0, len(asked), QUERIES_AT_ONCE):
+            own = vb.integers(query["id"])[at:at + QUERIES_AT_ONCE]
+            least, most = bounds(asked[at:at + QUERIES_AT_ONCE], cells, *(vb.integers(candidate[n]) for n in ("low", "step")))
+            other = own[:, None] != ids
+            least[~other] = -np.inf
+            certain = np.partition(least, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(own), -np.inf)
+            q, c = np.nonzero(other & (most >= certain[:, None]))
+            yield {"query_id": own[q], "id": ids[c], "least": least[q, c], "most": most[q, c]}
+
+    asked, count = vb.pack(queries, vb.QUERY_ROWS)
+    found = vb.compare(file, asked, count, search, BOUNDS)
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("least"), "id")
+    certain = F.min(F.when(F.col("place") == k, F.col("least"))).over(Window.partitionBy("query_id"))
+    return (found.withColumn("place", F.row_number().over(ranked)).withColumn("certain", certain)
+            .filter("certain is null or most >= certain").drop("place", "certain"))
+
+
+def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Read the exact vectors of the pairs and multiply them."""
+    return (pairs.join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")), "query_id")
+            .join(vectors, "id").select("query_id", "id", F.aggregate(
+                F.zip_with("asked", "vector", lambda x, y: x * y), F.lit(0).cast("long"), lambda a, x: a + x).alias("score")))
+
+
+def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` rows of greatest inner product for each query row, itself excepted.
 
+    ``vectors`` has ``id`` and ``vector`` (array of integers whose products fit into 64 bits).  A
+    row with a NULL id, vector or component, or an empty vector, takes no part; of several rows with one id,
+    the one with the smallest vector does.  Vectors of different lengths do not meet.  Returns
+    query_id, rank (from 1), id and score, ties to the smaller id.
+    """
+    whole = materialize(vb.one_row_per_id(vectors, ["vector"]))
+    queries = whole.filter(is_query)
+    # Of equal vectors only the smallest ids can be in a result: k of them, and the query itself.
+    equal = Window.partitionBy("vector").orderBy("id")
+    given = whole.withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1).drop("copy")
+    possible = possible_neighbours(approximation_file(given), queries, k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("most"), "id")
+    possible = materialize(possible.withColumn("place", F.row_number().over(order)))
+    first = materialize(_scored(possible.filter(F.col("place") <= k), queries, whole))
+    reached = first.groupBy("query_id").agg(F.min("score").alias("reached"))
+    open_ = possible.filter(F.col("place") > k).join(reached, "query_id").filter("most >= reached")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (pairs.mapInArrow(search, "query_id long, id long, score long")
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
+    return (first.union(_scored(open_, queries, whole)).withColumn("rank", F.row_number().over(best))
+            .filter(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others of the highest inner product on a grid of 1/1024."""
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = rows.filter(finite).select(F.col("vec_id").cast("long").alias("id"), F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
-    return top_neighbours(whole, F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
+    vectors = rows.select(F.col("vec_id").cast("long").alias("id"), vb.on_grid(F.col("embedding"), SCALE).alias("vector"))
+    return top_neighbours(vectors, F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")

@@ -10,7 +10,8 @@ import pytest
 from botsift.llm.decontamination import LEAST_CHARS, best_match, leaks
 from botsift.llm.jaccard_join import Bands, allocate, segment_keys, similar_groups
 from botsift.llm.substring_dedup import remove_repeats
-from botsift.llm.vector_search import top_neighbours
+from botsift.llm import vector_blocks as vb
+from botsift.llm.vector_search import approximation_file, possible_neighbours, top_neighbours
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,17 +128,28 @@ def test_short_items_are_found_as_whole_words_only(spark):
         1: [(1, 0, 3, 16)], 2: [], 3: [(2, 0, 14, 17)], 4: [], 5: [(3, 0, 1, 3)]}
 
 
-def test_neighbours_equal_brute_force_with_ties(spark):
+def test_neighbours_equal_brute_force_with_ties(spark, monkeypatch):
+    """A third of the vectors are equal; some rows stand there twice, some have no usable vector."""
+    monkeypatch.setattr(vb, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vb, "QUERY_ROWS", 5)
     rng = np.random.default_rng(1)
-    rows = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(300)] + [(300, None), (301, [1, None]), (302, [5, 5])]
-    got = top_neighbours(spark.createDataFrame(rows, "id long, vector array<long>"), F.col("id") % 20 == 0, k=4)
-    whole = [(i, v) for i, v in rows if v and None not in v]
+    rows = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(200)] + [(i, [1, 2, 0, -3, 1]) for i in range(200, 300)]
+    odd = [(320, None), (340, [1, None]), (360, []), (None, [1] * 5), (302, [5, 5])]
+    given = spark.createDataFrame(rows + odd + rows[:41], "id long, vector array<long>")
+    got = top_neighbours(given, F.col("id") % 20 == 0, k=4)
     expected = []
-    for q, v in whole:
+    for q, v in rows:
         if q % 20 == 0:
-            best = sorted((-int(np.dot(v, w)), i) for i, w in whole if i != q and len(w) == len(v))[:4]
+            best = sorted((-int(np.dot(v, w)), i) for i, w in rows if i != q)[:4]
             expected += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert top_neighbours(given.limit(0), F.col("id") % 20 == 0).collect() == []
+
+
+def test_few_exact_vectors_are_read(spark):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, rng.integers(-300, 300, 32).tolist()) for i in range(2000)], "id long, vector array<long>")
+    assert 10 * 10 <= possible_neighbours(approximation_file(rows), rows.filter("id < 10"), 10).count() < 10 * 40
 
 
 def test_digest_of_kept_words(spark):
