@@ -77,24 +77,26 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     nodes = messages.select(F.struct("conv_id", "node").alias("at"), F.struct("conv_id", "parent").alias("up"),
                             F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).alias("depth"))
     known = nodes.select(F.col("at").alias("up"), F.lit(True).alias("known"))
-    jumps = [materialize(nodes.join(known, "up", "left").withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"))]
-    count = jumps[0].count()
-    while 1 << len(jumps) <= 2 * count and not jumps[-1].filter("up is not null").isEmpty():
-        last = jumps[-1]
-        above = last.select(F.col("at").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
-                            F.col("depth").alias("further"))
-        jumps.append(materialize(last.join(above, "up", "left").select(
-            "at", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))))
-    parents = jumps[0].filter("up is not null").select(F.col("up").alias("at")).distinct()
+    start = materialize(nodes.join(known, "up", "left").withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"))
+    # jumps[n] leads from each message to the one 2**n above it; those that have reached their first message are done.
+    done, jumps, limit = start.filter("up is null"), [start.filter("up is not null")], 2 * start.count()
+    while 1 << len(jumps) <= limit and not jumps[-1].isEmpty():
+        above = done.unionByName(jumps[-1]).select(F.col("at").alias("up"), F.col("up").alias("next"),
+                                                   F.col("total").alias("more"), F.col("depth").alias("further"))
+        moved = materialize(jumps[-1].join(above, "up").select(
+            "at", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("further")).alias("depth")))
+        done = done.unionByName(moved.filter("up is null"))
+        jumps.append(moved.filter("up is not null"))
+    parents = jumps[0].select(F.col("up").alias("at")).distinct()
     ranked = Window.partitionBy("at.conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), "at.node")
-    path = (jumps[-1].filter("up is null").join(parents, "at", "left_anti")
+    path = (done.join(parents, "at", "left_anti")
             .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= branches)
             .select(F.col("at").alias("leaf"), "at", (F.col("depth") - 1).alias("position")))
-    for level in range(len(jumps) - 2, -1, -1):
-        reach = jumps[level].filter("up is not null").select("at", "up")
+    for level in range(len(jumps) - 1, -1, -1):
         path = materialize(path)  # used twice below: unstored, the plan would double at every level
-        path = path.union(path.join(reach, "at").select("leaf", F.col("up").alias("at"), F.col("position") - (1 << level)))
+        path = path.union(path.join(jumps[level].select("at", "up"), "at").select(
+            "leaf", F.col("up").alias("at"), F.col("position") - (1 << level)))
     texts = messages.select(F.struct("conv_id", "node").alias("at"), "role", "text")
     return path.join(texts, "at").select("leaf.conv_id", F.col("leaf.node").alias("leaf"), "position", "role", "text")
 
