@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -34,8 +35,10 @@ MODEL = "piece_bpe_32k.model"
 WORD = re.compile(r" *[^ \n]+| +|\n")
 # How much worse than the worst piece a character written as bytes scores.
 BYTES_PENALTY = 10.0
-# Text of a slice; bounds the memory of a task.
-SLICE_BYTES = 16 << 20
+# Characters of a long word that are exploded together, and positions folded at once.
+CHUNK, BLOCK = 256, 256
+# Text of a slice, and of the documents in it that are looked up at once; both bound the memory of a task.
+SLICE_BYTES, LOOKUP_BYTES = 8 << 20, 1 << 20
 
 
 class Pieces:
@@ -58,78 +61,122 @@ class Pieces:
                                      "piece string, piece_id int, score double")
 
 
-def _group_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word with all its edges, from rows in which the edges of a word stand together.
+def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """(word, stop, start, score, piece_id): the pieces inside each word, and its single characters.
+
+    Only the first edge of a word carries it.  Long words are cut into overlapping parts first, so
+    that the work grows with their length and not with its square.
+    """
+    worst = min(pieces.scores.values()) - BYTES_PENALTY
+    first = F.col("chunk") * CHUNK
+    parts = words.select("word", F.explode(F.sequence(F.lit(0), F.floor((F.char_length("word") - 1) / CHUNK).cast("int")))
+                         .alias("chunk")).select(F.when(F.col("chunk") == 0, F.col("word")).alias("word"), first.alias("first"),
+                                                 F.substring("word", first + 1, F.lit(CHUNK + pieces.longest - 1)).alias("part"))
+    chars = F.char_length("part")
+    at, length = F.col("at"), F.col("length")
+    return (parts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(CHUNK), chars))).alias("at"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), chars - at + 1))).alias("length"))
+            .select(F.when((at == 1) & (length == 1), F.col("word")).alias("word"), (F.col("first") + at - 1).alias("start"),
+                    length, F.substring("part", at, length).alias("piece"))
+            .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
+            # A single character that is no piece is an edge too: its bytes.
+            .filter("piece_id is not null or length = 1")
+            .select("word", (F.col("start") + length).alias("stop"), "start", F.coalesce("score", F.lit(worst)).alias("score"),
+                    F.coalesce("piece_id", F.lit(-1)).alias("piece_id")))
+
+
+def _lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per word: blocks of positions, each with the edges that end there, from the edges of words in order.
 
     Grouping by hash would sort, and spill, a row for each edge; explode and broadcast join keep the order.
     """
-    held = None
+    held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
-        given = [b for b in (held, batch) if b is not None and len(b)]
-        if not given:
+        begins = np.zeros(0, int) if batch is None else np.flatnonzero(batch["word"].is_valid().to_numpy(zero_copy_only=False))
+        if batch is not None and not len(begins):
+            held.append(batch)
             continue
-        rows = pa.Table.from_batches(given).combine_chunks().to_batches()[0]
-        word = rows["word"]
-        start = np.append(0, np.flatnonzero(pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)) + 1)
-        if batch is not None:  # the last word may go on in the next batch
-            held, rows, start = rows.slice(start[-1]), rows.slice(0, start[-1]), start[:-1]
-        if not len(rows):
-            continue
-        words = rows["word"].take(pa.array(start))
-        single = (rows["stop"].to_numpy() - rows["start"].to_numpy() == 1).astype(np.int64)
-        if (np.add.reduceat(single, start) != pc.utf8_length(words).to_numpy()).any():
-            raise ValueError("the edges of a word do not stand together")
-        names = ["stop", "start", "score", "piece_id"]
-        edges = pa.StructArray.from_arrays([rows[n] for n in names], names)
-        yield pa.RecordBatch.from_pydict({
-            "word": words, "edges": pa.ListArray.from_arrays(pa.array(np.append(start, len(rows)), pa.int32()), edges)})
+        # The last word of a batch may go on in the next one.
+        whole = pa.Table.from_batches(held + ([] if batch is None else [batch.slice(0, begins[-1])]), batch and batch.schema) if (
+            held or batch) else None
+        held = [] if batch is None else [batch.slice(begins[-1])]
+        if whole is not None and len(whole):
+            yield _lattice(whole.combine_chunks())
+
+
+def _lattice(edges: pa.Table) -> pa.RecordBatch:
+    columns = {c: edges[c].combine_chunks() for c in edges.column_names}
+    known = columns["word"].is_valid().to_numpy(zero_copy_only=False)
+    words, stop = columns["word"].filter(pa.array(known)), columns["stop"].to_numpy()
+    sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    place = np.repeat(ends - sizes, np.diff(np.append(np.flatnonzero(known), len(known)))) + stop - 1
+    single = stop - columns["start"].to_numpy() == 1
+    if len(place) < ends[-1] or (np.sort(place[single]) != np.arange(ends[-1])).any():
+        raise ValueError("the edges of a word do not stand together")
+    order = pa.array(np.argsort(place, kind="stable"))
+    names = ["start", "score", "piece_id"]
+    found = pa.StructArray.from_arrays([columns[n].take(order) for n in names], names)
+    by_end = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(place, minlength=ends[-1]))), pa.int32()), found)
+    blocks = -(-sizes // BLOCK)
+    block_of = np.append(0, np.cumsum(blocks))
+    within = np.arange(block_of[-1]) - np.repeat(block_of[:-1], blocks)
+    starts = np.append(np.repeat(ends - sizes, blocks) + within * BLOCK, ends[-1])
+    return pa.RecordBatch.from_pydict({"word": words, "blocks": pa.ListArray.from_arrays(
+        pa.array(block_of, pa.int32()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), by_end))})
+
+
+def _best_edges(longest: int) -> Column:
+    """For each position of a word, the edge on the path of the highest total score that ends there (Viterbi).
+
+    The fold goes block by block and takes along only the positions that a piece can reach back to.
+    """
+    edge = "struct<total:double,start:int,piece_id:int>"
+
+    def best(before: Column, first: Column, ends: Column) -> Column:
+        return F.array_max(F.transform(ends, lambda e: F.struct(
+            (F.get(before, e["start"] - first)["total"] + e["score"]).alias("total"), e["start"].alias("start"),
+            e["piece_id"].alias("piece_id"))))
+
+    def add_block(state: Column, block: Column) -> Column:
+        grown = F.aggregate(block, state["near"], lambda near, ends: F.concat(near, F.array(best(near, state["first"], ends))))
+        return F.transform(F.array(grown), lambda g: F.struct(
+            F.slice(g, F.greatest(F.size(g) - longest + 1, F.lit(1)), longest).alias("near"),
+            (state["first"] + F.greatest(F.size(g) - longest, F.lit(0))).alias("first"),
+            F.concat(state["done"], F.array(F.slice(g, F.size(state["near"]) + 1, F.size(g)))).alias("done")))[0]
+
+    origin = F.struct(
+        F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(-1).alias("piece_id"))).cast(f"array<{edge}>").alias("near"),
+        F.lit(0).alias("first"), F.array().cast(f"array<array<{edge}>>").alias("done"))
+    return F.aggregate("blocks", origin, add_block, lambda s: F.flatten(s["done"]))
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(word, ids) for distinct, non-empty words."""
-    chars = F.char_length("word")
-    worst = min(pieces.scores.values()) - BYTES_PENALTY
-    edges = (words.select("word", F.explode(F.sequence(F.lit(1), chars)).alias("at"))
-             .select("word", "at", F.explode(F.sequence(F.lit(1), F.least(
-                 F.lit(pieces.longest), chars - F.col("at") + 1))).alias("length"))
-             .withColumn("piece", F.substring("word", F.col("at"), F.col("length")))
-             .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
-             # A single character that is no piece is an edge too: its bytes.
-             .filter("piece_id is not null or length = 1")
-             .select("word", (F.col("at") + F.col("length") - 1).alias("stop"), (F.col("at") - 1).alias("start"),
-                     F.coalesce("score", F.lit(worst)).alias("score"),
-                     F.coalesce("piece_id", F.lit(-1)).alias("piece_id")))
-    lattice = edges.mapInArrow(
-        _group_edges, "word string, edges array<struct<stop:int,start:int,score:double,piece_id:int>>")
-
-    def best_edge(best: Column, stop: Column) -> Column:
-        """Highest total score at ``stop``, over the edges that end there."""
-        return F.array_max(F.transform(F.filter("edges", lambda e: e["stop"] == stop), lambda e: F.struct(
-            (F.get(best, e["start"])["total"] + e["score"]).alias("total"), e["start"].alias("start"),
-            e["piece_id"].alias("piece_id"))))
-
-    origin = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(-1).alias("piece_id")))
-    path = F.aggregate(F.sequence(F.lit(1), chars), origin,
-                       lambda best, stop: F.concat(best, F.array(best_edge(best, stop))))
-    # Walk back from the end: keep a position only if the path stands on it.
-    steps = F.aggregate(
-        F.sequence(chars, F.lit(1), F.lit(-1)),
-        F.struct(chars.alias("at"), F.array().cast("array<struct<start:int,piece_id:int>>").alias("taken")),
-        lambda s, stop: F.when(s["at"] != stop, s).otherwise(F.struct(
-            F.get("path", stop)["start"].alias("at"),
-            F.concat(F.array(F.struct(F.get("path", stop)["start"].alias("start"),
-                                      F.get("path", stop)["piece_id"].alias("piece_id"))), s["taken"]).alias("taken"))),
-        lambda s: s["taken"])
-    byte_ids = F.array(*map(F.lit, pieces.byte_ids))
-
-    def as_ids(step: Column) -> Column:
-        code = F.hex(F.encode(F.substring(F.col("word"), step["start"] + 1, F.lit(1)), "utf-8"))
-        return F.when(step["piece_id"] >= 0, F.array(step["piece_id"])).otherwise(F.transform(
-            F.sequence(F.lit(1), F.length(code), F.lit(2)),
-            lambda i: F.get(byte_ids, F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int"))))
-
-    return (lattice.withColumn("path", path).withColumn("steps", steps)
-            .select("word", F.flatten(F.transform("steps", as_ids)).alias("ids")))
+    edge = "struct<start:int,score:double,piece_id:int>"
+    lattice = _edges(words, pieces).mapInArrow(_lattices, f"word string, blocks array<array<array<{edge}>>>")
+    byte_ids = pieces.byte_ids
+
+    def walk_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = [], [0]
+            best = batch["best"]
+            start, piece = (best.flatten().field(n).to_pylist() for n in ("start", "piece_id"))
+            last = -1
+            for word, size in zip(batch["word"].to_pylist(), pc.list_value_length(best).to_pylist()):
+                taken, at = [], size
+                while at:
+                    chosen = piece[last + at]
+                    before = start[last + at]
+                    taken += [chosen] if chosen >= 0 else [byte_ids[b] for b in reversed(word[before].encode())]
+                    at = before
+                ids += reversed(taken)
+                ends.append(len(ids))
+                last += size
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+
+    return lattice.select("word", _best_edges(pieces.longest).alias("best")).mapInArrow(walk_back, "word string, ids array<int>")
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -191,28 +238,34 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
 
     def look_up(table: pa.Table, replies: pa.Table) -> pa.Table:
         docs = _unpacked(table["body"][0])
-        words = [_words(text.as_py()) for text in docs["text"]]
-        asked = _by_bucket({w for own in words for w in own}, buckets)
+        asked = _by_bucket({w for text in docs["text"] for w in _words(text.as_py())}, buckets)
         entry: dict[str, int] = {}
         flat, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for bucket, body in zip(replies["bucket"].to_pylist(), replies["ids"]):
             ids = _unpacked(body)["ids"].combine_chunks()
-            entry.update(zip(asked[bucket], range(len(entry), len(entry) + len(ids))))
+            entry.update(zip(asked.pop(bucket), range(len(entry), len(entry) + len(ids))))
             flat.append(ids.flatten().to_numpy())
             sizes.append(pc.list_value_length(ids).to_numpy().astype(np.int64))
         every, ends = np.concatenate(flat), np.append(0, np.cumsum(np.concatenate(sizes)))
-        at = np.array([entry[w] for own in words for w in own], np.int64)
-        size = ends[at + 1] - ends[at]
-        before = np.append(0, np.cumsum(size))
-        taken = every[np.arange(before[-1]) + np.repeat(ends[at] - before[:-1], size)]
-        first = before[np.cumsum([0, *map(len, words)])]
-        piece_ids = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(taken, pa.int32()),
-                                             mask=docs["text"].combine_chunks().is_null())
-        found = pa.table({"id": docs["id"], "piece_ids": piece_ids})
-        return pa.concat_tables([found] * len(table))  # equal slices have one name
+        found = []
+        for lo, texts in text_slices(docs["text"], LOOKUP_BYTES):
+            at, first = array("q"), [0]
+            for text in texts:
+                at.extend(map(entry.__getitem__, _words(text.as_py())))
+                first.append(len(at))
+            at = np.frombuffer(at, np.int64) if at else np.zeros(0, np.int64)
+            size = ends[at + 1] - ends[at]
+            before = np.append(0, np.cumsum(size))
+            taken = every[np.arange(before[-1]) + np.repeat(ends[at] - before[:-1], size)]
+            own = docs.slice(lo, len(texts))
+            found.append(pa.table({"id": own["id"], "piece_ids": pa.ListArray.from_arrays(
+                pa.array(before[first], pa.int32()), pa.array(taken, pa.int32()), mask=own["text"].combine_chunks().is_null())}))
+        return pa.concat_tables(found * len(table))  # equal slices have one name
 
     asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
-    known = encode_words(asked.groupBy("bucket").applyInArrow(distinct, "word string"), pieces)
+    # Dealing the words out anew also ends the stage, so that fewer Python workers stand side by side.
+    words = asked.groupBy("bucket").applyInArrow(distinct, "word string").repartition(buckets, "word")
+    known = encode_words(words, pieces)
     known = known.select((F.crc32(F.col("word").cast("binary")) % buckets).cast("int").alias("bucket"), "word", "ids")
     replies = (asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
                .applyInArrow(answer, "slice string, bucket int, ids binary"))
