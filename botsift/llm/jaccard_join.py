@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import exchange as ex
-from botsift.llm.hashing import Words, mix
+from botsift.llm.hashing import RollingHash, mix, text_slices
 from botsift.operators.components import connected_components
 from botsift.session import new_work_dir
 
@@ -113,19 +113,26 @@ def _sketch(shingles: np.ndarray) -> list[int]:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _read_sets(table: pa.Table, words: int) -> tuple[ex.Part, list[np.ndarray]]:
-    part = ex.read_part(table, lower=True)
-    none = np.zeros(0, np.int64)
-    at, hashes = part.roll.windows(Words(part.hashes, part.first, none, none, none), words)
-    cut = np.searchsorted(at, part.first)
-    n = np.diff(part.first)
-    sets = [np.unique(hashes[a:b]) for a, b in zip(cut[:-1], cut[1:])]
-    for i in np.flatnonzero((n > 0) & (n < words)):
-        sets[i] = part.roll.ranges(part.hashes, part.first[i:i + 1], part.first[i + 1:i + 2])
-    return part, sets
+def _read_sets(table: pa.Table, words: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The n-gram sets of a part's documents by ascending id, and the position of each document in the table.
 
-
-def _part_keys(part: ex.Part, sets: list[np.ndarray], percent: int, buckets: int):
+    Texts are read slice by slice, so that only the sets of a part are held at once.
+    """
+    order = np.argsort(table["id"].fill_null(np.iinfo(np.int64).max).to_numpy(), kind="stable")
+    roll, sets = RollingHash(), []
+    for _, texts in text_slices(table["text"].take(pa.array(order))):
+        found = roll.words(texts, lower=True)
+        at, hashes = roll.windows(found, words)
+        cut = np.searchsorted(at, found.first)
+        own = [np.unique(hashes[a:b]) for a, b in zip(cut[:-1], cut[1:])]
+        n = np.diff(found.first)
+        for i in np.flatnonzero((n > 0) & (n < words)):
+            own[i] = roll.ranges(found.hashes, found.first[i:i + 1], found.first[i + 1:i + 2])
+        sets += own
+    return order, sets
+
+
+def _part_keys(sets: list[np.ndarray], percent: int, buckets: int):
     bands = Bands(percent, max(map(len, sets), default=1))
     keys = [segment_keys(s, bands) if len(s) else np.zeros(0, np.uint64) for s in sets]
     every = np.concatenate(keys or [np.zeros(0, np.uint64)])
@@ -140,8 +147,8 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
     dealt = ex.deal(docs, id_col, text_col, parts)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        part, sets = _read_sets(table, words)
-        every, row, sent, value = _part_keys(part, sets, percent, buckets)
+        _, sets = _read_sets(table, words)
+        every, row, sent, value = _part_keys(sets, percent, buckets)
         if not len(every):
             return ex.question_rows(key[0].as_py(), sent, np.zeros(0, np.uint32))
         last = np.append(sent.start[1:], len(every)) - 1
@@ -149,8 +156,8 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
         return ex.question_rows(key[0].as_py(), sent, (value * np.uint64(4) + np.uint64(2) + several).astype(np.uint32))
 
     def answer(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        part, sets = _read_sets(table, words)
-        every, row, sent, _ = _part_keys(part, sets, percent, buckets)
+        order, sets = _read_sets(table, words)
+        every, row, sent, _ = _part_keys(sets, percent, buckets)
         shared = sent.spread(ex.read_replies(replies, sent))
         nodes, seen, keys, shingles, sketches = [], set(), [], [], []
         cut = np.searchsorted(row, np.arange(len(sets) + 1))
@@ -165,7 +172,7 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
             shingles.append(None if known else s.view(np.int64))
             sketches.append(None if known else _sketch(s))
         return pa.table({
-            "id": table["id"].take(pa.array(part.order)), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "id": table["id"].take(pa.array(order)), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array(nodes, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64())),
             "shingles": pa.array(shingles, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
