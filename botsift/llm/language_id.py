@@ -22,7 +22,8 @@ from botsift.llm.hashing import text_slices
 from botsift.llm.sampling import held_out, sample_of_each
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and a few number signs such as fractions that must be told apart.
+LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 # Bytes read in one go: a state starts at zero at the ends of each stretch.
 STRETCH = 64
 STATE = 8
@@ -35,6 +36,10 @@ BATCH = 128
 RATE = 0.03
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER_OR_NUMBER.finditer(text))
+
+
 def squash(x: np.ndarray) -> np.ndarray:
     """Maps to -1..1 like the hyperbolic tangent, at a fifth of its cost; the slope is (1 - |result|) squared."""
     return x / (1 + np.abs(x))
@@ -239,7 +244,7 @@ def language(text: Column, network: Network) -> Column:
             for _, texts in text_slices(batch, 1 << 22):
                 found = network.text_probabilities(texts)
                 for t, p in zip(texts, found):
-                    letters = LETTER.search(t.as_py()) is not None
+                    letters = has_letter(t.as_py())
                     likeliest = network.languages[int(p.argmax())] if len(p) else None
                     names.append(likeliest if letters else UNKNOWN)
                     scores.append(float(p.max()) if letters and len(p) else 0.0)

@@ -11,12 +11,12 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """About ``size`` rows (all, if there are fewer), picked by a hash of the id; the same ones on every run."""
+def bounded_sample(rows: DataFrame, by: list[str], size: int) -> DataFrame:
+    """About ``size`` rows (all, if there are fewer), picked by a hash of the columns ``by``; the same ones on every run."""
     total = rows.count()
     if total <= size:
         return rows
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(size / total * (1 << 30)))
+    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), *by), F.lit(1 << 30)) < int(size / total * (1 << 30)))
 
 
 def sample_of_each(rows: DataFrame, group_col: str, by: list[str], size: int, least: int) -> DataFrame:

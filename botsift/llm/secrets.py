@@ -104,7 +104,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: i
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"pair": at, "n": counts[at]})
 
-    sample = bounded_sample(docs.select(id_col, text_col), id_col, size).select(text_col)
+    sample = bounded_sample(docs.select(id_col, text_col), [id_col, text_col], size).select(text_col)
     counts = np.zeros(2 * 128 * 128)
     for row in sample.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         counts[row.pair] = row.n

@@ -89,7 +89,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", i
                     "features": pa.array([own[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
                     "label": batch.column(1).slice(lo, len(texts)).cast(pa.int32())})
 
-    sample = bounded_sample(labelled.filter(F.col(label_col).isNotNull()), id_col, size).select(text_col, label_col)
+    sample = bounded_sample(labelled.filter(F.col(label_col).isNotNull()), [id_col, text_col], size).select(text_col, label_col)
     rows = sample.mapInArrow(extract, "features binary, label int").toArrow().sort_by(
         [("features", "ascending"), ("label", "ascending")])
     weights = train([np.frombuffer(x.as_py(), np.int32) for x in rows["features"]], rows["label"].to_pylist())
@@ -122,7 +122,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels of documents that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    sample = bounded_sample(labels.filter(~held_out() & F.col("toxic").isNotNull()), "doc_id", SAMPLE_DOCS)
+    sample = bounded_sample(labels.filter(~held_out() & F.col("toxic").isNotNull()), ["doc_id"], SAMPLE_DOCS)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     score = toxicity(F.col("text"), fit(labelled))
     return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))

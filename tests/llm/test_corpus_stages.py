@@ -1,5 +1,9 @@
 """Stages that prepare documents for training, on small made-up tables."""
 
+from pyspark.sql import functions as F
+
+from botsift.llm.language_id import has_letter
+from botsift.llm.sampling import bounded_sample
 from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 
 
@@ -37,3 +41,20 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark, tmp_path):
     rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "", None), (5, "é", None)]
     kept = keep_known_languages(spark, stored(spark, tmp_path, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
+
+
+def test_extra_columns_of_any_name_stay(spark, tmp_path):
+    extra = "row string, file int, place string, number int, component_id int, doc string"
+    rows = [(1, "one two", "en", "r", 1, "p", 2, 3, "d"), (2, "one two", "en", "s", 4, "q", 5, 6, "e")]
+    docs = stored(spark, tmp_path, rows, "doc_id long, text string, lang string, " + extra)
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == rows[:1]
+
+
+def test_sample_of_a_table_without_ids(spark):
+    rows = spark.range(2000).select(F.lit(None).cast("long").alias("id"), F.col("id").cast("string").alias("text"))
+    assert 300 < bounded_sample(rows, ["id", "text"], 500).count() < 700
+
+
+def test_fractions_and_circled_numbers_are_no_letters():
+    assert [has_letter(t) for t in ("½ ² ① 7_", "½a", "漢", "")] == [False, True, True, False]
