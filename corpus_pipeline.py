@@ -31,19 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row``: a number for each stored row, the same each time the table is read.
+    """(doc, row): each stored row as a struct, and a number that is the same each time the table is read.
 
-    It is made of the row's file and its place there.  A table that does not come
+    The number is made of the row's file and its place there.  A table that does not come
     straight from files is stored first.
     """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     try:
-        places = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+        places = docs.select(whole, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     except AnalysisException:
         return numbered(materialize(docs))
     paths = sorted(r.file for r in places.select("file").distinct().collect())
     files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "number long, file string")
-    return places.join(F.broadcast(files), "file").withColumn(
-        "row", F.shiftleft("number", 40) + F.col("place")).drop("file", "number", "place")
+    return places.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,10 +53,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     with an id goes before one without.
     """
     rows = numbered(docs)
-    groups = jaccard_join.similar_groups(rows, words=NEAR_WORDS, percent=NEAR_PERCENT, id_col="row")
+    texts = rows.select("row", "doc.text")
+    groups = jaccard_join.similar_groups(texts, words=NEAR_WORDS, percent=NEAR_PERCENT, id_col="row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first["row"].alias("row"))
-    return rows.join(kept, "row", "left_semi").drop("row")
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
