@@ -1,4 +1,4 @@
-"""Operator-level cases: sample posts, edge cases, the full rule grid, properties and plans."""
+"""Operator-level cases: rule thresholds, edge cases, the full rule grid, properties and plans."""
 
 from __future__ import annotations
 
@@ -29,51 +29,39 @@ def _post(i, text, screen_name=None, followers=None, friends=None, statuses=None
     return (i, str(i), i, None, None, "en", text, user)
 
 
-# Five posts made up for the test: three like a person's, two like spam.
-SAMPLES = [
-    _post(1, "The library on Mill Road opens late again", "quiet_reader_88", 120, 90, 640, False,
-          "Books, trains and long walks", False),
-    _post(2, "FREE COINS TODAY ONLY!!! CLAIM YOUR SHARE!!", "coin_rain_7731", 3, 4100, 7700, True,
-          "", False),
-    _post(3, "My awful bus was forty minutes late", "platform_nine", 75, 210, 450, False,
-          "Commuter", False),
-    _post(4, "DOUBLE YOUR MONEY NOW!! LINK IN PROFILE!!!", "fast_returns_x9", 6, 9300, 15000, True,
-          "", False),
-    _post(5, "Fresh soup, old friends, good evening!", "ladle_and_spoon", 510, 480, 2300, False,
-          "Cooking for six", False),
+# Made up for the test: a pair of posts for each rule, one just past its threshold and one just short of it,
+# with the score of the first.  The second of each pair scores 0.
+THRESHOLD_PAIRS = [
+    (0.20, dict(followers=9, friends=10), dict(followers=10, friends=10)),
+    (0.20, dict(followers=100, friends=1001), dict(followers=100, friends=1000)),
+    (0.25, dict(defaults=True), dict(defaults=False)),
+    (0.10, dict(text="ABCDefghij"), dict(text="ABCdefghij")),
+    (0.15, dict(text="http://a http://b http://c"), dict(text="http://a http://b")),
+    (0.10, dict(description=""), dict(description="x")),
 ]
 
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    return spark.createDataFrame(SAMPLES, POST_SCHEMA)
-
-
-def test_sample_posts(samples):
-    got = {r["row_id"]: r for r in bots.detect_bots(samples).transform(text_ops.normalize_posts).select(
-        "row_id", "text", "processed_text", "features.*", "bot_confidence", "is_bot").collect()}
-    expected = {
-        1: (41, 0, 0.0, False),
-        2: (43, 5, 0.8499999999999999, True),
-        3: (35, 0, 0.0, False),
-        4: (42, 5, 0.8499999999999999, True),
-        5: (38, 1, 0.0, False),
-    }
-    uppers = {1: 3, 2: 32, 3: 1, 4: 31, 5: 1}
-    for i, (length, bangs, score, bot) in expected.items():
-        r = got[i]
-        assert r["text_length"] == length and r["exclamation_count"] == bangs
-        assert r["caps_ratio"] == uppers[i] / length
-        assert r["bot_confidence"] == score and r["is_bot"] is bot
-        assert r["processed_text"] == r["text"] and r["statuses_per_day"] == 10.0
-    counts = reports.bot_counts(bots.detect_bots(samples)).first()
-    assert tuple(counts) == (2, 3, 5)
-
-    def kept(t):
-        return sorted(r["row_id"] for r in bots.filter_bots(bots.detect_bots(samples), t).collect())
-
-    assert kept(0.5) == [1, 3, 5]
-    assert kept(0.85) == [1, 2, 3, 4, 5]
+    plain = dict(text="abc", screen_name="n", followers=50, friends=50, statuses=1, defaults=False, description="x")
+    posts = [_post(i, **(plain | case)) for i, case in enumerate(c for _, *pair in THRESHOLD_PAIRS for c in pair)]
+    return spark.createDataFrame(posts, POST_SCHEMA)
+
+
+def test_each_rule_fires_just_past_its_threshold(samples):
+    scored = bots.detect_bots(samples)
+    got = [r["bot_confidence"] for r in scored.sort("row_id").collect()]
+    assert got == pytest.approx([x for score, *_ in THRESHOLD_PAIRS for x in (score, 0.0)])
+    assert tuple(reports.bot_counts(scored).first()) == (0, len(got), len(got))
+
+
+def test_only_scores_above_the_cut_are_dropped(spark):
+    """Followers, ratio and description together score exactly one half; default flags lift it above."""
+    half = dict(text="abc", followers=0, friends=50, defaults=False, description="")
+    scored = bots.detect_bots(spark.createDataFrame([_post(1, **half), _post(2, **(half | dict(defaults=True)))], POST_SCHEMA))
+    assert [r["is_bot"] for r in scored.sort("row_id").collect()] == [False, True]
+    assert [r["row_id"] for r in bots.filter_bots(scored, 0.5).collect()] == [1]
+    assert bots.filter_bots(scored, 0.75).count() == 2
 
 
 NORMALIZATION_CASES = [
