@@ -133,6 +133,8 @@ class WordEncoder:
 
 def _shard(doc_ids: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarray], width: int) -> pa.RecordBatch:
     docs, tokens = np.concatenate(doc_ids), np.concatenate(ids)
+    if len(tokens) and tokens.max() >= 1 << (8 * width):
+        raise ValueError(f"token id {tokens.max()} does not fit into {width} bytes")
     code = EliasFano.encode(np.cumsum(np.concatenate(counts)))
     row = {"first_id": int(docs[0]), "n_docs": len(docs), "n_tokens": len(tokens), "id_bytes": width,
            "doc_ids": docs.astype("<i8").tobytes(), "token_ids": tokens.astype(f"<u{width}").tobytes(),
