@@ -38,8 +38,11 @@ def pieces(text: str, edits: int) -> Iterator[tuple[int, str]]:
         yield a, text[a:b]
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """Least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends."""
+def best_match(pattern: str, text: str, from_start: bool = False) -> tuple[int, int]:
+    """Least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends.
+
+    With ``from_start``, only parts that begin where the text does count.
+    """
     last, full = 1 << (len(pattern) - 1), (1 << len(pattern)) - 1
     at: dict[str, int] = {}
     for i, c in enumerate(pattern):
@@ -55,7 +58,7 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
             distance += 1
         elif down & last:
             distance -= 1
-        up, down = up << 1 & full, down << 1 & full
+        up, down = (up << 1 | from_start) & full, down << 1 & full
         plus, minus = down | (full & ~(vertical | up)), up & vertical
         if distance < best:
             best, end = distance, i
@@ -71,10 +74,11 @@ def inside_word(text: str, at: int) -> bool:
 class Matcher:
     """Searches texts for a set of items."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float) -> None:
+    def __init__(self, items: list[tuple[int, str]], share: float, least_chars: int = LEAST_CHARS) -> None:
         import ahocorasick
 
-        self.items = [(i, text, int(len(text) * share) if len(text) >= LEAST_CHARS else 0) for i, text in items]
+        self.least_chars = least_chars
+        self.items = [(i, text, int(len(text) * share) if len(text) >= least_chars else 0) for i, text in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             for offset, piece in pieces(text, edits):
@@ -85,13 +89,16 @@ class Matcher:
         self.automaton.make_automaton()
 
     def search(self, text: str | None) -> list[dict]:
-        """The best occurrence of each item in the text, by offsets in the normalized text."""
+        """The best occurrence of each item in the text, by offsets in the normalized text.
+
+        Of equally good ones, the one that ends first, and of those the shortest.
+        """
         text, best, tried = normalized(text), {}, set()
         for end, (length, places) in self.automaton.iter(text):
             for n, offset in places:
                 begin = end + 1 - length - offset
                 item, pattern, edits = self.items[n]
-                if len(pattern) < LEAST_CHARS:
+                if len(pattern) < self.least_chars:
                     if n not in best and not inside_word(text, begin) and not inside_word(text, end + 1):
                         best[n] = {"item_id": item, "distance": 0, "start": begin, "stop": end + 1}
                     continue
@@ -100,17 +107,19 @@ class Matcher:
                 tried.add((n, begin))
                 lo = max(0, begin - edits)
                 distance, stop = best_match(pattern, text[lo:begin + len(pattern) + edits])
-                if distance <= edits and (n not in best or distance < best[n]["distance"]):
-                    best[n] = {"item_id": item, "distance": distance, "start": max(lo, lo + stop - len(pattern)),
-                               "stop": lo + stop}
+                stop += lo
+                if distance <= edits and (n not in best or (distance, stop) < (best[n]["distance"], best[n]["stop"])):
+                    # Read backwards from its end, the passage stops where it starts.
+                    _, length = best_match(pattern[::-1], text[lo:stop][::-1], from_start=True)
+                    best[n] = {"item_id": item, "distance": distance, "start": stop - length, "stop": stop}
         return [best[n] for n in sorted(best)]
 
 
-def _searcher(items, share: float):
+def _searcher(items, share: float, least_chars: int):
     """A column function that searches for the (broadcast) items."""
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(items.value, share) if items.value else None
+        matcher = Matcher(items.value, share, least_chars) if items.value else None
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()),
                                    ("stop", pa.int32())]))
         for texts in batches:
@@ -119,12 +128,12 @@ def _searcher(items, share: float):
     return F.arrow_udf(search, LEAKS, F.ArrowUDFType.SCALAR_ITER)
 
 
-def leaks(items: DataFrame, text: Column, share: float = EDIT_SHARE) -> Column:
+def leaks(items: DataFrame, text: Column, share: float = EDIT_SHARE, least_chars: int = LEAST_CHARS) -> Column:
     """Array of the benchmark items that a text holds: item id, edit distance, and where.
 
     ``items`` has ``item_id`` and ``text``.  They go to every task in blocks of at most
     ``BLOCK_CHARS`` characters, one search for each block.  Items of fewer than
-    ``LEAST_CHARS`` characters are found only unchanged and as whole words, NULL and blank
+    ``least_chars`` characters are found only unchanged and as whole words, NULL and blank
     ones nowhere.  Equal items are each reported.  A NULL or empty text gives an empty array.
     Texts are compared in lower case with white space collapsed, and offsets refer to that form.
     """
@@ -136,7 +145,7 @@ def leaks(items: DataFrame, text: Column, share: float = EDIT_SHARE) -> Column:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         kept = sorted({(r.item_id, normalized(r.text)) for r in rows if normalized(r.text)},
                       key=lambda r: (r[0] is None, r))
-        found.append(_searcher(items.sparkSession.sparkContext.broadcast(kept), share)(text))
+        found.append(_searcher(items.sparkSession.sparkContext.broadcast(kept), share, least_chars)(text))
     return F.concat(*found)
 
 

@@ -10,7 +10,9 @@ from labelled samples.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +76,10 @@ def all_spans(text: str, model: RandomnessModel) -> list[tuple[str, int, int]]:
     """Pattern matches and random-looking strings that touch none of them, by start and kind."""
     found = pattern_spans(text)
     taken = sorted((a, b) for _, a, b in found)
+    starts = [a for a, _ in taken]
+    reach = [0, *accumulate((b for _, b in taken), max)]  # where the first so many matches end at the latest
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken) and model.score(m[0]) >= LEAST_RATIO:
+        if reach[bisect_left(starts, m.end())] <= m.start() and model.score(m[0]) >= LEAST_RATIO:
             found.append((RANDOM, m.start(), m.end()))
     order = [kind for kind, *_ in PATTERNS] + [RANDOM]
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))

@@ -17,7 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from botsift.llm.hashing import RollingHash, Words, text_slices
@@ -30,7 +31,8 @@ WORDS_AT_ONCE = 500
 SEPARATOR = "\n\x01\n"
 # Every so many ones, the position of one is stored.
 SAMPLE_ONES = 256
-SHARD = ("first_id long, n_docs long, n_tokens long, id_bytes int, doc_ids binary, token_ids binary, "
+# A shard is known by the range of ids it belongs to, and its number there.
+SHARD = ("part int, number int, first_id long, n_docs long, n_tokens long, id_bytes int, doc_ids binary, token_ids binary, "
          "low_bits int, low binary, high binary, ones binary")
 
 
@@ -131,17 +133,18 @@ class WordEncoder:
         return taken, before[words.first[1:]] - before[words.first[:-1]]
 
 
-def _shard(doc_ids: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarray], width: int) -> pa.RecordBatch:
+def _shard(part: int, number: int, doc_ids: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarray],
+           width: int) -> pa.RecordBatch:
     docs, tokens = np.concatenate(doc_ids), np.concatenate(ids)
     if len(tokens) and tokens.max() >= 1 << (8 * width):
         raise ValueError(f"token id {tokens.max()} does not fit into {width} bytes")
     code = EliasFano.encode(np.cumsum(np.concatenate(counts)))
-    row = {"first_id": int(docs[0]), "n_docs": len(docs), "n_tokens": len(tokens), "id_bytes": width,
+    row = {"part": part, "number": number, "first_id": int(docs[0]), "n_docs": len(docs), "n_tokens": len(tokens), "id_bytes": width,
            "doc_ids": docs.astype("<i8").tobytes(), "token_ids": tokens.astype(f"<u{width}").tobytes(),
            "low_bits": code.low_bits, "low": code.low, "high": code.high, "ones": code.ones}
     kinds = {int: pa.int64(), bytes: pa.binary()}
     return pa.RecordBatch.from_pydict({
-        k: pa.array([v], pa.int32() if k in ("id_bytes", "low_bits") else kinds[type(v)]) for k, v in row.items()})
+        k: pa.array([v], pa.int32() if k in ("part", "number", "id_bytes", "low_bits") else kinds[type(v)]) for k, v in row.items()})
 
 
 def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int = END_OF_TEXT, id_bytes: int = 2,
@@ -158,6 +161,7 @@ def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int
 
     def encode(batches):
         encoder, held = WordEncoder(tokenizer_path), ([], [], [])
+        part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for lo, texts in text_slices(batch.column(1)):
                 ids, counts = encoder.encode(texts)
@@ -165,19 +169,19 @@ def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int
                 held[1].append(np.insert(ids, np.cumsum(counts), end_id))
                 held[2].append(counts + 1)
                 if sum(map(len, held[1])) >= SHARD_TOKENS:
-                    yield _shard(*held, id_bytes)
-                    held = ([], [], [])
+                    yield _shard(part, number, *held, id_bytes)
+                    held, number = ([], [], []), number + 1
         if held[0]:
-            yield _shard(*held, id_bytes)
+            yield _shard(part, number, *held, id_bytes)
 
-    (docs.repartitionByRange(partitions, "id").sortWithinPartitions("id").mapInArrow(encode, SHARD)
+    # The hash lets rows with one id, or none, lie in several ranges.
+    (docs.repartitionByRange(partitions, "id", F.xxhash64("text")).sortWithinPartitions("id").mapInArrow(encode, SHARD)
      .write.option("compression", "zstd").parquet(out_dir))
 
 
 def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per document of the written files: id, offset of its first token id, count, and a checksum of its ids."""
     shards = spark.read.parquet(out_dir)
-    sizes = shards.select("first_id", "n_tokens", F.crc32("doc_ids").alias("mark"))
 
     def open_shards(batches):
         for batch in batches:
@@ -186,21 +190,23 @@ def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(s["token_ids"], f"<u{s['id_bytes']}").astype("<u4")
                 yield pa.RecordBatch.from_pydict({
-                    "first_id": np.full(len(ends), s["first_id"]),
-                    "mark": np.full(len(ends), zlib.crc32(s["doc_ids"])),
+                    "part": np.full(len(ends), s["part"], np.int32), "number": np.full(len(ends), s["number"], np.int32),
                     "doc_id": np.frombuffer(s["doc_ids"], "<i8"), "inside": starts, "n_tokens": ends - starts,
                     "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)], np.int64)})
 
-    # One row for each shard of millions of ids: few enough to be added up in one place.
-    before, offsets = 0, []
-    for row in sizes.orderBy("first_id", "mark").toLocalIterator():
-        offsets.append((row.first_id, row.mark, before))
-        before += row.n_tokens
-    offsets = spark.createDataFrame(offsets, "first_id long, mark long, before long")
+    def total_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sizes = shards.select("part", "number", "n_tokens")
+    # One row for each range of ids, however many shards there are: few enough for a window over all.
+    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).select(
+        "part", total_before(Window.orderBy("part")).alias("before_part"))
+    offsets = sizes.select("part", "number", total_before(Window.partitionBy("part").orderBy("number")).alias("before")
+                           ).join(parts, "part")
     found = shards.mapInArrow(
-        open_shards, "first_id long, mark long, doc_id long, inside long, n_tokens long, ids_crc32 long")
-    return found.join(offsets, ["first_id", "mark"]).select(
-        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
+        open_shards, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(offsets, ["part", "number"]).select(
+        "doc_id", (F.col("before_part") + F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def read_document(spark: SparkSession, out_dir: str, doc_id: int | None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Stages that prepare documents for training, on small made-up tables."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from botsift.llm.language_id import has_letter
 from botsift.llm.sampling import bounded_sample
-from corpus_pipeline import keep_known_languages, keep_one_of_each_group
+from corpus_pipeline import STAGES, keep_known_languages, keep_one_of_each_group
 
 
 def stored(spark, tmp_path, rows, schema="doc_id long, text string, lang string"):
@@ -43,6 +44,26 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
 
 
+def test_predicted_language_decides_and_fills_gaps(spark, tmp_path):
+    # Invented words: one language writes only b and a, the other only k and o.
+    rng = np.random.default_rng(1)
+    rows = [(i, "".join(rng.choice(list("ba " if i % 2 else "ko "), 200)), "ba" if i % 2 else "ko") for i in range(60)]
+    rows += [(100, "abab baab " * 9, None), (101, "okok kook " * 9, None), (102, "kokko ok " * 9, "ba"), (103, "7", "ba")]
+    docs = stored(spark, tmp_path, [(*r, "extra") for r in rows], "doc_id long, text string, lang string, found string")
+    every = keep_known_languages(spark, docs, "")
+    assert every.columns == docs.columns
+    assert {r.doc_id: r.lang for r in every.filter("doc_id >= 100").collect()} == {100: "ba", 101: "ko", 102: "ba"}
+    kept = keep_known_languages(spark, docs, "", wanted=["ba"])
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(1, 60, 2), 100]
+
+
+def test_stages_of_an_empty_table(spark, tmp_path):
+    docs = stored(spark, tmp_path, [], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in STAGES:
+        assert stage(spark, docs, str(tmp_path)).collect() == [], name
+
+
 def test_extra_columns_of_any_name_stay(spark, tmp_path):
     extra = "row string, file int, place string, number int, component_id int, doc string"
     rows = [(1, "one two", "en", "r", 1, "p", 2, 3, "d"), (2, "one two", "en", "s", 4, "q", 5, 6, "e")]

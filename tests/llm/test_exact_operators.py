@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from botsift.llm.decontamination import LEAST_CHARS, best_match, leaks
+from botsift.llm.decontamination import LEAST_CHARS, Matcher, best_match, leaks
 from botsift.llm.jaccard_join import Bands, allocate, segment_keys, similar_groups
 from botsift.llm.substring_dedup import remove_repeats
 from botsift.llm import vector_blocks as vb
@@ -120,6 +120,33 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_left_alone(spark):
         1: [(7, 0), (9, 0)], 2: [(7, 2), (9, 0)], 3: [(9, 0)], 4: [], 5: []}
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, p in enumerate(a, 1):
+        last, row = row, [i]
+        for j, c in enumerate(b, 1):
+            row.append(min(last[j - 1] + (p != c), last[j] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def test_positions_of_leaks_equal_all_alignments():
+    rng = np.random.default_rng(8)
+    found = 0
+    for _ in range(40):
+        item = "".join(rng.choice(list("abcdef"), 20))
+        changed = list(item)
+        for _ in range(rng.integers(0, 4)):
+            at = rng.integers(len(changed))
+            changed[at:at + rng.integers(2)] = rng.choice(list("abcdef"), rng.integers(2))
+        text = "xyz" + "".join(changed) + "xx" + "".join(rng.choice(list("abcdef"), 6))
+        distance, stop, length = min((edit_distance(item, text[a:b]), b, b - a)
+                                     for b in range(len(text) + 1) for a in range(max(0, b - 23), b))
+        expected = [{"item_id": 1, "distance": distance, "start": stop - length, "stop": stop}] if distance <= 2 else []
+        assert Matcher([(1, item)], 0.1, least_chars=10).search(text) == expected
+        found += len(expected)
+    assert 10 < found
+
+
 def test_short_items_are_found_as_whole_words_only(spark):
     items = spark.createDataFrame([(1, "Who  wrote it?"), (2, "art"), (3, "你好"), (4, " ")], "item_id long, text string")
     rows = [(1, "q: who wrote\nit? a: nobody"), (2, "who wrote it"), (3, "a party, then art."), (4, "parts"), (5, "说你好吗")]
