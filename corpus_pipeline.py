@@ -1,6 +1,6 @@
 """Prepare a document table for training: five stages, each written as Parquet and read by the next.
 
-Documents without a recognisable language are dropped, one document of each group
+Documents without a recognisable or wanted language are dropped, one document of each group
 of near duplicates stays, documents that hold benchmark passages are dropped,
 secrets are masked, and what is left is encoded into vocabulary pieces.
 """
@@ -8,9 +8,10 @@ secrets are masked, and what is left is encoded into vocabulary pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import decontamination, jaccard_join, language_id, secrets, sentencepieces
@@ -21,13 +22,29 @@ NEAR_WORDS = 5
 NEAR_PERCENT = 80
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letters in it.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str,
+                         wanted: Sequence[str] | None = None) -> DataFrame:
+    """Drop documents whose language cannot be told (no text, or no letters in it) or is not among ``wanted``.
 
-    Without any labels to learn from, languages have no names, but texts with letters stay.
+    The predicted language decides, and fills in ``lang`` where that is NULL.  By default every
+    language is wanted.  Without any labels to learn from, languages have no names, and texts
+    with letters stay.
     """
     found = language_id.language(F.col("text"), language_id.fit(docs))
-    return docs.filter(~found["lang"].eqNullSafe(language_id.UNKNOWN))
+
+    def stays(found: Column) -> Column:
+        known = ~found["lang"].eqNullSafe(language_id.UNKNOWN)
+        return known if wanted is None else known & F.coalesce(found["lang"].isin(*wanted), F.lit(True))
+
+    # As part of the explode, the test does not make the network read each text twice.
+    rows = docs.select(whole_row(docs), F.explode(F.filter(F.array(found), stays)).alias("found"))
+    return rows.select(*[F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`")
+                         for c in docs.columns])
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one struct, whose name hides theirs."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -36,9 +53,8 @@ def numbered(docs: DataFrame) -> DataFrame:
     The number is made of the row's file and its place there.  A table that does not come
     straight from files is stored first.
     """
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     try:
-        places = docs.select(whole, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+        places = docs.select(whole_row(docs), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     except AnalysisException:
         return numbered(materialize(docs))
     paths = sorted(r.file for r in places.select("file").distinct().collect())
