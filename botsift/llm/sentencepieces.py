@@ -6,9 +6,10 @@ keeps those that are pieces, and these edges, grouped by word, form a lattice.
 fold over its positions (Viterbi) finds the path of the highest total score.
 Characters that no piece covers are written as bytes.
 
-Documents travel in compressed slices.  A slice asks each bucket of the vocabulary
-for its words with one packed row, and gets one packed row of piece ids back, so no
-task needs the whole vocabulary and few bytes are shuffled beside the texts.
+Documents travel in compressed slices, each a list of distinct words and the number of
+every word in it.  A slice asks each bucket of the vocabulary for its words with one
+packed row, and gets one packed row of piece ids back, so no task needs the whole
+vocabulary, texts are cut into words once, and few bytes are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,8 +39,9 @@ WORD = re.compile(r" *[^ \n]+| +|\n")
 BYTES_PENALTY = 10.0
 # Characters of a long word that are exploded together, and positions folded at once.
 CHUNK, BLOCK = 256, 256
-# Text of a slice, and of the documents in it that are looked up at once; both bound the memory of a task.
-SLICE_BYTES, LOOKUP_BYTES = 8 << 20, 1 << 20
+# Text of a slice, encoded words sent on together, and documents decoded together; they bound the memory of a task.
+SLICE_BYTES, SENT_WORDS, DECODED_DOCS = 8 << 20, 1 << 18, 256
+SLICE = "slice string, docs binary, words binary, numbers binary"
 
 
 class Pieces:
@@ -151,32 +154,37 @@ def _best_edges(longest: int) -> Column:
     return F.aggregate("blocks", origin, add_block, lambda s: F.flatten(s["done"]))
 
 
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, ids) for distinct, non-empty words."""
+def _best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     edge = "struct<start:int,score:double,piece_id:int>"
     lattice = _edges(words, pieces).mapInArrow(_lattices, f"word string, blocks array<array<array<{edge}>>>")
-    byte_ids = pieces.byte_ids
+    return lattice.select("word", _best_edges(pieces.longest).alias("best"))
+
+
+def _walk_back(batches: Iterator[pa.RecordBatch], byte_ids: list[int]) -> Iterator[pa.RecordBatch]:
+    """(word, ids) from the best edge at each position."""
+    for batch in batches:
+        ids, ends = [], [0]
+        best = batch["best"]
+        start, piece = (best.flatten().field(n).to_pylist() for n in ("start", "piece_id"))
+        last = -1
+        for word, size in zip(batch["word"].to_pylist(), pc.list_value_length(best).to_pylist()):
+            taken, at = [], size
+            while at:
+                chosen = piece[last + at]
+                before = start[last + at]
+                taken += [chosen] if chosen >= 0 else [byte_ids[b] for b in reversed(word[before].encode())]
+                at = before
+            ids += reversed(taken)
+            ends.append(len(ids))
+            last += size
+        yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+
 
-    def walk_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = [], [0]
-            best = batch["best"]
-            start, piece = (best.flatten().field(n).to_pylist() for n in ("start", "piece_id"))
-            last = -1
-            for word, size in zip(batch["word"].to_pylist(), pc.list_value_length(best).to_pylist()):
-                taken, at = [], size
-                while at:
-                    chosen = piece[last + at]
-                    before = start[last + at]
-                    taken += [chosen] if chosen >= 0 else [byte_ids[b] for b in reversed(word[before].encode())]
-                    at = before
-                ids += reversed(taken)
-                ends.append(len(ids))
-                last += size
-            yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
-
-    return lattice.select("word", _best_edges(pieces.longest).alias("best")).mapInArrow(walk_back, "word string, ids array<int>")
+def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """(word, ids) for distinct, non-empty words."""
+    byte_ids = pieces.byte_ids
+    return _best_paths(words, pieces).mapInArrow(lambda batches: _walk_back(batches, byte_ids), "word string, ids array<int>")
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -194,22 +202,47 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack documents into slices, each named by a digest of what it holds."""
     for batch in batches:
         for lo, texts in text_slices(batch.column(1), SLICE_BYTES):
-            body = _packed(pa.Table.from_batches([batch.slice(lo, len(texts))]))
-            yield pa.RecordBatch.from_pydict({"slice": [hashlib.md5(body).hexdigest()], "body": [body]})
-
-
-def _words(text: str | None) -> list[str]:
+            number: defaultdict[str, int] = defaultdict()
+            number.default_factory = number.__len__
+            numbers, first = array("i"), [0]
+            for text in texts:
+                numbers.extend(map(number.__getitem__, _words(text.as_py())))
+                first.append(len(numbers))
+            own = batch.slice(lo, len(texts))
+            # Bytes of equal weight stand together, which compresses best.
+            by_weight = np.frombuffer(numbers.tobytes(), np.uint8).reshape(-1, 4).T.ravel()
+            packed = {"docs": _packed(pa.table({"id": own["id"], "n_words": pa.array(
+                          np.diff(first), pa.int32(), mask=own["text"].is_null().to_numpy(zero_copy_only=False))})),
+                      "words": _packed(pa.table({"word": pa.array(list(number), pa.string())})),
+                      "numbers": _packed(pa.table({"byte": by_weight}))}
+            name = hashlib.md5(b"".join(packed.values())).hexdigest()
+            yield pa.RecordBatch.from_pydict({"slice": [name], **{k: pa.array([v], pa.binary()) for k, v in packed.items()}})
+
+
+def _words(text: str) -> list[str]:
     return WORD.findall(" " + text) if text else []
 
 
-def _by_bucket(words: set[str], buckets: int) -> dict[int, list[str]]:
-    """The words each bucket is asked for, in the order of asking."""
-    found: dict[int, list[str]] = {}
-    for word in sorted(words):
-        found.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+def _by_bucket(words: pa.ChunkedArray, buckets: int) -> dict[int, list[int]]:
+    """Positions of the words that each bucket holds, in the order of asking."""
+    texts, found = words.to_pylist(), defaultdict(list)
+    for i in sorted(range(len(texts)), key=texts.__getitem__):
+        found[zlib.crc32(texts[i].encode()) % buckets].append(i)
     return found
 
 
+def _sent_to_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Encoded words in packed rows, one for each bucket and ``SENT_WORDS`` words."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        held += [] if batch is None else [batch]
+        if held and (batch is None or sum(map(len, held)) >= SENT_WORDS):
+            known, held = pa.Table.from_batches(held), []
+            of = _by_bucket(known["word"], buckets)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(list(of), pa.int32()), "known": pa.array(
+                [_packed(known.take(at)) for at in of.values()], pa.binary())})
+
+
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every whole text: the id column and ``piece_ids``, one row for each input row.
 
@@ -218,55 +251,48 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     """
     _, buckets = ex.counts(docs)
     slices = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
-                         ).mapInArrow(_slices, "slice string, body binary")
+                         ).mapInArrow(_slices, SLICE)
+    byte_ids = pieces.byte_ids
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        texts = _unpacked(table["body"][0])["text"]
-        asked = _by_bucket({w for text in texts for w in _words(text.as_py())}, buckets)
+        words = _unpacked(table["words"][0])
+        asked = _by_bucket(words["word"], buckets)
         return pa.table({"slice": pa.array([key[0].as_py()] * len(asked), pa.string()),
                          "bucket": pa.array(list(asked), pa.int32()),
-                         "words": pa.array([_packed(pa.table({"word": w})) for w in asked.values()], pa.binary())})
+                         "words": pa.array([_packed(words.take(at)) for at in asked.values()], pa.binary())})
 
     def distinct(table: pa.Table) -> pa.Table:
         return pa.table({"word": pc.unique(pa.concat_tables(map(_unpacked, table["words"]))["word"])})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = pa.concat_tables(map(_unpacked, known["known"])).combine_chunks()
         words, ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
         return asked.select(["slice", "bucket"]).append_column("ids", pa.array(
             [_packed(pa.table({"ids": ids.take(pc.index_in(_unpacked(w)["word"], value_set=words).combine_chunks())}))
              for w in asked["words"]], pa.binary()))
 
     def look_up(table: pa.Table, replies: pa.Table) -> pa.Table:
-        docs = _unpacked(table["body"][0])
-        asked = _by_bucket({w for text in docs["text"] for w in _words(text.as_py())}, buckets)
-        entry: dict[str, int] = {}
-        flat, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        docs, words, numbers = (_unpacked(table[c][0]) for c in ("docs", "words", "numbers"))
+        asked = _by_bucket(words["word"], buckets)
+        entry, known, n = np.zeros(len(words), np.int32), [pa.array([], pa.list_(pa.int32()))], 0
         for bucket, body in zip(replies["bucket"].to_pylist(), replies["ids"]):
-            ids = _unpacked(body)["ids"].combine_chunks()
-            entry.update(zip(asked.pop(bucket), range(len(entry), len(entry) + len(ids))))
-            flat.append(ids.flatten().to_numpy())
-            sizes.append(pc.list_value_length(ids).to_numpy().astype(np.int64))
-        every, ends = np.concatenate(flat), np.append(0, np.cumsum(np.concatenate(sizes)))
-        found = []
-        for lo, texts in text_slices(docs["text"], LOOKUP_BYTES):
-            at, first = array("q"), [0]
-            for text in texts:
-                at.extend(map(entry.__getitem__, _words(text.as_py())))
-                first.append(len(at))
-            at = np.frombuffer(at, np.int64) if at else np.zeros(0, np.int64)
-            size = ends[at + 1] - ends[at]
-            before = np.append(0, np.cumsum(size))
-            taken = every[np.arange(before[-1]) + np.repeat(ends[at] - before[:-1], size)]
-            own = docs.slice(lo, len(texts))
-            found.append(pa.table({"id": own["id"], "piece_ids": pa.ListArray.from_arrays(
-                pa.array(before[first], pa.int32()), pa.array(taken, pa.int32()), mask=own["text"].combine_chunks().is_null())}))
-        return pa.concat_tables(found * len(table))  # equal slices have one name
+            known.append(_unpacked(body)["ids"].combine_chunks())
+            entry[asked.pop(bucket)] = np.arange(n, n + len(known[-1]))
+            n += len(known[-1])
+        if asked:
+            raise ValueError(f"no reply for the words of {len(asked)} buckets")
+        numbers = np.ascontiguousarray(numbers["byte"].to_numpy().reshape(4, -1).T).view(np.int32).ravel()
+        found = pa.concat_arrays(known).take(pa.array(entry[numbers]))
+        n_words = docs["n_words"].combine_chunks()
+        first = np.append(0, np.cumsum(n_words.fill_null(0).to_numpy()))
+        ids = pa.ListArray.from_arrays(found.offsets.take(pa.array(first)), found.flatten(), mask=n_words.is_null())
+        return pa.concat_tables([pa.table({"id": docs["id"], "piece_ids": ids})] * len(table))  # equal slices have one name
 
     asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
     # Dealing the words out anew also ends the stage, so that fewer Python workers stand side by side.
     words = asked.groupBy("bucket").applyInArrow(distinct, "word string").repartition(buckets, "word")
-    known = encode_words(words, pieces)
-    known = known.select((F.crc32(F.col("word").cast("binary")) % buckets).cast("int").alias("bucket"), "word", "ids")
+    known = _best_paths(words, pieces).mapInArrow(
+        lambda batches: _sent_to_buckets(_walk_back(batches, byte_ids), buckets), "bucket int, known binary")
     replies = (asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
                .applyInArrow(answer, "slice string, bucket int, ids binary"))
     return (slices.groupBy("slice").cogroup(replies.groupBy("slice"))
@@ -274,15 +300,23 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
 
 
 def decode(piece_ids: Column, pieces: Pieces) -> Column:
-    """The text of a list of piece ids; NULL for NULL."""
+    """The text of a list of piece ids; NULL for NULL.  Bytes that form no character become U+FFFD."""
     raw = {i: t.encode() for i, t in pieces.texts.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-    table = [raw.get(i, b"") for i in range(pieces.size)]
+    table = pa.array([raw.get(i, b"") for i in range(pieces.size)], pa.binary())
+
+    def texts(lists: pa.Array) -> pa.Array:
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(lists.flatten()),
+                                                         mask=lists.is_null()), b"")
+        try:
+            whole = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            whole = pa.array([t if t is None else t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(whole, 1)  # without the space that encoding puts first
 
     def join(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array([b"".join(map(table.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")[1:]
-                         if known else None for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
+        return pa.concat_arrays([pa.array([], pa.string()), *(
+            texts(lists.slice(lo, DECODED_DOCS)) for lo in range(0, len(lists), DECODED_DOCS))])
 
     return F.arrow_udf(join, "string", F.ArrowUDFType.SCALAR)(piece_ids)
 
