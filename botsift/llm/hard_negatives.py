@@ -29,8 +29,8 @@ POSITIVES, NEGATIVES = 5, 3
 # A hard negative scores between these percentages of the positive's score.
 LOW_PERCENT, HIGH_PERCENT = 50, 95
 PLANES = 4
-# Queries whose intervals are worked out at once; bounds the working arrays of a task.
-QUERIES_AT_ONCE = 128
+# Queries and candidates whose intervals are worked out at once, so that the working arrays stay in the processor's cache.
+QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 256, 1024
 FOUND = "anchor_id long, other_id long, score long"
 NEAR = "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"
 
@@ -64,26 +64,42 @@ def encode(vectors: np.ndarray) -> Codes:
 def intervals(queries: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest inner product of each query with each coded vector."""
     width = queries.shape[1]
+    root = np.sqrt(width)
     turned = queries @ rotation(width)
     low = turned.min(axis=1, keepdims=True)
     step = np.maximum((turned.max(axis=1, keepdims=True) - low) / ((1 << PLANES) - 1), 1e-300)
     level = np.rint((turned - low) / step).astype(np.uint8)
     missed = np.linalg.norm(turned - low - step * level, axis=1, keepdims=True)
-    ones = np.bitwise_count(codes.bits).sum(axis=1, dtype=np.int32)
-    along = low * (2.0 * ones - width)
+    size = np.linalg.norm(turned, axis=1, keepdims=True)
+    whole = np.uint16 if width << PLANES < 1 << 16 else np.uint32
+    counts = np.zeros((len(queries), len(codes.length)), whole)
     for plane in range(PLANES):
         bits = _words((level >> plane) & 1)
-        both = np.zeros((len(queries), len(ones)), np.int32)
         for word in range(bits.shape[1]):
-            both += np.bitwise_count(bits[:, word, None] & codes.bits[None, :, word])
-        along += step * (1 << plane) * (2 * both - np.bitwise_count(bits).sum(axis=1, dtype=np.int32)[:, None])
-    along /= np.sqrt(width)
-    size = np.linalg.norm(turned, axis=1, keepdims=True)
-    across = np.sqrt(np.maximum(size ** 2 - np.maximum(np.abs(along) - missed, 0) ** 2, 0))
-    middle = codes.length * codes.align * along
-    # The last term covers the rounding of all steps before it.
-    half = codes.length * (codes.align * missed + np.sqrt(1 - codes.align ** 2) * across + 1e-6 * size) + 1e-6
-    return middle - half, middle + half
+            counts += np.bitwise_count(bits[:, word, None] & codes.bits[None, :, word]) * whole(1 << plane)
+    ones = np.bitwise_count(codes.bits).sum(axis=1, dtype=np.int64)
+
+    def single(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.float32)
+
+    along = counts * single(2 * step / root)
+    along += single(np.hstack([low, -step * level.sum(axis=1, keepdims=True)]) / root) @ single(
+        np.stack([2 * ones - width, np.ones(len(ones))]))
+    # How far single precision may be off, as a part of the query's length, and what that makes of the root below.
+    off = 1e-6 * (8 + root)
+    half = np.abs(along)
+    half -= single(missed)
+    np.maximum(half, 0, out=half)
+    half *= half
+    np.subtract(single(size ** 2), half, out=half)
+    np.maximum(half, 0, out=half)
+    np.sqrt(half, out=half)
+    aside = codes.length * np.sqrt(1 - codes.align ** 2)
+    half *= single(aside)
+    half += single(np.hstack([missed, size, np.ones_like(size)])) @ single(np.stack([
+        codes.length * codes.align, np.sqrt(2 * off) * aside + off * codes.length, np.full(len(aside), 1e-6)]))
+    along *= single(codes.length * codes.align)
+    return along - half, along + half
 
 
 def _coded(blocks: DataFrame) -> DataFrame:
@@ -93,7 +109,7 @@ def _coded(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1)
-                codes = encode(vb.integers(row["vector"][0].as_py()).reshape(-1, row["width"][0].as_py()).astype(float))
+                codes = encode(vb.vectors_of(row.select(["id", "width", "vector"]).to_pylist()[0]).astype(float))
                 for name, values in codes._asdict().items():
                     row = row.append_column(name, pa.array([values.tobytes()], pa.binary()))
                 yield row
@@ -103,65 +119,94 @@ def _coded(blocks: DataFrame) -> DataFrame:
 
 
 class _Pair(NamedTuple):
-    """A block of queries and a block of candidates, unpacked."""
+    """Some queries of a block and some candidates, with the intervals of their scores."""
 
+    part: slice  # of the block of queries
     q: dict[str, np.ndarray]
     c: dict[str, np.ndarray]
-    codes: Codes
-
-    def spans(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        for at in range(0, len(self.q["id"]), QUERIES_AT_ONCE):
-            part = slice(at, at + QUERIES_AT_ONCE)
-            yield part, *intervals(self.q["vector"][part].astype(float), self.codes)
-
-
-def _unpack(query: dict, candidate: dict) -> _Pair:
-    def whole(row: dict) -> dict[str, np.ndarray]:
-        found = {n: vb.integers(v) for n, v in row.items() if n != "width" and n not in Codes._fields}
-        return found | {"vector": found["vector"].reshape(-1, row["width"])}
-
-    codes = Codes(np.frombuffer(candidate["bits"], np.uint64).reshape(len(candidate["id"]) // 8, -1),
-                  np.frombuffer(candidate["length"]), np.frombuffer(candidate["align"]))
-    return _Pair(whole(query), whole(candidate), codes)
+    least: np.ndarray
+    most: np.ndarray
+
+    def scored(self, fits: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, candidate and score of those pairs in ``fits`` that score from ``bottom`` to ``top`` of their query."""
+        reaches = fits & (self.most >= vb.below(bottom)[:, None]) & (self.least <= -vb.below(-top)[:, None])
+        return vb.scores_between(self.q["vector"], self.c["vector"], reaches, bottom, top)
+
+
+def _pairs(query: dict, candidates: list[dict]) -> Iterator[_Pair]:
+    asked = {"id": vb.integers(query["id"]), "label": vb.integers(query["label"]), "vector": vb.vectors_of(query)}
+    for block in candidates:
+        given = {"id": vb.integers(block["id"]), "label": vb.integers(block["label"]), "vector": vb.vectors_of(block)}
+        codes = Codes(np.frombuffer(block["bits"], np.uint64).reshape(len(given["id"]), -1),
+                      np.frombuffer(block["length"]), np.frombuffer(block["align"]))
+        for start in range(0, len(given["id"]), CANDIDATES_AT_ONCE):
+            some = slice(start, start + CANDIDATES_AT_ONCE)
+            own, c = Codes(*(x[some] for x in codes)), {n: x[some] for n, x in given.items()}
+            for at in range(0, len(asked["id"]), QUERIES_AT_ONCE):
+                part = slice(at, at + QUERIES_AT_ONCE)
+                q = {n: x[part] for n, x in asked.items()}
+                yield _Pair(part, q, c, *intervals(q["vector"].astype(float), own))
 
 
 def _positives(k: int):
-    def search(query: dict, candidate: dict) -> Iterator[dict[str, np.ndarray]]:
-        pair = _unpack(query, candidate)
-        for part, least, most in pair.spans():
-            ids, labels = pair.q["id"][part], pair.q["label"][part]
-            fits = (labels[:, None] == pair.c["label"]) & (ids[:, None] != pair.c["id"])
-            least[~fits] = -np.inf
-            # The k-th greatest lower bound is a score that the k best reach for certain.
-            certain = np.partition(least, -k, axis=1)[:, -k] if least.shape[1] >= k else np.full(len(ids), -np.inf)
-            a, b = np.nonzero(fits & (most >= certain[:, None]))
-            score = vb.scores_of(pair.q["vector"][part], pair.c["vector"], a, b)
-            best = vb.best_of_each(a, score, pair.c["id"][b], k)
-            yield {"anchor_id": ids[a[best]], "other_id": pair.c["id"][b[best]], "score": score[best]}
+    def search(query: dict, candidates: list[dict]) -> Iterator[dict[str, np.ndarray]]:
+        certain = np.full(len(query["id"]) // 8, -np.inf)  # scores that k candidates reach for certain
+        for pair in _pairs(query, candidates):
+            part, q, c = pair.part, pair.q, pair.c
+            fits = (q["label"][:, None] == c["label"]) & (q["id"][:, None] != c["id"])
+            certain[part] = vb.raised(certain[part], np.where(fits, pair.least, np.float32(-np.inf)), k)
+            a, b, score = pair.scored(fits, certain[part], np.full(len(fits), np.inf))
+            best = vb.best_of_each(a, score, c["id"][b], k)
+            certain[part] = _reached(certain[part], a[best], score[best], k)
+            yield {"anchor_id": q["id"][a[best]], "other_id": c["id"][b[best]], "score": score[best]}
 
     return search
 
 
+def _reached(certain: np.ndarray, query: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The greater of ``certain`` and the least of a query's scores, where it has ``k``."""
+    least = np.full(len(certain), np.inf)
+    np.minimum.at(least, query, score)
+    return np.where(np.bincount(query, minlength=len(certain)) >= k, np.maximum(certain, least), certain)
+
+
 def _negatives(positives: int, k: int, low: int, high: int):
-    def search(query: dict, candidate: dict) -> Iterator[dict[str, np.ndarray]]:
-        pair = _unpack(query, candidate)
-        matches = [(pair.q[f"id{i}"], pair.q[f"score{i}"], pair.q[f"known{i}"] > 0) for i in range(positives)]
-        bounds = np.stack([np.where(known, score, 0) for _, score, known in matches])
-        bottom, top = bounds.min(axis=0) * low / 100, bounds.max(axis=0) * high / 100
-        for part, least, most in pair.spans():
-            fits = pair.q["label"][part][:, None] != pair.c["label"]
-            a, b = np.nonzero(fits & (most >= bottom[part][:, None]) & (least <= top[part][:, None]))
-            score = vb.scores_of(pair.q["vector"][part], pair.c["vector"], a, b)
-            for ids, scores, known in matches:
+    def search(query: dict, candidates: list[dict]) -> Iterator[dict[str, np.ndarray]]:
+        matches = [(vb.integers(query[f"id{i}"]), vb.integers(query[f"score{i}"]), vb.integers(query[f"known{i}"]) > 0)
+                   for i in range(positives)]
+        # For each match, the score that k of its negatives reach, at first the least allowed; a margin covers rounding.
+        certain = np.stack([np.where(known, score * (low / 100) - np.abs(score) * 1e-12 - 1, np.inf) for _, score, known in matches])
+        top = np.max([np.where(known, score * (high / 100) + np.abs(score) * 1e-12 + 1, -np.inf) for _, score, known in matches], axis=0)
+        for pair in _pairs(query, candidates):
+            part, q, c = pair.part, pair.q, pair.c
+            a, b, score = pair.scored(q["label"][:, None] != c["label"], certain[:, part].min(axis=0), top[part])
+            for i, (ids, scores, known) in enumerate(matches):
                 wanted = scores[part][a]
-                held = np.flatnonzero(known[part][a] & (low * wanted <= 100 * score) & (100 * score <= high * wanted))
-                best = held[vb.best_of_each(a[held], score[held], pair.c["id"][b[held]], k)]
-                yield {"anchor_id": pair.q["id"][part][a[best]], "positive_id": ids[part][a[best]], "positive_score": wanted[best],
-                       "negative_id": pair.c["id"][b[best]], "negative_score": score[best]}
+                held = np.flatnonzero(known[part][a] & (score >= certain[i, part][a]) & (low * wanted <= 100 * score)
+                                      & (100 * score <= high * wanted))
+                best = held[vb.best_of_each(a[held], score[held], c["id"][b[held]], k)]
+                certain[i, part] = _reached(certain[i, part], a[best], score[best], k)
+                yield {"anchor_id": q["id"][a[best]], "positive_id": ids[part][a[best]], "positive_score": wanted[best],
+                       "negative_id": c["id"][b[best]], "negative_score": score[best]}
 
     return search
 
 
+def _first_of_cell(search, keys: list[str], score: str, other: str, k: int):
+    """``search``, with only the ``k`` first rows of each key for all candidates together."""
+
+    def run(query: dict, candidates: list[dict]) -> Iterator[dict[str, np.ndarray]]:
+        found = list(search(query, candidates))
+        if found:
+            rows = {n: np.concatenate([f[n] for f in found]) for n in found[0]}
+            order, group = np.lexsort([rows[n] for n in keys]), np.zeros(len(rows[score]), np.int64)
+            group[order[1:]] = np.cumsum(np.any([np.diff(rows[n][order]) != 0 for n in keys], axis=0))
+            best = vb.best_of_each(group, rows[score], rows[other], k)
+            yield {n: values[best] for n, values in rows.items()}
+
+    return run
+
+
 def _first(rows: DataFrame, keys: list[str], score: str, other: str, k: int) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(F.desc(score), other)
     return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -183,7 +228,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     blocks, _ = vb.pack(whole, vb.BLOCK_ROWS, ["label"])
     coded, anchors = _coded(blocks), whole.filter(is_anchor)
     asked, count = vb.pack(anchors, vb.QUERY_ROWS, ["label"])
-    best = _first(vb.compare(coded, asked, count, _positives(positives), FOUND), ["anchor_id"], "score", "other_id", positives)
+    order = (["anchor_id"], "score", "other_id", positives)
+    best = _first(vb.compare(coded, asked, count, _first_of_cell(_positives(positives), *order), FOUND), *order)
 
     listed = best.groupBy(F.col("anchor_id").alias("id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "other_id", "score"))).alias("found"))
@@ -193,8 +239,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     matched = materialize(anchors.join(listed, "id").select("id", "label", "vector", *[
         F.coalesce(v, F.lit(0)).alias(n) for n, v in (columns | known).items()]))
     asked, count = vb.pack(matched, vb.QUERY_ROWS, ["label", *columns, *known])
-    found = vb.compare(coded, asked, count, _negatives(positives, negatives, low, high), NEAR)
-    return _first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
+    order = (["anchor_id", "positive_id"], "negative_score", "negative_id", negatives)
+    found = vb.compare(coded, asked, count, _first_of_cell(_negatives(positives, negatives, low, high), *order), NEAR)
+    return _first(found, *order).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 

@@ -36,14 +36,18 @@ def to_cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ((vectors - low) // step).astype(np.uint8), low, step
 
 
-def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest inner product of each query with any vector in the cells."""
+def bounds(queries: np.ndarray, cells: np.ndarray, low: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of the inner product of each query with any vector in the cells.
+
+    Returns a matrix (queries by rows of cells), and what to add to each of its rows for the
+    least and for the greatest product.
+    """
     asked = queries.astype(float)
-    start = (asked @ low)[:, None] + (asked * step) @ cells.T.astype(float)
-    # Covers the rounding of very large products.
-    slack = 1e-12 * (np.abs(asked) @ (np.abs(low) + step * CELLS))
-    return (start + (np.minimum(asked, 0) @ (step - 1) - slack)[:, None],
-            start + (np.maximum(asked, 0) @ (step - 1) + slack)[:, None])
+    inner = (asked * step).astype(np.float32) @ cells.T.astype(np.float32)
+    # Covers the rounding of single precision, and of very large products.
+    slack = np.abs(asked) @ (2.0 ** -22 * (len(step) + 4) * step * CELLS + 1e-12 * np.abs(low))
+    start = asked @ low
+    return inner, start + np.minimum(asked, 0) @ (step - 1) - slack, start + np.maximum(asked, 0) @ (step - 1) + slack
 
 
 def approximation_file(vectors: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def approximation_file(vectors: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = to_cells(vb.integers(row["vector"]).reshape(-1, row["width"]))
+                found = to_cells(vb.vectors_of(row).astype(np.int64))
                 yield pa.RecordBatch.from_pylist([{
                     "block": row["block"], "width": row["width"], "id": row["id"],
                     **{name: values.tobytes() for name, values in zip(("cells", "low", "step"), found)}}],
@@ -66,18 +70,25 @@ def approximation_file(vectors: DataFrame) -> DataFrame:
 def possible_neighbours(file: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, id, least, most): candidates that may be among the ``k`` best, with bounds of their scores."""
 
-    def search(query: dict, candidate: dict) -> Iterator[dict[str, np.ndarray]]:
-        width, ids = query["width"], vb.integers(candidate["id"])
-        cells = np.frombuffer(candidate["cells"], np.uint8).reshape(-1, width)
-        asked = vb.integers(query["vector"]).reshape(-1, width)
-        for at in range(0, len(asked), QUERIES_AT_ONCE):
-            own = vb.integers(query["id"])[at:at + QUERIES_AT_ONCE]
-            least, most = bounds(asked[at:at + QUERIES_AT_ONCE], cells, *(vb.integers(candidate[n]) for n in ("low", "step")))
-            other = own[:, None] != ids
-            least[~other] = -np.inf
-            certain = np.partition(least, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(own), -np.inf)
-            q, c = np.nonzero(other & (most >= certain[:, None]))
-            yield {"query_id": own[q], "id": ids[c], "least": least[q, c], "most": most[q, c]}
+    def search(query: dict, candidates: list[dict]) -> Iterator[dict[str, np.ndarray]]:
+        asked, every = vb.vectors_of(query), vb.integers(query["id"])
+        certain = np.full(len(every), -np.inf)  # scores that k candidates reach for certain
+        for candidate in candidates:
+            ids = vb.integers(candidate["id"])
+            cells = np.frombuffer(candidate["cells"], np.uint8).reshape(len(ids), -1)
+            low, step = vb.integers(candidate["low"]), vb.integers(candidate["step"])
+            for at in range(0, len(asked), QUERIES_AT_ONCE):
+                part = slice(at, at + QUERIES_AT_ONCE)
+                own = every[part]
+                inner, least, most = bounds(asked[part], cells, low, step)
+                itself = np.isin(ids, own)
+                inner[:, itself] = np.where(own[:, None] == ids[itself], -np.inf, inner[:, itself])
+                reached = vb.raised(vb.below(certain[part] - least), inner, k)
+                certain[part] = np.maximum(certain[part], reached + least)
+                q, c = np.nonzero(inner >= vb.below(certain[part] - most)[:, None])
+                other = own[q] != ids[c]
+                q, c = q[other], c[other]
+                yield {"query_id": own[q], "id": ids[c], "least": inner[q, c] + least[q], "most": inner[q, c] + most[q]}
 
     asked, count = vb.pack(queries, vb.QUERY_ROWS)
     found = vb.compare(file, asked, count, search, BOUNDS)
