@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from botsift.llm.hard_negatives import hard_negatives
 from botsift.llm.vector_search import top_neighbours
 
 
@@ -24,3 +25,15 @@ def test_neighbours_with_many_partitions(many_rows):
     want = {(q, r + 1, i, scores[q, i]) for q in range(600) for r, i in enumerate(
         sorted(set(range(600)) - {q}, key=lambda i: (-scores[q, i], i))[:2])}
     assert len(found) == 1200 and {(r.query_id, r.rank, r.id, r.score) for r in found} == want
+
+
+def test_negatives_with_many_partitions(many_rows):
+    rows, scores = many_rows
+    want = set()
+    for a in range(600):
+        first = sorted(set(range(600)) - {a}, key=lambda i: (-scores[a, i], i))
+        p = next(i for i in first if i % 2 == a % 2)
+        near = [i for i in first if i % 2 != a % 2 and 50 * scores[a, p] <= 100 * scores[a, i] <= 95 * scores[a, p]][:1]
+        want |= {(a, p, 1, i, scores[a, p], scores[a, i]) for i in near}
+    found = hard_negatives(rows, F.lit(True), positives=1, negatives=1).collect()
+    assert len(found) == len(want) > 500 and set(map(tuple, found)) == want
