@@ -85,13 +85,13 @@ class Distinct(NamedTuple):
         return out
 
 
-def distinct(hashes: np.ndarray, buckets: int, short: bool) -> tuple[Distinct, np.ndarray]:
-    """Sort hashes for sending; returns them with each distinct value (cut to ``SHORT_BITS`` when short)."""
+def distinct(hashes: np.ndarray, buckets: int, short: bool, bits: int = SHORT_BITS) -> tuple[Distinct, np.ndarray]:
+    """Sort hashes for sending; returns them with each distinct value (cut to ``bits`` when short)."""
     bucket = hashes % np.uint64(buckets)
     if short:
-        value = (hashes // np.uint64(buckets)) & np.uint64((1 << SHORT_BITS) - 1)
-        order = np.argsort((bucket << np.uint64(SHORT_BITS)) | value, kind="stable")
-        start, run = runs(((bucket << np.uint64(SHORT_BITS)) | value)[order])
+        value = (hashes // np.uint64(buckets)) & np.uint64((1 << bits) - 1)
+        order = np.argsort((bucket << np.uint64(bits)) | value, kind="stable")
+        start, run = runs(((bucket << np.uint64(bits)) | value)[order])
     else:
         value = hashes
         order = np.lexsort((value, bucket))
@@ -149,16 +149,23 @@ def _reply(table: pa.Table, flags: np.ndarray, lengths: list[int]) -> pa.Table:
         "bits": pa.array([np.packbits(flags[b - n:b]).tobytes() for b, n in zip(ends, lengths)], pa.binary())})
 
 
-def shared_hashes(questions: DataFrame) -> DataFrame:
+def cut_bytes(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest ``size`` bytes of 64-bit integers, one row for each."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size])
+
+
+def shared_hashes(questions: DataFrame, size: int = 4) -> DataFrame:
     """Reply which short hashes stand in two documents or more, one of which holds it as an anchor.
 
-    ``first`` packs ``hash * 4 + 2 * anchor + several`` as 32-bit integers, where
+    ``first`` packs ``hash * 4 + 2 * anchor + several`` as integers of ``size`` bytes, where
     ``several`` says that two documents of the part hold the hash.
     """
 
     def answer(table: pa.Table) -> pa.Table:
-        arrays = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["first"]]
-        sent = np.concatenate(arrays)
+        arrays = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, size) for x in table["first"]]
+        whole = np.zeros((sum(map(len, arrays)), 8), np.uint8)
+        whole[:, :size] = np.concatenate(arrays)
+        sent = whole.view("<u8").ravel()
         order = np.argsort(sent >> 2, kind="stable")
         start, run = runs((sent >> 2)[order])
         marks = np.bitwise_or.reduceat(sent[order] & 3, start)

@@ -33,6 +33,9 @@ SHARE_PERCENT = 90
 SKETCH_WORDS = 8
 # From this many tolerated differences on, segments are many and mostly non-empty.
 MANY_DIFFERENCES = 16
+# Bytes of a key that are sent to look for others like it, two bits of marks included.  With fewer, so many keys of a
+# large corpus look alike by chance that a third of all documents would pass on their sets for nothing.
+KEY_BYTES = 5
 SETS = "id long, n_shingles long, node binary, keys array<long>, shingles array<long>, sketch array<long>"
 
 
@@ -137,7 +140,7 @@ def _part_keys(sets: list[np.ndarray], percent: int, buckets: int):
     keys = [segment_keys(s, bands) if len(s) else np.zeros(0, np.uint64) for s in sets]
     every = np.concatenate(keys or [np.zeros(0, np.uint64)])
     row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    sent, value = ex.distinct(every, buckets, short=True)
+    sent, value = ex.distinct(every, buckets, short=True, bits=8 * KEY_BYTES - 2)
     return every, row, sent, value
 
 
@@ -150,10 +153,11 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
         _, sets = _read_sets(table, words)
         every, row, sent, value = _part_keys(sets, percent, buckets)
         if not len(every):
-            return ex.question_rows(key[0].as_py(), sent, np.zeros(0, np.uint32))
+            return ex.question_rows(key[0].as_py(), sent, np.zeros((0, KEY_BYTES), np.uint8))
         last = np.append(sent.start[1:], len(every)) - 1
         several = row[sent.order[sent.start]] != row[sent.order[last]]
-        return ex.question_rows(key[0].as_py(), sent, (value * np.uint64(4) + np.uint64(2) + several).astype(np.uint32))
+        marked = value * np.uint64(4) + np.uint64(2) + several.astype(np.uint64)
+        return ex.question_rows(key[0].as_py(), sent, ex.cut_bytes(marked, KEY_BYTES))
 
     def answer(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         order, sets = _read_sets(table, words)
@@ -176,7 +180,7 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words: int, per
             "node": pa.array(nodes, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64())),
             "shingles": pa.array(shingles, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
-    shared = ex.shared_hashes(dealt.groupBy("part").applyInArrow(ask, ex.QUESTION))
+    shared = ex.shared_hashes(dealt.groupBy("part").applyInArrow(ask, ex.QUESTION), KEY_BYTES)
     return dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(answer, SETS)
 
 

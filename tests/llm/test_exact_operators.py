@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from botsift.llm.decontamination import LEAST_CHARS, Matcher, best_match, leaks
-from botsift.llm.jaccard_join import Bands, allocate, segment_keys, similar_groups
+from botsift.llm.jaccard_join import Bands, _candidate_sets, allocate, segment_keys, similar_groups
 from botsift.llm.substring_dedup import remove_repeats
 from botsift.llm import vector_blocks as vb
 from botsift.llm.vector_search import approximation_file, possible_neighbours, top_neighbours
@@ -182,3 +182,9 @@ def test_few_exact_vectors_are_read(spark):
 def test_digest_of_kept_words(spark):
     row = remove_repeats(spark.createDataFrame([(1, " a  b\tc ")], "doc_id long, text string")).first()
     assert hashlib.sha256(row.kept_text.encode()).hexdigest() == hashlib.sha256(b"a b c").hexdigest()
+
+
+def test_unrelated_documents_do_not_pass_on_their_sets(spark):
+    words = np.random.default_rng(9).integers(10**9, size=(2000, 800))
+    rows = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in enumerate(words)], "doc_id long, text string")
+    assert _candidate_sets(rows, "doc_id", "text", 5, 80).filter("keys is not null").count() == 0
