@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 1
 SHARD_TOKENS = 4_000_000
 WORDS_AT_ONCE = 500
+# Words whose ids a worker remembers; bounds its memory.
+KNOWN_WORDS = 1 << 20
 SEPARATOR = "\n\x01\n"
 # Every so many ones, the position of one is stored.
 SAMPLE_ONES = 256
@@ -77,7 +80,7 @@ class EliasFano(NamedTuple):
 
 
 class WordEncoder:
-    """Token ids of whole texts; each distinct word of a task is encoded once.
+    """Token ids of whole texts; ids of words are remembered from text to text, up to ``KNOWN_WORDS`` words.
 
     Holds for tokenizers that treat text between white space on its own, and a
     full stop or comma between a letter and white space too.
@@ -93,7 +96,11 @@ class WordEncoder:
         only = kept_apart[0][len(kept_apart[1]):len(kept_apart[0]) - len(kept_apart[2])]
         self.separator_id = only[0] if len(only) == 1 and kept_apart[0] == kept_apart[1] + only + kept_apart[2] else -1
         self.roll = RollingHash()
-        self.known: dict[int, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # hashes of known words, ascending
+        self.entry = np.zeros(0, np.int64)   # where the ids of each are
         self.ids = np.zeros(0, np.uint32)
         self.end = np.zeros(1, np.int64)
 
@@ -111,8 +118,11 @@ class WordEncoder:
         return np.array([i for x in own for i in x], np.uint32), np.array([len(x) for x in own], np.int64)
 
     def _learn(self, words: Words, at: np.ndarray) -> None:
+        """Add the words at ``at``, which are new and ascend by hash."""
         found = [self._ids(words, at[lo:lo + WORDS_AT_ONCE]) for lo in range(0, len(at), WORDS_AT_ONCE)]
-        self.known.update(zip(words.hashes[at].tolist(), range(len(self.known), len(self.known) + len(at))))
+        place = np.searchsorted(self.known, words.hashes[at])
+        self.entry = np.insert(self.entry, place, np.arange(len(self.known), len(self.known) + len(at)))
+        self.known = np.insert(self.known, place, words.hashes[at])
         self.end = np.concatenate([self.end, self.end[-1] + np.cumsum(np.concatenate([n for _, n in found]))])
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
 
@@ -120,12 +130,16 @@ class WordEncoder:
         """Ids of all texts end to end, and the number of each."""
         words = self.roll.words(texts, part_stops=True)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        entry = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
-        new = np.flatnonzero(entry < 0)
-        if len(new):
-            entry[new] = np.arange(len(self.known), len(self.known) + len(new))
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        place = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != distinct[inside]
+        if new.any():
             self._learn(words, first[new])
-        entry = entry[which]
+            place = np.searchsorted(self.known, distinct)
+        entry = self.entry[place][which]
         size = self.end[entry + 1] - self.end[entry]
         stop = np.cumsum(size)
         taken = self.ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(self.end[entry] - stop + size, size)]
@@ -133,6 +147,16 @@ class WordEncoder:
         return taken, before[words.first[1:]] - before[words.first[:-1]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: int) -> WordEncoder:
+    return WordEncoder(path)
+
+
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept by a worker from task to task for as long as the file stays the same."""
+    return _encoder(path, os.stat(path).st_mtime_ns)
+
+
 def _shard(part: int, number: int, doc_ids: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarray],
            width: int) -> pa.RecordBatch:
     docs, tokens = np.concatenate(doc_ids), np.concatenate(ids)
@@ -160,7 +184,7 @@ def write_tokens(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches):
-        encoder, held = WordEncoder(tokenizer_path), ([], [], [])
+        encoder, held = shared_encoder(tokenizer_path), ([], [], [])
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for lo, texts in text_slices(batch.column(1)):
