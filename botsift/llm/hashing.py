@@ -92,6 +92,10 @@ class RollingHash:
         np.cumsum(values * self._power[:len(values)], out=total[1:])
         return mix((total[end] - total[start]) * self._inverse[start])
 
+    def of_bytes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from each ``start`` to its ``end``."""
+        return self.ranges(self._bytes[data], start, end)
+
     def words(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = SPACES,
               part_stops: bool = False) -> Words:
         """Split texts (a large_string array without NULLs) into words; ``lower`` folds A-Z only.
@@ -115,7 +119,7 @@ class RollingHash:
         start = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
         end = np.flatnonzero(solid[:-1] & (~solid[1:] | cut))
         first = np.searchsorted(start, offsets)
-        return Words(self.ranges(self._bytes[data], start, end), first, start, end, data)
+        return Words(self.of_bytes(data, start, end), first, start, end, data)
 
     def windows(self, words: Words, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Every window of ``width`` words within one document: its first word's index and its hash."""

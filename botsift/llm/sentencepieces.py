@@ -1,25 +1,17 @@
 """Encode texts into the pieces of a SentencePiece vocabulary, and decode them.
 
-Encoding works on the distinct words of the corpus, as relations: each word is
-exploded into its substrings of bounded length, an equi-join with the piece table
-keeps those that are pieces, and these edges, grouped by word, form a lattice.  A
-fold over its positions (Viterbi) finds the path of the highest total score.
-Characters that no piece covers are written as bytes.
-
-Documents travel in compressed slices.  A slice asks each bucket of the vocabulary
-for its words with one packed row, and gets one packed row of piece ids back, so no
-task needs the whole vocabulary and few bytes are shuffled beside the texts.
+No piece has a space after another character, so a text is the sequence of its words,
+each with the spaces before it, and every distinct word of a stretch of text is encoded
+once.  Many words are encoded side by side, character by character: all substrings that
+end at a character are looked up among the pieces by their hashes, and of the paths that
+reach it the one with the highest total score is kept (Viterbi).  Characters that no piece
+covers are written as bytes.  Each task encodes the documents it reads, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
-import re
-import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import exchange as ex
-from botsift.llm.hashing import text_slices
+from botsift.llm.hashing import BASE, RollingHash, mix, text_slices
 
 MODEL = "piece_bpe_32k.model"
-# No piece has a space after another character, so words with their leading spaces are encoded on their own.
-WORD = re.compile(r" *[^ \n]+| +|\n")
 # How much worse than the worst piece a character written as bytes scores.
 BYTES_PENALTY = 10.0
-# Characters of a long word that are exploded together, and positions folded at once.
-CHUNK, BLOCK = 256, 256
-# Text of a slice, and of the documents in it that are looked up at once; both bound the memory of a task.
-SLICE_BYTES, LOOKUP_BYTES = 8 << 20, 1 << 20
+# Words encoded side by side, and their characters at most (or one longer word).
+WORDS_AT_ONCE, CHARS_AT_ONCE = 4096, 1 << 17
+# Bits of a hash that choose its place in the table of pieces.
+SLOT_BITS = 20
 # Documents decoded together.
 DECODED_DOCS = 256
 
@@ -58,158 +47,148 @@ class Pieces:
         self.longest = max(map(len, self.texts.values()))
         self.size = len(ids)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(t, i, self.scores[i]) for i, t in self.texts.items()],
-                                     "piece string, piece_id int, score double")
 
-
-def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, stop, start, score, piece_id): the pieces inside each word, and its single characters.
-
-    Only the first edge of a word carries it.  Long words are cut into overlapping parts first, so
-    that the work grows with their length and not with its square.
-    """
-    worst = min(pieces.scores.values()) - BYTES_PENALTY
-    first = F.col("chunk") * CHUNK
-    parts = words.select("word", F.explode(F.sequence(F.lit(0), F.floor((F.char_length("word") - 1) / CHUNK).cast("int")))
-                         .alias("chunk")).select(F.when(F.col("chunk") == 0, F.col("word")).alias("word"), first.alias("first"),
-                                                 F.substring("word", first + 1, F.lit(CHUNK + pieces.longest - 1)).alias("part"))
-    chars = F.char_length("part")
-    at, length = F.col("at"), F.col("length")
-    return (parts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(CHUNK), chars))).alias("at"))
-            .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), chars - at + 1))).alias("length"))
-            .select(F.when((at == 1) & (length == 1), F.col("word")).alias("word"), (F.col("first") + at - 1).alias("start"),
-                    length, F.substring("part", at, length).alias("piece"))
-            .join(F.broadcast(pieces.table(words.sparkSession)), "piece", "left")
-            # A single character that is no piece is an edge too: its bytes.
-            .filter("piece_id is not null or length = 1")
-            .select("word", (F.col("start") + length).alias("stop"), "start", F.coalesce("score", F.lit(worst)).alias("score"),
-                    F.coalesce("piece_id", F.lit(-1)).alias("piece_id")))
-
-
-def _lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word: blocks of positions, each with the edges that end there, from the edges of words in order.
-
-    Grouping by hash would sort, and spill, a row for each edge; explode and broadcast join keep the order.
-    """
-    held: list[pa.RecordBatch] = []
-    for batch in chain(batches, [None]):
-        begins = np.zeros(0, int) if batch is None else np.flatnonzero(batch["word"].is_valid().to_numpy(zero_copy_only=False))
-        if batch is not None and not len(begins):
-            held.append(batch)
-            continue
-        # The last word of a batch may go on in the next one.
-        whole = pa.Table.from_batches(held + ([] if batch is None else [batch.slice(0, begins[-1])]), batch and batch.schema) if (
-            held or batch) else None
-        held = [] if batch is None else [batch.slice(begins[-1])]
-        if whole is not None and len(whole):
-            yield _lattice(whole.combine_chunks())
-
-
-def _lattice(edges: pa.Table) -> pa.RecordBatch:
-    columns = {c: edges[c].combine_chunks() for c in edges.column_names}
-    known = columns["word"].is_valid().to_numpy(zero_copy_only=False)
-    words, stop = columns["word"].filter(pa.array(known)), columns["stop"].to_numpy()
-    sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes)
-    place = np.repeat(ends - sizes, np.diff(np.append(np.flatnonzero(known), len(known)))) + stop - 1
-    single = stop - columns["start"].to_numpy() == 1
-    if len(place) < ends[-1] or (np.sort(place[single]) != np.arange(ends[-1])).any():
-        raise ValueError("the edges of a word do not stand together")
-    order = pa.array(np.argsort(place, kind="stable"))
-    names = ["start", "score", "piece_id"]
-    found = pa.StructArray.from_arrays([columns[n].take(order) for n in names], names)
-    by_end = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(place, minlength=ends[-1]))), pa.int32()), found)
-    blocks = -(-sizes // BLOCK)
-    block_of = np.append(0, np.cumsum(blocks))
-    within = np.arange(block_of[-1]) - np.repeat(block_of[:-1], blocks)
-    starts = np.append(np.repeat(ends - sizes, blocks) + within * BLOCK, ends[-1])
-    return pa.RecordBatch.from_pydict({"word": words, "blocks": pa.ListArray.from_arrays(
-        pa.array(block_of, pa.int32()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), by_end))})
-
-
-def _best_edges(longest: int) -> Column:
-    """For each position of a word, the edge on the path of the highest total score that ends there (Viterbi).
-
-    The fold goes block by block and takes along only the positions that a piece can reach back to.
-    """
-    edge = "struct<total:double,start:int,piece_id:int>"
-
-    def best(before: Column, first: Column, ends: Column) -> Column:
-        return F.array_max(F.transform(ends, lambda e: F.struct(
-            (F.get(before, e["start"] - first)["total"] + e["score"]).alias("total"), e["start"].alias("start"),
-            e["piece_id"].alias("piece_id"))))
-
-    def add_block(state: Column, block: Column) -> Column:
-        grown = F.aggregate(block, state["near"], lambda near, ends: F.concat(near, F.array(best(near, state["first"], ends))))
-        return F.transform(F.array(grown), lambda g: F.struct(
-            F.slice(g, F.greatest(F.size(g) - longest + 1, F.lit(1)), longest).alias("near"),
-            (state["first"] + F.greatest(F.size(g) - longest, F.lit(0))).alias("first"),
-            F.concat(state["done"], F.array(F.slice(g, F.size(state["near"]) + 1, F.size(g)))).alias("done")))[0]
-
-    origin = F.struct(
-        F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(-1).alias("piece_id"))).cast(f"array<{edge}>").alias("near"),
-        F.lit(0).alias("first"), F.array().cast(f"array<array<{edge}>>").alias("done"))
-    return F.aggregate("blocks", origin, add_block, lambda s: F.flatten(s["done"]))
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+class PieceFinder:
+    """Finds the pieces of many words at once."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        best: dict[str, tuple[float, int]] = {}
+        for i, text in pieces.texts.items():
+            best[text] = max(best.get(text, (-np.inf, -1)), (pieces.scores[i], i))
+        self.longest = pieces.longest
+        self.worst = min(pieces.scores.values()) - BYTES_PENALTY
+        self.byte_ids = np.array(pieces.byte_ids, np.int32)
+        # The last entry stands for no piece.
+        self.scores = np.array([score for score, _ in best.values()] + [-np.inf])
+        self.ids = np.array([i for _, i in best.values()] + [-1], np.int32)
+        self.hashes = np.zeros(len(self.ids), np.uint64)
+        sizes = np.array([len(text) for text in best])
+        values, start = mix(_characters("".join(best)).astype(np.uint64) + np.uint64(1)), np.cumsum(sizes) - sizes
+        for n in range(self.longest):
+            longer = np.flatnonzero(sizes > n)
+            self.hashes[longer] = self.hashes[longer] * np.uint64(BASE) + values[start[longer] + n]
+
+    def prepare(self) -> PieceFinder:
+        """Lay out the table of pieces; done where it is used, as it is larger than what it is made of."""
+        none, slot = len(self.ids) - 1, self.hashes[:-1] >> np.uint64(64 - SLOT_BITS)
+        self.slots = np.full(1 << SLOT_BITS, none, np.int32)
+        self.slots[slot] = np.arange(none)
+        crowded_out = np.flatnonzero(self.slots[slot] != np.arange(none))
+        self.others = crowded_out[np.argsort(self.hashes[crowded_out])]
+        return self
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The entry of the piece with each hash."""
+        none, flat = len(self.ids) - 1, hashes.reshape(-1)
+        found = self.slots.take((flat >> np.uint64(64 - SLOT_BITS)).view(np.int64))
+        held = np.flatnonzero(found != none)
+        wrong = held[self.hashes.take(found[held]) != flat[held]]
+        found[wrong] = none
+        if len(self.others):
+            sought = flat[wrong]
+            other = self.others[np.minimum(np.searchsorted(self.hashes[self.others], sought), len(self.others) - 1)]
+            found[wrong] = np.where(self.hashes[other] == sought, other, none)
+        return found.reshape(hashes.shape)
+
+    def _paths(self, chars: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best entries of words of similar length end to end, and their number for each word.
+
+        A character without a piece gives -1 - its code point.
+        """
+        none, width, every = len(self.ids) - 1, int(sizes.max()), np.arange(len(start))
+        # What stands behind a shorter word is read too, but no path leads back from there.
+        letters = chars[np.minimum(start + np.arange(width)[:, None], len(chars) - 1)]
+        # Of the substrings that end at a character, by length: their hashes, and the best totals before them.
+        hashes = np.zeros((self.longest, len(start)), np.uint64)
+        before = np.full((self.longest, len(start)), -np.inf)
+        before[0] = 0
+        length, taken = np.empty((width, len(start)), np.int32), np.empty((width, len(start)), np.int64)
+        for at, letter in enumerate(letters):
+            value = mix(letter.astype(np.uint64) + np.uint64(1))
+            hashes[1:] = hashes[:-1] * np.uint64(BASE) + value
+            hashes[0] = value
+            reach = min(at + 1, self.longest)
+            found = self.look_up(hashes[:reach])
+            totals = self.scores.take(found)
+            totals[0, found[0] == none] = self.worst
+            totals += before[:reach]
+            # Of equal totals, the shortest last piece.
+            chosen = totals.argmax(axis=0)
+            entry = found[chosen, every]
+            length[at], taken[at] = chosen + 1, np.where(entry == none, -1 - letter.astype(np.int64), entry)
+            before[1:] = before[:-1]
+            before[0] = totals[chosen, every]
+        at, path = sizes - 1, []
+        while (at >= 0).any():
+            path.append(np.where(at >= 0, taken[at, every], none))
+            at = np.where(at >= 0, at - length[at, every], -1)
+        backwards = np.stack(path[::-1], axis=1)
+        return backwards[backwards != none], np.count_nonzero(backwards != none, axis=1)
+
+    def words(self, text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of non-empty words that stand end to end, in some order; where those of each word begin, and their number."""
+        chars, start = _characters(text), np.cumsum(sizes) - sizes
+        order = np.argsort(sizes, kind="stable")
+        entries, counts, lo = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        while lo < len(order):
+            area = sizes[order[lo:lo + WORDS_AT_ONCE]] * np.arange(1, len(order[lo:lo + WORDS_AT_ONCE]) + 1)
+            some = order[lo:lo + max(1, int(np.searchsorted(area, CHARS_AT_ONCE, side="right")))]
+            for total, part in zip((entries, counts), self._paths(chars, start[some], sizes[some])):
+                total.append(part)
+            lo += len(some)
+        entry, count = np.concatenate(entries), np.concatenate(counts)
+        as_bytes = entry < 0
+        code = -1 - entry[as_bytes]
+        width = np.ones(len(entry), np.int64)
+        width[as_bytes] += (code >= 0x80).astype(int) + (code >= 0x800) + (code >= 0x10000)
+        ids = np.repeat(self.ids[np.maximum(entry, 0)], width)
+        ids[np.repeat(as_bytes, width)] = self.byte_ids[np.frombuffer("".join(map(chr, code)).encode(), np.uint8)]
+        ends = np.append(0, np.cumsum(width))[np.append(0, np.cumsum(count))]
+        first, number = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        first[order], number[order] = ends[:-1], np.diff(ends)
+        return ids, first, number
+
+    def texts(self, texts: pa.Array, roll: RollingHash) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of whole texts (a large_string array without NULLs) end to end, and the end of each text's."""
+        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(
+            pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
+        offsets = np.append(0, np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False)))
+        data = np.frombuffer(b"".join(spaced.cast(pa.large_binary()).to_pylist()), np.uint8)
+        space, line = data == 32, data == 10
+        cut = np.zeros(len(data) + 1, bool)
+        cut[offsets] = True
+        cut[:-1] |= line
+        cut[1:] |= line
+        cut[1:-1] |= space[1:] & ~space[:-1]
+        edges = np.flatnonzero(cut)
+        start, end = edges[:-1], edges[1:]
+        _, one, which = np.unique(roll.of_bytes(data, start, end), return_index=True, return_inverse=True)
+        size = end[one] - start[one]
+        letters = data[np.arange(size.sum()) + np.repeat(start[one] - np.cumsum(size) + size, size)]
+        begins = np.append(0, np.cumsum((letters & 0xC0) != 0x80))  # bytes that begin a character
+        ids, first, number = self.words(letters.tobytes().decode(), np.diff(begins[np.append(0, np.cumsum(size))]))
+        number = number[which]
+        ends = np.append(0, np.cumsum(number))
+        return ids[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], number)], ends[np.searchsorted(start, offsets)]
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, ids) for distinct, non-empty words."""
-    edge = "struct<start:int,score:double,piece_id:int>"
-    lattice = _edges(words, pieces).mapInArrow(_lattices, f"word string, blocks array<array<array<{edge}>>>")
-    byte_ids = pieces.byte_ids
+    """(word, ids) for non-empty words."""
+    finder = PieceFinder(pieces)
 
-    def walk_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder.prepare()
         for batch in batches:
-            ids, ends = [], [0]
-            best = batch["best"]
-            start, piece = (best.flatten().field(n).to_pylist() for n in ("start", "piece_id"))
-            last = -1
-            for word, size in zip(batch["word"].to_pylist(), pc.list_value_length(best).to_pylist()):
-                taken, at = [], size
-                while at:
-                    chosen = piece[last + at]
-                    before = start[last + at]
-                    taken += [chosen] if chosen >= 0 else [byte_ids[b] for b in reversed(word[before].encode())]
-                    at = before
-                ids += reversed(taken)
-                ends.append(len(ids))
-                last += size
-            yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
-
-    return lattice.select("word", _best_edges(pieces.longest).alias("best")).mapInArrow(walk_back, "word string, ids array<int>")
-
+            texts = batch["word"].to_pylist()
+            ids, first, number = finder.words("".join(texts), np.array([len(t) for t in texts], np.int64))
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.array(
+                [ids[a:a + n] for a, n in zip(first, number)], pa.list_(pa.int32()))})
 
-def _packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(body: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(body.as_buffer()).read_all()
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack documents into slices, each named by a digest of what it holds."""
-    for batch in batches:
-        for lo, texts in text_slices(batch.column(1), SLICE_BYTES):
-            body = _packed(pa.Table.from_batches([batch.slice(lo, len(texts))]))
-            yield pa.RecordBatch.from_pydict({"slice": [hashlib.md5(body).hexdigest()], "body": [body]})
-
-
-def _words(text: str | None) -> list[str]:
-    return WORD.findall(" " + text) if text else []
-
-
-def _by_bucket(words: set[str], buckets: int) -> dict[int, list[str]]:
-    """The words each bucket is asked for, in the order of asking."""
-    found: dict[int, list[str]] = {}
-    for word in sorted(words):
-        found.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-    return found
+    return words.select("word").mapInArrow(run, "word string, ids array<int>")
 
 
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,61 +197,20 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     A space before the text is part of the encoding, as the vocabulary expects.  A NULL
     text gives NULL, an empty one no pieces.
     """
-    _, buckets = ex.counts(docs)
-    slices = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
-                         ).mapInArrow(_slices, "slice string, body binary")
-
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        texts = _unpacked(table["body"][0])["text"]
-        asked = _by_bucket({w for text in texts for w in _words(text.as_py())}, buckets)
-        return pa.table({"slice": pa.array([key[0].as_py()] * len(asked), pa.string()),
-                         "bucket": pa.array(list(asked), pa.int32()),
-                         "words": pa.array([_packed(pa.table({"word": w})) for w in asked.values()], pa.binary())})
-
-    def distinct(table: pa.Table) -> pa.Table:
-        return pa.table({"word": pc.unique(pa.concat_tables(map(_unpacked, table["words"]))["word"])})
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        words, ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
-        return asked.select(["slice", "bucket"]).append_column("ids", pa.array(
-            [_packed(pa.table({"ids": ids.take(pc.index_in(_unpacked(w)["word"], value_set=words).combine_chunks())}))
-             for w in asked["words"]], pa.binary()))
-
-    def look_up(table: pa.Table, replies: pa.Table) -> pa.Table:
-        docs = _unpacked(table["body"][0])
-        asked = _by_bucket({w for text in docs["text"] for w in _words(text.as_py())}, buckets)
-        entry: dict[str, int] = {}
-        flat, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for bucket, body in zip(replies["bucket"].to_pylist(), replies["ids"]):
-            ids = _unpacked(body)["ids"].combine_chunks()
-            entry.update(zip(asked.pop(bucket), range(len(entry), len(entry) + len(ids))))
-            flat.append(ids.flatten().to_numpy())
-            sizes.append(pc.list_value_length(ids).to_numpy().astype(np.int64))
-        every, ends = np.concatenate(flat), np.append(0, np.cumsum(np.concatenate(sizes)))
-        found = []
-        for lo, texts in text_slices(docs["text"], LOOKUP_BYTES):
-            at, first = array("q"), [0]
-            for text in texts:
-                at.extend(map(entry.__getitem__, _words(text.as_py())))
-                first.append(len(at))
-            at = np.frombuffer(at, np.int64) if at else np.zeros(0, np.int64)
-            size = ends[at + 1] - ends[at]
-            before = np.append(0, np.cumsum(size))
-            taken = every[np.arange(before[-1]) + np.repeat(ends[at] - before[:-1], size)]
-            own = docs.slice(lo, len(texts))
-            found.append(pa.table({"id": own["id"], "piece_ids": pa.ListArray.from_arrays(
-                pa.array(before[first], pa.int32()), pa.array(taken, pa.int32()), mask=own["text"].combine_chunks().is_null())}))
-        return pa.concat_tables(found * len(table))  # equal slices have one name
-
-    asked = slices.groupBy("slice").applyInArrow(ask, "slice string, bucket int, words binary")
-    # Dealing the words out anew also ends the stage, so that fewer Python workers stand side by side.
-    words = asked.groupBy("bucket").applyInArrow(distinct, "word string").repartition(buckets, "word")
-    known = encode_words(words, pieces)
-    known = known.select((F.crc32(F.col("word").cast("binary")) % buckets).cast("int").alias("bucket"), "word", "ids")
-    replies = (asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
-               .applyInArrow(answer, "slice string, bucket int, ids binary"))
-    return (slices.groupBy("slice").cogroup(replies.groupBy("slice"))
-            .applyInArrow(look_up, "id long, piece_ids array<int>").withColumnRenamed("id", id_col))
+    finder = PieceFinder(pieces)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder.prepare()
+        roll = RollingHash()
+        for batch in batches:
+            for lo, texts in text_slices(batch["text"]):
+                own = batch.slice(lo, len(texts))
+                ids, ends = finder.texts(texts, roll)
+                yield pa.RecordBatch.from_pydict({"id": own["id"], "piece_ids": pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=own["text"].is_null())})
+
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        run, "id long, piece_ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(piece_ids: Column, pieces: Pieces) -> Column:
