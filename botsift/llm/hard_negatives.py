@@ -73,10 +73,13 @@ def intervals(queries: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray
     size = np.linalg.norm(turned, axis=1, keepdims=True)
     whole = np.uint16 if width << PLANES < 1 << 16 else np.uint32
     counts = np.zeros((len(queries), len(codes.length)), whole)
-    for plane in range(PLANES):
+    both, common = np.empty(counts.shape, np.uint64), np.empty(counts.shape, np.uint8)
+    for plane in reversed(range(PLANES)):
         bits = _words((level >> plane) & 1)
+        counts <<= whole(1)
         for word in range(bits.shape[1]):
-            counts += np.bitwise_count(bits[:, word, None] & codes.bits[None, :, word]) * whole(1 << plane)
+            np.bitwise_and(bits[:, word, None], codes.bits[:, word], out=both)
+            counts += np.bitwise_count(both, out=common)
     ones = np.bitwise_count(codes.bits).sum(axis=1, dtype=np.int64)
 
     def single(values: np.ndarray) -> np.ndarray:
@@ -121,7 +124,7 @@ def _coded(blocks: DataFrame) -> DataFrame:
 class _Pair(NamedTuple):
     """Some queries of a block and some candidates, with the intervals of their scores."""
 
-    part: slice  # of the block of queries
+    part: np.ndarray  # positions in the block of queries
     q: dict[str, np.ndarray]
     c: dict[str, np.ndarray]
     least: np.ndarray
@@ -133,27 +136,38 @@ class _Pair(NamedTuple):
         return vb.scores_between(self.q["vector"], self.c["vector"], reaches, bottom, top)
 
 
-def _pairs(query: dict, candidates: list[dict]) -> Iterator[_Pair]:
+def _of_each(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """Positions of each label."""
+    order = np.argsort(labels, kind="stable")
+    starts = np.flatnonzero(np.diff(labels[order], prepend=labels[order[:1]] - 1))
+    return dict(zip(labels[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
+def _pairs(query: dict, candidates: list[dict], same_label: bool = False) -> Iterator[_Pair]:
+    """All queries with all candidates, or only with those of their label."""
     asked = {"id": vb.integers(query["id"]), "label": vb.integers(query["label"]), "vector": vb.vectors_of(query)}
+    asking = _of_each(asked["label"]) if same_label else {0: np.arange(len(asked["id"]))}
     for block in candidates:
         given = {"id": vb.integers(block["id"]), "label": vb.integers(block["label"]), "vector": vb.vectors_of(block)}
         codes = Codes(np.frombuffer(block["bits"], np.uint64).reshape(len(given["id"]), -1),
                       np.frombuffer(block["length"]), np.frombuffer(block["align"]))
-        for start in range(0, len(given["id"]), CANDIDATES_AT_ONCE):
-            some = slice(start, start + CANDIDATES_AT_ONCE)
-            own, c = Codes(*(x[some] for x in codes)), {n: x[some] for n, x in given.items()}
-            for at in range(0, len(asked["id"]), QUERIES_AT_ONCE):
-                part = slice(at, at + QUERIES_AT_ONCE)
-                q = {n: x[part] for n, x in asked.items()}
-                yield _Pair(part, q, c, *intervals(q["vector"].astype(float), own))
+        for label, held in (_of_each(given["label"]) if same_label else {0: np.arange(len(given["id"]))}).items():
+            queries = asking.get(label, held[:0])
+            for start in range(0, len(held) if len(queries) else 0, CANDIDATES_AT_ONCE):
+                some = held[start:start + CANDIDATES_AT_ONCE]
+                own, c = Codes(*(x[some] for x in codes)), {n: x[some] for n, x in given.items()}
+                for at in range(0, len(queries), QUERIES_AT_ONCE):
+                    part = queries[at:at + QUERIES_AT_ONCE]
+                    q = {n: x[part] for n, x in asked.items()}
+                    yield _Pair(part, q, c, *intervals(q["vector"].astype(float), own))
 
 
 def _positives(k: int):
     def search(query: dict, candidates: list[dict]) -> Iterator[dict[str, np.ndarray]]:
         certain = np.full(len(query["id"]) // 8, -np.inf)  # scores that k candidates reach for certain
-        for pair in _pairs(query, candidates):
+        for pair in _pairs(query, candidates, same_label=True):
             part, q, c = pair.part, pair.q, pair.c
-            fits = (q["label"][:, None] == c["label"]) & (q["id"][:, None] != c["id"])
+            fits = q["id"][:, None] != c["id"]
             certain[part] = vb.raised(certain[part], np.where(fits, pair.least, np.float32(-np.inf)), k)
             a, b, score = pair.scored(fits, certain[part], np.full(len(fits), np.inf))
             best = vb.best_of_each(a, score, c["id"][b], k)

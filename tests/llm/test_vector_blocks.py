@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from botsift.llm.hard_negatives import hard_negatives
+from botsift.llm.hard_negatives import _pairs, encode, hard_negatives
 from botsift.llm.vector_search import top_neighbours
 
 
@@ -37,3 +37,20 @@ def test_negatives_with_many_partitions(many_rows):
         want |= {(a, p, 1, i, scores[a, p], scores[a, i]) for i in near}
     found = hard_negatives(rows, F.lit(True), positives=1, negatives=1).collect()
     assert len(found) == len(want) > 500 and set(map(tuple, found)) == want
+
+
+def test_matches_are_sought_only_within_their_label():
+    rng = np.random.default_rng(3)
+
+    def block(ids):
+        """Made-up vectors; labels 5 and 9 are only among the queries, 0 and 2 to 4 only among the candidates."""
+        vectors = rng.integers(-99, 99, (len(ids), 16)).astype(np.int8)
+        codes = {name: values.tobytes() for name, values in encode(vectors.astype(float))._asdict().items()}
+        labels = np.where(ids < 900, ids % 5, 1 + ids % 3 * 4)
+        return labels, {"id": ids.tobytes(), "label": labels.tobytes(), "vector": vectors.tobytes(), "width": 16, **codes}
+
+    asked, given = np.arange(900, 1500), np.arange(0, 900)
+    (wanted, query), (labels, candidates) = block(asked), block(given)
+    met = [(q, c) for p in _pairs(query, [candidates], same_label=True) for q in p.q["id"].tolist() for c in p.c["id"].tolist()]
+    assert len(met) == len(set(met))
+    assert set(met) == {(q, c) for q, a in zip(asked.tolist(), wanted) for c, b in zip(given.tolist(), labels) if a == b}
