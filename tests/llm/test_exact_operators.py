@@ -3,15 +3,17 @@
 import hashlib
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from botsift.llm.decontamination import LEAST_CHARS, Matcher, best_match, leaks
-from botsift.llm.jaccard_join import Bands, _candidate_sets, allocate, segment_keys, similar_groups
+from botsift.llm.jaccard_join import Bands, _candidate_sets, _fitting, _long_sketch, allocate, segment_keys, similar_groups
 from botsift.llm.substring_dedup import remove_repeats
 from botsift.llm import vector_blocks as vb
 from botsift.llm.vector_search import approximation_file, possible_neighbours, top_neighbours
+from botsift.session import checkpoint_root
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,3 +190,36 @@ def test_unrelated_documents_do_not_pass_on_their_sets(spark):
     words = np.random.default_rng(9).integers(10**9, size=(2000, 800))
     rows = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in enumerate(words)], "doc_id long, text string")
     assert _candidate_sets(rows, "doc_id", "text", 5, 80).filter("keys is not null").count() == 0
+
+
+def test_documents_alike_in_part_take_less_room_than_their_texts(spark):
+    """Their n-gram sets, of eight bytes for each word, would take more."""
+    words = np.random.default_rng(3).integers(10**4, size=(300, 2000)).astype(str)
+    words[1::2, :1200] = words[::2, :1200]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id long, text string")
+    shared = _candidate_sets(rows, "doc_id", "text", 5, 80).filter("keys is not null").count()
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in root.rglob("*part-*") if f.is_file())
+
+    before = stored()
+    groups = similar_groups(rows, 5, 80)
+    assert shared > 200 and groups.filter("component_id = doc_id").count() == 300
+    assert stored() - before < sum(len(" ".join(w)) for w in words)
+
+
+def test_long_sketches_drop_unrelated_pairs_and_keep_linked_ones(spark):
+    """Sizes around a power of two, so that sketches of both widths are compared."""
+    rng = np.random.default_rng(6)
+    draw, sets, linked = lambda n: rng.integers(1 << 63, size=n, dtype=np.uint64), [], set()
+    for size in (3, 60, 500, 1000, 2040, 4090):
+        s = draw(size)
+        sets += [s, np.concatenate([s, draw(size // 9)]), np.concatenate([s[size // 20:], draw(size // 20)]), draw(size)]
+        linked |= {(len(sets) - 4, len(sets) - 3), (len(sets) - 4, len(sets) - 2)}
+    nodes = spark.createDataFrame([(i, len(s), _long_sketch(s).tolist()) for i, s in enumerate(sets)],
+                                  "node long, n_shingles long, long_sketch array<long>")
+    pairs = spark.createDataFrame(list(combinations(range(len(sets)), 2)), "a long, b long")
+    left = {tuple(r) for r in _fitting(nodes, pairs, 90).collect()}
+    assert linked <= left
+    assert not [p for p in left if p[0] % 4 == 3 or p[1] % 4 == 3]
